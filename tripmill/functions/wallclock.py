@@ -6,12 +6,19 @@ times that a clock change skips. The expressions here never do.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripmill.functions import ColumnOrName, as_column
 
 
+def wall_time(moment: datetime) -> Column:
+    """A literal wall-clock time; ``lit`` would read it as an instant in this machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def parse_time(text: ColumnOrName, strict: bool = True) -> Column:
     """Text as a wall-clock time. Empty text is missing; malformed text fails, or is missing if not strict."""
     filled = F.nullif(as_column(text), F.lit(""))

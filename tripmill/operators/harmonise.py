@@ -57,3 +57,9 @@ def shared_columns(feeds: Sequence[TaggedFeed]) -> list[str]:
 def union_on_shared_columns(feeds: Sequence[TaggedFeed]) -> DataFrame:
     """Merge feeds on whatever columns they turn out to have in common."""
     return harmonise(feeds, shared_columns(feeds))
+
+
+def union_on_all_columns(feeds: Sequence[TaggedFeed]) -> DataFrame:
+    """Merge feeds keeping every column; one that a feed lacks is null in its rows."""
+    tagged = [feed.aligned().withColumn("service_type", F.lit(feed.service)) for feed in feeds]
+    return union_all(tagged, allow_missing_columns=True)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size estimate: file sizes for stored tables, and a huge number where it has no idea."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def fits_broadcast(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Check the optimizer's size estimate: file sizes for stored tables, and a huge number where it has no idea."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max_bytes
 
 
 def join_lookup(
@@ -26,7 +26,7 @@ def join_lookup(
 
     A larger lookup gets a sort-merge join, whose hot keys adaptive execution splits over several tasks.
     """
-    strategy = "broadcast" if estimated_bytes(lookup) <= max_broadcast_bytes else "merge"
+    strategy = "broadcast" if fits_broadcast(lookup, max_broadcast_bytes) else "merge"
     return rows.join(lookup.hint(strategy), list(keys), how)
 
 

@@ -52,7 +52,11 @@ def exact_quantiles(
 
     A group without values keeps its row, with null quantiles.
     """
-    counts = value_counts(rows, keys, value)
+    return quantiles_of_counts(value_counts(rows, keys, value), keys, quantiles)
+
+
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
+    """``exact_quantiles`` for a caller that already has the ``value_counts``."""
     valued_copies = F.when(F.isnotnull("value"), F.col("copies")).otherwise(0)
     ranked = with_running_totals(
         counts,

@@ -30,6 +30,15 @@ MEANS = {
     "avg_montly_trip_distance": "trip_distance",
 }
 
+TOTALS_DDL = ", ".join(
+    [
+        "revenue_zone bigint, revenue_month timestamp_ntz, service_type string",
+        *(f"{column}_cents bigint" for column in SUMS.values()),
+        *(f"{column}_sum double, {column}_count bigint" for column in MEANS.values()),
+        "trip_count bigint",
+    ]
+)
+
 
 def revenue_totals(trips: DataFrame) -> DataFrame:
     """Per report group: cents for each sum, a sum and a count for each mean, and ``trip_count``."""

@@ -6,13 +6,15 @@ per zone and unit of time, however many trips a busy zone has.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.feeds import SHARED_COLUMNS
 from tripmill.frames import local_frame
 from tripmill.functions.money import cents, dollars, money_sum
-from tripmill.functions.wallclock import date_of, hour_start, month_start
+from tripmill.functions.wallclock import date_of, hour_start, month_start, wall_time
 from tripmill.operators.joins import join_lookup, join_null_safe
 from tripmill.operators.zones import with_pickup_borough
 
@@ -122,7 +124,7 @@ def year_over_year_revenue(trips: DataFrame, year: int) -> DataFrame:
     pickup = F.col("pickup_datetime")
 
     def new_year(of: int) -> Column:
-        return F.lit(f"{of:04}-01-01").cast("timestamp_ntz")
+        return wall_time(datetime(of, 1, 1))
 
     def earned(when: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(when, cents("total_amount"))))

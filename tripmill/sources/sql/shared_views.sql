@@ -107,4 +107,28 @@ checked_files AS (
     FROM files LEFT JOIN (
         SELECT file_id, count(*) AS record_count, count(reason) AS bad_records FROM typed_records GROUP BY file_id
     ) USING (file_id)
+),
+inferred_columns AS (
+    SELECT file_id, column_no::INT AS column_no, column_name,
+        CASE
+            WHEN bool_and(regexp_full_match(nullif(field, ''), '-?[0-9]{1,18}')) THEN 'bigint'
+            WHEN bool_and(regexp_full_match(nullif(field, ''), '-?([0-9]+\.?[0-9]*|\.[0-9]+)')) THEN 'double'
+            WHEN bool_and(length(field) = 19 AND field NOT LIKE '0000%'
+                AND strftime(try_cast(field AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM field
+            ) FILTER (field <> '') THEN 'timestamp'
+            ELSE 'string'
+        END AS inferred_type,
+        count(*) FILTER (field <> '') AS value_count, count(*) FILTER (field = '') AS empty_count
+    FROM (
+        SELECT file_id, unnest(string_split(header_line, ',')) AS column_name,
+            generate_subscripts(header_names, 1) AS column_no
+        FROM files
+        WHERE header_line <> ''
+    )
+    LEFT JOIN (
+        SELECT file_id, unnest(string_split(line_text, ',')) AS field, generate_subscripts(header_names, 1) AS column_no
+        FROM records
+        WHERE len(string_split(line_text, ',')) = len(header_names)
+    ) USING (file_id, column_no)
+    GROUP BY ALL
 )

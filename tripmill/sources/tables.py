@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tripmill.feeds import ALL_FEEDS, METERED_FEEDS, PERIOD, ROUTE, SHARED_COLUMNS, Feed, Period
 from tripmill.frames import collect_control_rows, local_frame
 from tripmill.operators.harmonise import TaggedFeed, harmonise
+from tripmill.operators.records import CsvText
 from tripmill.storage import Storage, join
 
 
@@ -90,3 +91,7 @@ class Tables:
 
     def zones(self) -> DataFrame:
         return self["taxi_zones"]
+
+    def csv_text(self) -> CsvText:
+        """Every published version of every CSV file."""
+        return CsvText(self["source_files"], self["csv_lines"])
