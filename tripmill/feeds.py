@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -77,6 +78,11 @@ SHARED_COLUMNS = (
 Period = tuple[int, int]
 
 
+def ddl_of(columns: Iterable[str]) -> str:
+    """Published columns with their types, as Spark schema text."""
+    return ", ".join(f"{name} {COLUMN_TYPES[name].simpleString()}" for name in columns)
+
+
 class Delivery(NamedTuple):
     """One service's monthly file or folder. Its trips need not have been picked up in that month."""
 
@@ -118,11 +124,18 @@ class Feed:
     def schema(self) -> StructType:
         return StructType([StructField(name, COLUMN_TYPES[name]) for name in self.columns])
 
+    @property
+    def ddl(self) -> str:
+        return ddl_of(self.columns)
+
     @property
     def delivered_schema(self) -> StructType:
         """The declared columns, followed by the year and month of the delivery."""
         return StructType([*self.schema, *(StructField(name, IntegerType()) for name in PERIOD)])
 
+    def periods_among(self, deliveries: Iterable[Delivery]) -> list[Period]:
+        return [delivery.period for delivery in deliveries if delivery.service_type == self.service]
+
 
 YELLOW = Feed(
     service="yellow",

@@ -117,6 +117,17 @@ class CsvText:
             )
         )
 
+    def rejected(self, *also: str) -> DataFrame:
+        """The records that are not sound, each with its text, the reason, and any file columns asked for."""
+        unsound = self.judged().filter(F.isnotnull("reason"))
+        return unsound.select("line_id", "file_id", "reason", "column_name", "field_text", "line_text", *also)
+
+    def without(self, rejected: DataFrame) -> CsvText:
+        """The sound records, found by leaving out the stored result of ``rejected`` instead of checking again."""
+        readable = describe_headers(self.files).filter("readable").select(*self.files.columns)
+        place = ["file_id", "line_id"]
+        return CsvText(readable, join_lookup(self.lines, rejected.select(*place), place, "left_anti"))
+
     def checked_files(self, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
         """The files with ``readable``, ``record_count``, ``bad_records`` and ``first_bad_line_id``."""
         counts = (

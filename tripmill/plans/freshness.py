@@ -20,4 +20,5 @@ def with_freshness(files: DataFrame, ledger: DataFrame, now: datetime, expiry: t
         .agg(F.max("finished_at").alias("last_ok_at"))
     )
     fresh = F.col("last_ok_at") > wall_time(now - expiry)
-    return join_lookup(files, last_successes, ["source_url"]).withColumn("due", ~holds(fresh))
+    dated = join_lookup(files, last_successes, ["source_url"])
+    return dated.select(*files.columns, "last_ok_at", (~holds(fresh)).alias("due"))

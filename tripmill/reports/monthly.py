@@ -30,6 +30,7 @@ MEANS = {
     "avg_montly_trip_distance": "trip_distance",
 }
 
+REPORT_INPUTS = ("pulocationid", "pickup_datetime", "service_type", *SUMS.values(), *MEANS.values())
 TOTALS_DDL = ", ".join(
     [
         "revenue_zone bigint, revenue_month timestamp_ntz, service_type string",

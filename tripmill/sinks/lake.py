@@ -12,7 +12,7 @@ from tripmill.frames import local_frame
 from tripmill.functions.values import quotient
 from tripmill.functions.wallclock import month_number
 from tripmill.sources.lake import Lake
-from tripmill.storage import SUCCESS_MARKER, Storage, WorkFolder, join, unique_name
+from tripmill.storage import SUCCESS_MARKER, WorkFolder, join, unique_name
 
 
 def in_sized_files(rows: DataFrame) -> DataFrame:
@@ -46,40 +46,41 @@ def replace_months(
     """
     if not deliveries:
         return
-    spark, storage = lake.spark, Storage(lake.spark)
-    folders = {delivery: storage.qualify(lake.folder(delivery)) for delivery in deliveries}
-    held_before = {folder: storage.glob(join(folder, "*.parquet")) for folder in folders.values()}
-    stored_columns = rows.drop(*PERIOD)
-
-    _insert_into_folders(lake, folders, rows.select(*stored_columns.columns, *PERIOD), compression, max_rows_per_file)
-    for folder, old_files in held_before.items():
-        if storage.glob(join(folder, "*.parquet")) == old_files:
-            local_frame(spark, [], stored_columns.schema).write.parquet(folder, "overwrite", compression=compression)
-        storage.touch(join(folder, SUCCESS_MARKER))
+    held_before = {delivery: lake.data_files(delivery) for delivery in deliveries}
+    stored = rows.drop(*PERIOD).schema
+    _insert_into_folders(lake, list(held_before), rows.select(*stored.names, *PERIOD), compression, max_rows_per_file)
+    for delivery, old_files in held_before.items():
+        folder = lake.folder(delivery)
+        if lake.data_files(delivery) == old_files:
+            local_frame(lake.spark, [], stored).write.parquet(folder, "overwrite", compression=compression)
+        lake.storage.touch(join(folder, SUCCESS_MARKER))
 
 
 def _insert_into_folders(
-    lake: Lake, folders: dict[Delivery, str], rows: DataFrame, compression: str, max_rows_per_file: int
+    lake: Lake, deliveries: Sequence[Delivery], rows: DataFrame, compression: str, max_rows_per_file: int
 ) -> None:
     """Overwrite the folders as partitions of a short-lived external table.
 
     ``partitionBy`` can only write ``key=value`` folders, whereas a table's partitions may lie anywhere.
     """
     spark, table = lake.spark, unique_name("tripmill_months")
+    # Parameters are named because Spark 4.1 binds a long list of positional ones out of order.
+    folders = {f"folder_{each.file_year}_{each.file_month}": lake.storage.qualify(lake.folder(each)) for each in deliveries}
     partitions = " ".join(
-        f"PARTITION (file_year = {each.file_year:d}, file_month = {each.file_month:d}) LOCATION ?" for each in folders
+        f"PARTITION (file_year = {year:d}, file_month = {month:d}) LOCATION :folder_{year}_{month}"
+        for _, year, month in deliveries
     )
     with WorkFolder(spark, "_writing", parent=lake.root) as work:
         spark.sql(
             f"""
             CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet
-            OPTIONS (partitionOverwriteMode 'dynamic', compression ?, maxRecordsPerFile ?)
-            PARTITIONED BY (file_year, file_month) LOCATION ?
+            OPTIONS (partitionOverwriteMode 'dynamic', compression :codec, maxRecordsPerFile :max_rows)
+            PARTITIONED BY (file_year, file_month) LOCATION :home
             """,
-            args=[compression, str(max_rows_per_file), Storage(spark).qualify(work)],
+            args={"codec": compression, "max_rows": str(max_rows_per_file), "home": lake.storage.qualify(work)},
         )
         try:
-            spark.sql(f"ALTER TABLE {table} ADD {partitions}", args=list(folders.values()))
+            spark.sql(f"ALTER TABLE {table} ADD {partitions}", args=folders)
             rows.write.insertInto(table, overwrite=True)
             if len(spark.sql(f"SHOW PARTITIONS {table}").collect()) > len(folders):
                 raise ValueError("some rows belong to none of the deliveries being replaced, and were not stored")

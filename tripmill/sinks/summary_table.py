@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from tripmill.frames import cached, collect_control_rows, local_frame
 from tripmill.functions.wallclock import year_month
-from tripmill.operators.joins import join_null_safe
 from tripmill.sinks.journal import Journal, Note
 from tripmill.sinks.parquet import overwrite_partitions
 from tripmill.sources.tables import read_if_written
@@ -45,32 +44,17 @@ class SummaryTable:
     def read(self, months: Sequence[int] | None = None) -> DataFrame:
         return read_summary(self._spark, self._path, self._ddl, months)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], progress: Any = None) -> None:
-        """Replace the stored rows that share their keys with a change, and insert the other changes."""
-
-        def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return join_null_safe(stored, changed.select(*keys), keys, "left_anti").unionByName(changed)
-
-        self._merge(changes, combine, progress)
-
     def accumulate(self, changes: DataFrame, keys: Sequence[str], progress: Any) -> None:
         """Add the changes' other columns to the stored rows with the same keys, or insert them."""
-
-        def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
-            return stored.unionByName(changed).groupBy(*keys).agg(*sums)
-
-        self._merge(changes, combine, progress)
+        sums = [F.sum(name).alias(name) for name in self._schema.names if name not in keys]
+        with cached(changes) as changed:
+            merged = self.read(self._months_of(changed)).unionByName(changed).groupBy(*keys).agg(*sums)
+            self._journal.commit(merged.to(self._schema), {"progress": progress, "may_be_emptied": []})
 
     def rewrite(self, months: Sequence[int], rows: DataFrame, progress: Any) -> None:
         """Make ``rows`` the whole content of ``months``, some of which they may leave empty."""
         self._journal.commit(rows.to(self._schema), {"progress": progress, "may_be_emptied": list(months)})
 
-    def _merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], progress: Any) -> None:
-        with cached(changes) as changed:
-            merged = combine(self.read(self._months_of(changed)), changed)
-            self._journal.commit(merged.to(self._schema), {"progress": progress, "may_be_emptied": []})
-
     def _months_of(self, rows: DataFrame) -> list[int]:
         return [month for (month,) in collect_control_rows(rows.select(year_month(self._time_column)).distinct())]
 

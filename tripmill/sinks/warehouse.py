@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmill.storage import Storage, scratch_path, unique_name
 
 
 @dataclass(frozen=True)
@@ -31,3 +33,11 @@ class Warehouse:
 
 
 CATALOG = Warehouse()
+
+
+def scratch_database(spark: SparkSession) -> str:
+    """Create a catalog database in shared storage, for tables that the caller gave no name."""
+    name = unique_name("tripmill")
+    location = Storage(spark).qualify(scratch_path(spark, "warehouse"))
+    spark.sql(f"CREATE DATABASE {name} LOCATION ?", args=[location])
+    return name

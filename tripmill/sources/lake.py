@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.feeds import Delivery, Feed, Period
+from tripmill.feeds import ALL_FEEDS, Delivery, Feed, Period
 from tripmill.frames import local_frame, run_concurrently, union_all
 from tripmill.operators.cleaning import conform
+from tripmill.operators.harmonise import TaggedFeed, union_on_all_columns
 from tripmill.plans.layout import LAKE_FOLDER, Layout
 from tripmill.storage import SUCCESS_MARKER, Storage, join
 
@@ -27,15 +29,21 @@ class Lake:
     root: str
     layout: Layout = LAKE_FOLDER
 
+    @cached_property
+    def storage(self) -> Storage:
+        return Storage(self.spark)
+
     def folder(self, delivery: Delivery) -> str:
         return join(self.root, self.layout.path(delivery))
 
+    def data_files(self, delivery: Delivery) -> list[str]:
+        return self.storage.glob(join(self.folder(delivery), "[^._]*.parquet"))
+
     def deliveries(self, service: str = "*", year: int | None = None) -> list[Delivery]:
         """The finished deliveries, in order. A folder without its completion marker is reported and left out."""
-        storage = Storage(self.spark)
         finished = []
-        for address in storage.glob(join(self.root, self.layout.pattern(service, year))):
-            if storage.exists(join(address, SUCCESS_MARKER)) or storage.is_file(address):
+        for address in self.storage.glob(join(self.root, self.layout.pattern(service, year))):
+            if self.storage.exists(join(address, SUCCESS_MARKER)) or self.storage.is_file(address):
                 finished.append(self.layout.delivery_at(address))
             else:
                 logger.warning("%s is left out because its write never finished", address)
@@ -51,13 +59,19 @@ class Lake:
             return local_frame(self.spark, [], feed.delivered_schema)
         return self._read(feed, [Delivery(feed.service, *period) for period in wanted])
 
+    def trips(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        """Deliveries of any services as one table with the columns of all feeds."""
+        return union_on_all_columns(
+            [TaggedFeed.of(feed, self.read(feed, feed.periods_among(deliveries))) for feed in ALL_FEEDS]
+        )
+
     def _read(self, feed: Feed, deliveries: Sequence[Delivery]) -> DataFrame:
         return self.scan(deliveries, feed.schema)
 
     def scan(self, deliveries: Sequence[Delivery], schema: StructType) -> DataFrame:
         """One scan of deliveries of one service that share a schema, with year and month cut out of the path."""
         service = deliveries[0].service_type
-        start = len(join(Storage(self.spark).uri(self.root), "")) + 1
+        start = len(join(self.storage.uri(self.root), "")) + 1
         period = {
             f"file_{part}": F.substring("_metadata.file_path", start + self.layout.offset_of(part, service), digits)
             for part, digits in (("year", 4), ("month", 2))
