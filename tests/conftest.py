@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_rows import write_odd_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -34,6 +36,12 @@ def small_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(small_tables: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The small tables with awkward rows added."""
+    return write_odd_tables(Path(small_tables), tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -19,7 +19,8 @@ from pyspark.sql.types import (
 
 PERIOD = ("file_year", "file_month")
 DELIVERY = ("service_type", *PERIOD)
-DELIVERY_DDL = "service_type string, file_year int, file_month int"
+PERIOD_DDL = "file_year int, file_month int"
+DELIVERY_DDL = f"service_type string, {PERIOD_DDL}"
 ROUTE = ("pulocationid", "dolocationid")
 
 # The type of every published column. A name has the same type in every feed that carries it.
@@ -124,6 +125,10 @@ class Feed:
     def schema(self) -> StructType:
         return StructType([StructField(name, COLUMN_TYPES[name]) for name in self.columns])
 
+    @property
+    def type_names(self) -> list[str]:
+        return [COLUMN_TYPES[name].simpleString() for name in self.columns]
+
     @property
     def ddl(self) -> str:
         return ddl_of(self.columns)
@@ -208,6 +213,7 @@ FOR_HIRE = Feed(
 
 METERED_FEEDS = (YELLOW, GREEN)
 ALL_FEEDS = (YELLOW, GREEN, FOR_HIRE)
+METERED_SERVICES = tuple(feed.service for feed in METERED_FEEDS)
 SERVICES = tuple(feed.service for feed in ALL_FEEDS)
 
 

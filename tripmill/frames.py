@@ -59,11 +59,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def materialise(frame: DataFrame, path: str | None = None) -> DataFrame:
+def materialise(frame: DataFrame, path: str | None = None, rows_per_file: int = 0) -> DataFrame:
     """Write a table as Parquet and read it back, which also gives Spark its true size and column pruning."""
     spark = frame.sparkSession
     path = path or scratch_path(spark, "table")
-    frame.write.parquet(path)
+    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -6,19 +6,21 @@ are signs of a damaged line. A field therefore has to match its pattern before i
 
 from __future__ import annotations
 
-from pyspark.sql.types import DataType, DoubleType, IntegerType, IntegralType, LongType, TimestampNTZType
+from collections.abc import Iterable
+
+from pyspark.sql.types import DataType, IntegralType
+
+# The days that exist in every year, and the years that also have a 29th of February.
+YEARLY_DAY = "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+LEAP_YEAR = f"[0-9][0-9]{MULTIPLE_OF_FOUR}|{MULTIPLE_OF_FOUR}00"
 
 # Publishers write whole numbers as 1 or 1.0, amounts with up to two decimals, and times to the second.
-WHOLE_NUMBER = r"-?[0-9]{1,9}(?:\.0)?"
-AMOUNT = r"-?(?:[0-9]{0,9}\.[0-9]{1,2}|[0-9]{1,9})"
-TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-2][0-9]:[0-5][0-9]:[0-5][0-9]"
+WHOLE_NUMBER = r"-?[0-9]{1,9}+(?:\.0)?+"
+AMOUNT = r"-?(?:[0-9]{1,9}+(?:\.[0-9]{1,2})?+|\.[0-9]{1,2})"
+TIME = f"(?:(?!0000)[0-9]{{4}}-(?:{YEARLY_DAY})|(?:{LEAP_YEAR})-02-29) (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
-PATTERNS: dict[DataType, str] = {
-    IntegerType(): WHOLE_NUMBER,
-    LongType(): WHOLE_NUMBER,
-    DoubleType(): AMOUNT,
-    TimestampNTZType(): TIME,
-}
+PATTERNS = {"double": AMOUNT, "int": WHOLE_NUMBER, "bigint": WHOLE_NUMBER, "timestamp_ntz": TIME, "string": "[^,]++"}
 
 
 def matches(text: str, pattern: str) -> str:
@@ -26,21 +28,19 @@ def matches(text: str, pattern: str) -> str:
     return rf"({text} RLIKE r'\A(?:{pattern})\z')"
 
 
-def well_formed(text: str, data_type: DataType) -> str:
-    """SQL that is true if the text spells a number or a real time of the given type."""
-    spelled_right = matches(text, PATTERNS[data_type])
-    if isinstance(data_type, TimestampNTZType):
-        return f"({spelled_right} AND try_cast({text} AS timestamp_ntz) IS NOT NULL)"
-    return spelled_right
+def is_malformed(text: str, type_name: str) -> str:
+    """SQL that is true if a field is filled but does not spell a value of the type that ``type_name`` holds."""
+    cases = " ".join(f"WHEN '{name}' THEN {matches(text, pattern)}" for name, pattern in PATTERNS.items())
+    return f"({text} <> '' AND NOT CASE {type_name} {cases} ELSE true END)"
+
 
+def starts_well_formed(line: str, type_names: Iterable[str]) -> str:
+    """SQL that is true if a line's first fields are each empty or well-formed for the given types."""
+    fields = ",".join(f"(?:{PATTERNS[name]})?+" for name in type_names)
+    return matches(line, f"{fields}(?s:,.*+)?+")
 
-def typed_value(text: str, data_type: DataType, checked: bool = False) -> str:
-    """SQL for the field's value: null if it is empty, absent or malformed.
 
-    ``checked`` spares the pattern where the field is already known to be empty or well-formed.
-    """
-    if data_type not in PATTERNS:
-        return f"CASE WHEN {text} <> '' THEN {text} END"
-    usable = f"{text} <> ''" if checked else matches(text, PATTERNS[data_type])
+def typed_value(text: str, data_type: DataType) -> str:
+    """SQL for the value of a field that is well-formed or null."""
     digits = f"substring_index({text}, '.', 1)" if isinstance(data_type, IntegralType) else text
-    return f"CASE WHEN {usable} THEN try_cast({digits} AS {data_type.simpleString()}) END"
+    return f"try_cast({digits} AS {data_type.simpleString()})"

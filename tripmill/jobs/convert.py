@@ -1,22 +1,24 @@
-"""Convert CSV files that already lie in storage to Parquet."""
+"""Convert the raw zone, the for-hire files and the zone lookup from CSV to Parquet."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.feeds import DELIVERY, DELIVERY_DDL, FOR_HIRE, PERIOD, Delivery
+from tripmill.feeds import DELIVERY, DELIVERY_DDL, FOR_HIRE, PERIOD, PERIOD_DDL, Delivery
 from tripmill.frames import collect_control_rows, local_frame
 from tripmill.functions.money import money_sum
 from tripmill.jobs.store import store_files
 from tripmill.operators.joins import join_lookup
-from tripmill.operators.records import IS_RECORD, CsvText, describe_headers
+from tripmill.operators.records import CsvText
 from tripmill.plans.layout import PUBLISHED_FILE, RAW_FOLDER, SERVICE_FOLDER, calendar
 from tripmill.sinks.parquet import save_mode
+from tripmill.sources import transfer
 from tripmill.sources.csv_files import CsvFile, published_files, read_csv, unpack
+from tripmill.sources.fetch import transfer_files
 from tripmill.sources.lake import Lake
 from tripmill.storage import Storage, WorkFolder, join
 
@@ -36,37 +38,38 @@ def _raw_files(spark: SparkSession, raw: str, deliveries: Iterable[Delivery]) ->
     return [CsvFile(file_id, *file) for file_id, file in enumerate(found)]
 
 
-def raw_to_lake(
-    spark: SparkSession,
-    services: Iterable[str],
-    years: Iterable[int],
-    raw: str,
-    lake_root: str,
-    files_per_month: int | None = 8,
-) -> DataFrame:
-    """Convert the raw zone's months to typed Parquet, and report on each month from the lake as written.
+def convert_months(
+    raw: str, lake: Lake, deliveries: Iterable[Delivery], files_per_month: int | None
+) -> dict[Delivery, str]:
+    """Convert months of the raw zone to typed Parquet, and return the status of each.
 
     Every record of a readable file loads; a field that is malformed or absent becomes null. A month that is
     ``missing``, ``empty`` or ``failed`` is skipped and keeps whatever the lake held for it.
     """
-    lake = Lake(spark, lake_root)
-    statuses = dict.fromkeys(calendar(services, years), "missing")
-    files = _raw_files(spark, raw, statuses)
-    with WorkFolder(spark, "convert") as work:
-        text = unpack(spark, files, work)
-        counted = describe_headers(text.files).join(text.lines.filter(IS_RECORD).groupBy("file_id").count(), "file_id", "left")
-        status = "CASE WHEN NOT readable THEN 'failed' WHEN count > 0 THEN 'loaded' ELSE 'empty' END"
-        for file_id, file_status in collect_control_rows(counted.selectExpr("file_id", status)):
+    statuses = dict.fromkeys(deliveries, "missing")
+    files = _raw_files(lake.spark, raw, statuses)
+    with WorkFolder(lake.spark, "convert") as work:
+        text = unpack(lake.spark, files, work)
+        rule = "CASE WHEN NOT readable THEN 'failed' WHEN record_count > 0 THEN 'loaded' ELSE 'empty' END"
+        for file_id, file_status in collect_control_rows(text.counted_files().selectExpr("file_id", rule)):
             delivery = files[file_id].delivery
             statuses[delivery] = min(statuses[delivery], file_status, key=MONTH_STATUSES.index)
         loaded = {file.file_id: file.delivery for file in files if statuses[file.delivery] == "loaded"}
         store_files(text, loaded, lake, checked=False, files_per_month=files_per_month)
-
     for delivery, status in statuses.items():
         if status != "loaded":
             logger.warning("%s is skipped: %s", delivery, status)
+    return statuses
+
+
+def loaded_months(statuses: Mapping[Delivery, str]) -> list[Delivery]:
+    return [delivery for delivery, status in statuses.items() if status == "loaded"]
+
+
+def conversion_report(lake: Lake, statuses: Mapping[Delivery, str]) -> DataFrame:
+    """Each month's status and, if it was loaded, what the lake now holds for it."""
     stored = (
-        lake.trips(list(loaded.values()))
+        lake.trips(loaded_months(statuses))
         .groupBy(*DELIVERY)
         .agg(
             F.count("*").alias("row_count"),
@@ -75,14 +78,28 @@ def raw_to_lake(
             money_sum("total_amount").alias("total_amount"),
         )
     )
-    months = local_frame(spark, [(*each, status) for each, status in statuses.items()], f"{DELIVERY_DDL}, status string")
+    rows = [(*delivery, status) for delivery, status in statuses.items()]
+    months = local_frame(lake.spark, rows, f"{DELIVERY_DDL}, status string")
     return months.join(stored, list(DELIVERY), "left").fillna(0, ["row_count", "timed_rows", "pickup_zones"])
 
 
+def raw_to_lake(
+    spark: SparkSession,
+    services: Iterable[str],
+    years: Iterable[int],
+    raw: str,
+    lake_root: str,
+    files_per_month: int | None = 8,
+) -> DataFrame:
+    """Convert all months of the services and years, and report on each from the lake as written."""
+    lake = Lake(spark, lake_root)
+    return conversion_report(lake, convert_months(raw, lake, calendar(services, years), files_per_month))
+
+
 def _check_strictly(text: CsvText) -> list[Row]:
     """The checks of those files whose header is exactly the declared columns in their declared order."""
-    exact = describe_headers(text.files).filter("header_names = declared").select(*text.files.columns)
-    return collect_control_rows(CsvText(exact, text.lines).checked_files([FOR_HIRE]))
+    exact = text.described_files.filter("header_names = declared").select(*text.files.columns)
+    return collect_control_rows(CsvText(exact, text.lines).checked_files())
 
 
 def _line_numbers(text: CsvText, line_ids: dict[int, int]) -> dict[int, int]:
@@ -122,9 +139,8 @@ def for_hire_to_parquet(
         status = {None: "bad_header", 0: "loaded"}.get(bad, "bad_records")
         return *file.delivery.period, status, bad, bad_lines.get(file.file_id)
 
-    verdicts = local_frame(
-        spark, map(verdict, files), "file_year int, file_month int, status string, bad_records long, first_bad_line long"
-    )
+    columns = f"{PERIOD_DDL}, status string, bad_records bigint, first_bad_line bigint"
+    verdicts = local_frame(spark, map(verdict, files), columns)
     stored = (
         lake.read(FOR_HIRE, FOR_HIRE.periods_among(loaded.values()))
         .groupBy(*PERIOD)
@@ -137,8 +153,15 @@ def for_hire_to_parquet(
     return verdicts.join(stored, list(PERIOD), "left").fillna(0, ["row_count", "shared_rides", "base_count"])
 
 
-def zones_to_parquet(spark: SparkSession, csv_path: str, target: str, overwrite: bool = False) -> DataFrame:
-    """Convert the zone lookup to ``target/zones`` with every column as text, and return it as stored."""
+def zones_to_parquet(spark: SparkSession, address: str, target: str, overwrite: bool = False) -> DataFrame:
+    """Convert the zone lookup, on the web or in storage, to ``target/zones``, all as text. Returns it as stored."""
     folder = join(target, "zones")
-    read_csv(spark, csv_path, line_breaks=True).write.parquet(folder, save_mode(overwrite))
+    with WorkFolder(spark, "zones") as work:
+        path = address
+        if transfer.is_web_address(address):
+            path = join(work, "zones.csv")
+            (download,) = transfer_files(spark, transfer.copy, [(address, path)])
+            if not download.ok:
+                raise OSError(f"{address}: {download.error}")
+        read_csv(spark, path, line_breaks=True).write.parquet(folder, save_mode(overwrite))
     return spark.read.parquet(folder)

@@ -81,8 +81,9 @@ def download_years(
         .groupBy("file_id")
         .agg(F.expr(f"count_if({IS_RECORD}) - CAST({header_is_filled} AS int) AS records"))
     )
+    columns = f"file_id bigint, {DELIVERY_DDL}, source_path string, raw_path string, status string"
     return (
-        local_frame(spark, report, f"file_id bigint, {DELIVERY_DDL}, source_path string, raw_path string, status string")
+        local_frame(spark, report, columns)
         .join(counts, "file_id", "left")
         .selectExpr("* EXCEPT (file_id, records)", "IF(status = 'copied', coalesce(records, 0), NULL) AS record_count")
     )

@@ -101,7 +101,8 @@ def load_due_files(
     """
     spark = lake.spark
     ledger = read_if_written(spark, ledger_path, LEDGER_DDL)
-    planned = collect_control_rows(with_freshness(files.select("file_id", *DELIVERY, "source_url"), ledger, now, expiry))
+    published = files.select("file_id", *DELIVERY, "source_url")
+    planned = collect_control_rows(with_freshness(published, ledger, now, expiry))
 
     due = []
     for row in planned:

@@ -68,7 +68,8 @@ def _compact_group(
     files_before = Window.partitionBy(*PERIOD).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     with WorkFolder(lake.spark, "compact") as work:
         counts = lake.scan(deliveries, schema).groupBy(*PERIOD, old_file).count()
-        files = materialise(counts.withColumn("_offset", F.zeroifnull(F.sum("count").over(files_before))), join(work, "files"))
+        offsets = counts.withColumn("_offset", F.zeroifnull(F.sum("count").over(files_before)))
+        files = materialise(offsets, join(work, "files"))
         sizes = collect_control_rows(files.groupBy(*PERIOD).agg(F.sum("count"), F.max("count")))
 
         due = []

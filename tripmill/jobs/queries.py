@@ -55,10 +55,10 @@ def merge_revenue_increments(
 ) -> DataFrame:
     """Store the report over the deliveries before a month, then merge in each later delivery in turn."""
     tables, output = Tables(spark, folder), output or scratch_path(spark, "report")
-    periods = sorted({delivery.period for delivery in _metered_deliveries(tables)})
-    history = revenue.merge_increment(tables, [period for period in periods if period < first_increment], output)
-    for period in periods[len(history) :]:
-        revenue.merge_increment(tables, [period], output)
+    deliveries = _metered_deliveries(tables)
+    revenue.merge_increment(tables, [each for each in deliveries if each.period < first_increment], output)
+    for period in sorted({each.period for each in deliveries if each.period >= first_increment}):
+        revenue.merge_increment(tables, [each for each in deliveries if each.period == period], output)
     return revenue.stored_report(spark, output)
 
 

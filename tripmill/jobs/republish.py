@@ -42,7 +42,8 @@ def apply_versions(text: CsvText, lake: Lake) -> DataFrame:
     latest = {Delivery(*file[: len(DELIVERY)]): _version(file) for file in offered if file.accepted}
     newer = {each: version for each, version in latest.items() if version > (stored_version(lake, each) or ())}
 
-    store_files(text, {file_id: delivery for delivery, (_, file_id) in newer.items()}, lake, checked=True)
+    chosen = {file_id: delivery for delivery, (_, file_id) in newer.items()}
+    store_files(CsvText(text.files, text.lines.repartitionByRange("file_id", "line_id")), chosen, lake, checked=True)
     for delivery, version in newer.items():
         lake.storage.create_text(join(lake.folder(delivery), VERSION_NOTE), json.dumps(version))
-    return local_frame(lake.spark, offered, f"{DELIVERY_DDL}, file_id long, published_at timestamp_ntz, accepted boolean")
+    return local_frame(lake.spark, offered, checks.schema)

@@ -32,13 +32,17 @@ def _chunks_of(staged: DataFrame, first_chunk_id: int, chunk_rows: int, now: dat
         staged.withColumn("block", block)
         .withColumn("stretch", skipped_before)
         .groupBy("file_id", "block", "stretch")
-        .agg(F.expr("min(line_id) AS first_line_id"), F.expr("max(line_id) AS last_line_id"), F.expr("count(*) AS rows"))
+        .agg(
+            F.min("line_id").alias("first_line_id"),
+            F.max("line_id").alias("last_line_id"),
+            F.count("*").alias("rows_written"),
+        )
         .select(
             (F.monotonically_increasing_id() + first_chunk_id).alias("chunk_id"),
             "file_id",
             "first_line_id",
             "last_line_id",
-            F.col("rows").alias("rows_written"),
+            "rows_written",
             wall_time(now).alias("committed_at"),
         )
     )

@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.feeds import GREEN, METERED_FEEDS, YELLOW, Period
-from tripmill.jobs.convert import raw_to_lake
+from tripmill.feeds import GREEN, METERED_SERVICES, YELLOW, Delivery
+from tripmill.jobs.convert import conversion_report, convert_months, loaded_months
 from tripmill.jobs.download import copy_to_raw_zone
 from tripmill.operators.harmonise import TaggedFeed, harmonise
 from tripmill.plans.layout import calendar
@@ -38,9 +38,9 @@ def _save_report(trips: DataFrame, save: Callable[[DataFrame], None]) -> dict[st
     before it parallel, which ``coalesce`` would not.
     """
     seen = Observation()
-    counts = [F.expr(f"sum(IF(service_type = '{each.service}', trip_count, 0)) AS {each.service}") for each in METERED_FEEDS]
+    counts = [F.expr(f"sum(IF(service_type = '{each}', trip_count, 0)) AS {each}") for each in METERED_SERVICES]
     save(report_from_totals(revenue_totals(trips).repartition(1).observe(seen, *counts)))
-    trips_per_service = {feed.service: seen.get[feed.service] or 0 for feed in METERED_FEEDS}
+    trips_per_service = {service: seen.get[service] or 0 for service in METERED_SERVICES}
     logger.info("trips per service: %s", trips_per_service)
     return trips_per_service
 
@@ -80,22 +80,22 @@ def files_to_report(
     Missing and unreadable months are skipped. Every stage replaces its own output, so after a stop anywhere
     the chain is simply run again.
     """
-    services = [feed.service for feed in METERED_FEEDS]
-    copy_to_raw_zone(spark, calendar(services, years), source, raw, stop_at_gap=False)
-    months = raw_to_lake(spark, services, years, raw, lake_root, files_per_month=None)
-    _save_report(metered_trips(Lake(spark, lake_root)), _overwrite(report))
-    return months
+    lake = Lake(spark, lake_root)
+    downloads = copy_to_raw_zone(spark, calendar(METERED_SERVICES, years), source, raw, stop_at_gap=False)
+    copied = [delivery for delivery, status in downloads.items() if status == "copied"]
+    statuses = downloads | convert_months(raw, lake, copied, files_per_month=None)
+    _save_report(metered_trips(lake, loaded_months(statuses)), _overwrite(report))
+    return conversion_report(lake, statuses)
 
 
-def merge_increment(source: TripSource, periods: Iterable[Period], path: str) -> list[Period]:
-    """Add both feeds' deliveries of the given months to the report stored at ``path``, reading no other trips.
+def merge_increment(source: TripSource, deliveries: Iterable[Delivery], path: str) -> list[Delivery]:
+    """Add deliveries to the report stored at ``path``, reading no other trips. Returns those that were new.
 
-    The months merged so far are committed together with the totals, and are passed over when offered again.
-    Returns the months that were new.
+    The deliveries merged so far are committed together with the totals, and are passed over when offered again.
     """
     table = SummaryTable(source.spark, path, TOTALS_DDL, "revenue_month")
-    merged = {tuple(period) for period in table.progress or ()}
-    fresh = sorted(set(periods) - merged)
+    merged = {Delivery(*each) for each in table.progress or ()}
+    fresh = sorted(set(deliveries) - merged)
     if fresh:
         table.accumulate(revenue_totals(metered_trips(source, fresh)), REPORT_KEYS, sorted(merged.union(fresh)))
     return fresh

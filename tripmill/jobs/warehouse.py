@@ -8,25 +8,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tripmill.feeds import (
-    DELIVERY,
-    DELIVERY_DDL,
-    METERED_FEEDS,
-    PERIOD,
-    SHARED_COLUMNS,
-    Delivery,
-    Period,
-    ddl_of,
-    feed_of,
-)
+from tripmill.feeds import DELIVERY, DELIVERY_DDL, PERIOD, SHARED_COLUMNS, Delivery, Period, ddl_of, feed_of
 from tripmill.frames import collect_control_rows, local_frame, materialise
 from tripmill.functions.values import is_missing
 from tripmill.functions.wallclock import month_number
 from tripmill.operators.cleaning import fill_missing_passengers
-from tripmill.operators.harmonise import TaggedFeed, harmonise
 from tripmill.operators.twins import possible_twins, with_pickup_month
 from tripmill.sinks.warehouse import CATALOG, Warehouse
-from tripmill.sources.tables import TripSource
+from tripmill.sources.tables import TripSource, metered_trips
 from tripmill.storage import WorkFolder, join
 
 logger = logging.getLogger(__name__)
@@ -79,8 +68,7 @@ def merge_deliveries(source: TripSource, deliveries: Sequence[Delivery], table:
     )
     # A run that stopped may have written a month's files without getting to register the partition.
     spark.catalog.recoverPartitions(table)
-    feeds = [TaggedFeed.of(feed, source.read(feed, feed.periods_among(deliveries))) for feed in METERED_FEEDS]
-    offered = harmonise(feeds, [*SHARED_COLUMNS, *PERIOD])
+    offered = metered_trips(source, deliveries)
     with WorkFolder(spark, "merge") as work:
         stored = possible_twins(spark.table(table), offered, work)
         classified = materialise(_classify(offered, stored), join(work, "classified"))

@@ -11,14 +11,13 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.frames import cached, run_concurrently
+from tripmill.frames import run_concurrently
 from tripmill.functions.wallclock import trip_seconds
 from tripmill.models.duration import usable_trips
+from tripmill.models.regression import least_squares, weighted_sum
 from tripmill.storage import Storage
 
 FLAT_TARIFF, UNKNOWN_TARIFF = 2, 99
@@ -48,12 +47,10 @@ class Relation:
     terms: Sequence[str]
     logarithmic: bool
     weights: Sequence[float] = ()
-    intercept: float = 0.0
     spread: float = 1.0
 
     def expected(self) -> Column:
-        weighted = (F.expr(term) * weight for term, weight in zip(self.terms, self.weights, strict=True))
-        linear = sum(weighted, F.lit(self.intercept))
+        linear = weighted_sum([F.expr(term) for term in self.terms], self.weights)
         return F.exp(linear) if self.logarithmic else _at_least(linear, 0.01)
 
     def departure(self) -> Column:
@@ -71,13 +68,9 @@ class Relation:
     def _least_squares(self, trips: DataFrame) -> Relation:
         # Errors are weighed relative to the value, so that one absurd fare cannot outweigh thousands of others.
         subject = F.col(self.subject)
-        examples = trips.select(
-            (F.log(subject) if self.logarithmic else subject).alias("label"),
-            (F.lit(1.0) if self.logarithmic else F.pow(subject + 1, -2)).alias("weight"),
-            array_to_vector(F.array(*map(F.expr, self.terms)).cast("array<double>")).alias("features"),
-        )
-        fit = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight").fit(examples)
-        return replace(self, weights=fit.coefficients.toArray().tolist(), intercept=fit.intercept, spread=1.0)
+        label, importance = (F.log(subject), None) if self.logarithmic else (subject, F.pow(subject + 1, -2))
+        weights = least_squares(trips, label, [F.expr(term) for term in self.terms], importance)
+        return replace(self, weights=weights, spread=1.0)
 
 
 def _at_least(value: Column, lowest: float) -> Column:
@@ -105,11 +98,11 @@ class AnomalyModel:
     @classmethod
     def learn(cls, trips: DataFrame) -> AnomalyModel:
         plausible = _with_readings(usable_trips(trips).filter("fare_amount > 0")).dropna(subset=["fare", "flat"])
-        blanks = [Relation("fare", FARE_TERMS, logarithmic=False), Relation("minutes", DURATION_TERMS, logarithmic=True)]
-        with cached(plausible.select("service_type", "pickup_datetime", "miles", "minutes", "fare", "flat")) as examples:
-            if examples.isEmpty():
-                raise ValueError("there are no usable trips to learn from")
-            return cls(*run_concurrently(trips.sparkSession, lambda blank: blank.fitted_to(examples), blanks))
+        blanks = [
+            Relation("fare", FARE_TERMS, logarithmic=False),
+            Relation("minutes", DURATION_TERMS, logarithmic=True),
+        ]
+        return cls(*run_concurrently(trips.sparkSession, lambda blank: blank.fitted_to(plausible), blanks))
 
     def save(self, spark: SparkSession, path: str) -> None:
         Storage(spark).create_text(path, json.dumps(asdict(self), indent=2))

@@ -6,13 +6,13 @@ by a fixed time, and a fit on logarithms aims at the median, which is what keeps
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.feeds import ROUTE, Period
 from tripmill.functions.wallclock import trip_seconds
-from tripmill.models.training import Evaluated, apply_saved, delivered_before, fit_and_save, with_trip_context
+from tripmill.models.regression import least_squares
+from tripmill.models.training import Evaluated, LinearModel, delivered_before, with_trip_context
 
 SHORTEST_MINUTES, LONGEST_MINUTES = 1.0, 180.0
 LONGEST_MILES = 100
@@ -35,14 +35,15 @@ def _features(trips: DataFrame) -> DataFrame:
 
 def train(usable: DataFrame, path: str) -> None:
     examples = _features(usable).withColumn("label", F.expr("ln(actual_minutes / trip_distance)"))
-    fit_and_save(examples, NUMBERS, LinearRegression(solver="normal", regParam=1e-4), path)
+    LinearModel.fit(examples, NUMBERS, least_squares).save(usable.sparkSession, path)
 
 
 def predict(trips: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_minutes`` from a saved model to trips that have a pickup time and a distance above 0."""
-    minutes = F.exp("prediction") * F.col("trip_distance")
+    scored = LinearModel.load(trips.sparkSession, path).with_score(_features(trips))
+    minutes = F.exp("score") * F.col("trip_distance")
     plausible = F.least(F.greatest(minutes, F.lit(SHORTEST_MINUTES)), F.lit(LONGEST_MINUTES))
-    return apply_saved(_features(trips), path).select(*trips.columns, plausible.alias("predicted_minutes"))
+    return scored.select(*trips.columns, plausible.alias("predicted_minutes"))
 
 
 def train_and_evaluate(trips: DataFrame, held_out_from: Period, path: str) -> Evaluated:

@@ -48,7 +48,8 @@ def weekday_rates(history: DataFrame, first_day: date, last_day: date) -> DataFr
         (F.col("trips") * F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS)).alias("recent"),
         (F.col("trips") * F.pow(0.5, age / PATTERN_HALF_LIFE_DAYS)).alias("usual"),
     )
-    sums = [F.sum("recent").alias("recent"), *(F.expr(f"sum(IF(weekday = {d}, usual, 0)) AS usual_{d}") for d in WEEKDAYS)]
+    by_weekday = [F.expr(f"sum(IF(weekday = {d}, usual, 0)) AS usual_{d}") for d in WEEKDAYS]
+    sums = [F.sum("recent").alias("recent"), *by_weekday]
     city_recent, *city_usual = (total or 0.0 for total in collect_control_rows(weighted.agg(*sums))[0])
 
     usual_days = _weighted_days(first_day, last_day, PATTERN_HALF_LIFE_DAYS)

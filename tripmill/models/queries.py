@@ -71,5 +71,7 @@ def learn_trip_anomalies(spark: SparkSession, folder: str, output: str | None =
     path = join(output or scratch_path(spark, "anomalies"), "model.json")
     trips = Tables(spark, folder).trips()
     AnomalyModel.learn(trips).save(spark, path)
-    shown = ("service_type", "pickup_datetime", "dropoff_datetime", *ROUTE, "ratecodeid", "trip_distance", "fare_amount")
-    return AnomalyModel.load(spark, path).score(trips.select(*shown))
+    readings = trips.select(
+        "service_type", "pickup_datetime", "dropoff_datetime", *ROUTE, "ratecodeid", "trip_distance", "fare_amount"
+    )
+    return AnomalyModel.load(spark, path).score(readings)

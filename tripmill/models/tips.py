@@ -5,14 +5,13 @@ Only card payments are used, because cash tips are not recorded.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.feeds import ROUTE, Period
-from tripmill.models.training import Evaluated, apply_saved, delivered_before, fit_and_save, with_trip_context
+from tripmill.models.regression import logistic_regression
+from tripmill.models.training import Evaluated, LinearModel, delivered_before, with_trip_context
 
 CARD = 1
 NUMBERS = ("is_green", "fare", "log_fare")
@@ -35,13 +34,13 @@ def _features(trips: DataFrame) -> DataFrame:
 
 def train(usable: DataFrame, path: str) -> None:
     examples = _features(usable).withColumn("label", F.col("tipped").cast("double"))
-    fit_and_save(examples, NUMBERS, LogisticRegression(regParam=1e-3, tol=1e-5), path)
+    LinearModel.fit(examples, NUMBERS, logistic_regression).save(usable.sparkSession, path)
 
 
 def predict(trips: DataFrame, path: str) -> DataFrame:
     """Add ``tip_probability`` from a saved model to trips that have a pickup time and a fare above 0."""
-    scored = apply_saved(_features(trips), path)
-    return scored.select(*trips.columns, vector_to_array("probability")[1].alias("tip_probability"))
+    scored = LinearModel.load(trips.sparkSession, path).with_score(_features(trips))
+    return scored.select(*trips.columns, F.expr("1 / (1 + exp(-score)) AS tip_probability"))
 
 
 def train_and_evaluate(trips: DataFrame, held_out_from: Period, path: str) -> Evaluated:

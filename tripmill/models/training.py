@@ -1,25 +1,30 @@
-"""What the trip models share: their view of time and place, the split by delivery, and the path through storage."""
+"""What the trip models share: their view of time and place, the split by delivery, and a linear model."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import TargetEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.feeds import GREEN, Period
-from tripmill.frames import cached
+from tripmill.frames import collect_control_rows, local_frame
 from tripmill.functions.wallclock import iso_weekday
+from tripmill.models.regression import weighted_sum
+from tripmill.operators.joins import join_lookup
+from tripmill.storage import Storage
 
 # Zone ids are folded into this many categories, which bounds a model's size whatever ids the feeds invent.
 ZONE_CATEGORIES = 4096
 CATEGORIES = ("time_slot", "pickup_category", "dropoff_category")
 
 # A category with this many trips is trusted as much as the average of all trips.
-SMOOTHING_TRIPS = 20.0
+SMOOTHING_TRIPS = 20
+
+Regression = Callable[[DataFrame, Column, Sequence[Column]], list[float]]
 
 
 class Evaluated(NamedTuple):
@@ -38,39 +43,65 @@ def with_trip_context(trips: DataFrame) -> DataFrame:
     """Add ``is_green`` and the ``CATEGORIES``: the hour of a working day or weekend, and both zones."""
 
     def category(zone: str) -> Column:
-        return F.coalesce(F.pmod(zone, ZONE_CATEGORIES), F.lit(ZONE_CATEGORIES)).cast("double")
+        return F.coalesce(F.pmod(zone, ZONE_CATEGORIES), F.lit(ZONE_CATEGORIES)).cast("int")
 
     weekend = (iso_weekday("pickup_datetime") > 5).cast("int")
     return trips.withColumns(
         {
             "is_green": (F.col("service_type") == GREEN.service).cast("double"),
-            "time_slot": (weekend * 24 + F.hour("pickup_datetime")).cast("double"),
+            "time_slot": weekend * 24 + F.hour("pickup_datetime"),
             "pickup_category": category("pulocationid"),
             "dropoff_category": category("dolocationid"),
         }
     )
 
 
-def fit_and_save(examples: DataFrame, numbers: Sequence[str], learner: Estimator, path: str) -> None:
-    """Fit ``label`` on numeric columns and on each category's smoothed mean label, and store the whole pipeline."""
-    means = [f"{name}_mean" for name in CATEGORIES]
-    stages = [
-        TargetEncoder(
-            inputCols=list(CATEGORIES),
-            outputCols=means,
-            labelCol="label",
-            targetType="continuous",
-            handleInvalid="keep",
-            smoothing=SMOOTHING_TRIPS,
-        ),
-        VectorAssembler(inputCols=[*numbers, *means], outputCol="features"),
-        learner,
-    ]
-    with cached(examples.select("label", *numbers, *CATEGORIES)) as narrow:
-        if narrow.isEmpty():
-            raise ValueError("there are no usable trips to learn from")
-        Pipeline(stages=stages).fit(narrow).write().overwrite().save(path)
-
-
-def apply_saved(rows: DataFrame, path: str) -> DataFrame:
-    return PipelineModel.load(path).transform(rows)
+def _category_effects(examples: DataFrame) -> dict[str, list[tuple[int, float]]]:
+    """For every value of each category, how far its smoothed mean label lies from the overall mean."""
+    by_value = examples.unpivot("label", list(CATEGORIES), "category", "value").groupBy("category", "value")
+    groups = collect_control_rows(by_value.agg(F.count("*").alias("trips"), F.sum("label").alias("total")))
+    if not groups:
+        raise ValueError("there are no usable trips to learn from")
+    overall = sum(group.total for group in groups) / sum(group.trips for group in groups)
+    effects: dict[str, list[tuple[int, float]]] = {category: [] for category in CATEGORIES}
+    for category, value, trips, total in sorted(groups):
+        effects[category].append((value, (total - trips * overall) / (trips + SMOOTHING_TRIPS)))
+    return effects
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """A weighted sum of numeric columns and of the effects of a trip's categories (target encoding).
+
+    Scoring is column arithmetic with three small lookups, so it costs little more than the scan. A category
+    that training never saw has no effect.
+    """
+
+    numbers: Sequence[str]
+    effects: dict[str, list[tuple[int, float]]]
+    weights: Sequence[float] = ()
+
+    @classmethod
+    def fit(cls, examples: DataFrame, numbers: Sequence[str], regression: Regression) -> LinearModel:
+        """Fit the column ``label``."""
+        blank = cls(numbers, _category_effects(examples))
+        return replace(blank, weights=regression(blank._with_effects(examples), F.col("label"), blank._terms()))
+
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        return self._with_effects(rows).withColumn("score", weighted_sum(self._terms(), self.weights))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        Storage(spark).create_text(path, json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LinearModel:
+        return cls(**json.loads(Storage(spark).read_text(path)))
+
+    def _terms(self) -> list[Column]:
+        return [*map(F.col, self.numbers), *(F.zeroifnull(f"{category}_effect") for category in self.effects)]
+
+    def _with_effects(self, rows: DataFrame) -> DataFrame:
+        for category, effects in self.effects.items():
+            lookup = local_frame(rows.sparkSession, effects, f"{category} int, {category}_effect double")
+            rows = join_lookup(rows, lookup, [category])
+        return rows

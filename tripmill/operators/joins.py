@@ -20,14 +20,15 @@ def join_lookup(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
+    null_safe: bool = False,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join a large table with a lookup, without shuffling the large one if the lookup is small enough.
 
     A larger lookup gets a sort-merge join, whose hot keys adaptive execution splits over several tasks.
     """
-    strategy = "broadcast" if fits_broadcast(lookup, max_broadcast_bytes) else "merge"
-    return rows.join(lookup.hint(strategy), list(keys), how)
+    hinted = lookup.hint("broadcast" if fits_broadcast(lookup, max_broadcast_bytes) else "merge")
+    return join_null_safe(rows, hinted, keys, how) if null_safe else rows.join(hinted, list(keys), how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,21 +1,24 @@
-"""Exact quantiles of groups of any size.
+"""Exact quantiles of groups of any size, by selection instead of sorting.
 
-Spark's ``percentile`` holds a group's distinct values in one task's memory. Here the values are counted
-before the shuffle, the counts are ranked by a sliced running total, and only the wanted ranks are kept.
+Spark's ``percentile`` holds all of a group's distinct values in one task's memory. Here a first pass counts the
+values per narrow band of magnitude, which shows the band that each wanted rank falls into. A second pass keeps
+only those bands and ranks their distinct values. Both passes aggregate before they shuffle.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.frames import materialise
 from tripmill.functions import ColumnOrName, as_column
-from tripmill.operators.running import magnitude_slice, with_running_totals
+from tripmill.operators.joins import join_lookup
+from tripmill.operators.running import magnitude_slice
+
+BAND_WIDTH = 0.04
 
 
 @dataclass(frozen=True)
@@ -29,61 +32,73 @@ class Quantile:
     share: float
     interpolated: bool = True
 
-    def position(self, count: Column) -> Column:
-        """The 1-based position, possibly between two values."""
+    @property
+    def position(self) -> str:
+        """SQL for the 1-based position among ``value_count`` values, which may lie between two of them."""
         if self.interpolated:
-            return (count - 1) * self.share + 1
-        return F.greatest(F.ceil(count * self.share), F.lit(1))
+            return f"((value_count - 1) * {self.share!r}D + 1)"
+        return f"greatest(bigint(ceil(value_count * {self.share:.12f})), 1)"
 
 
 MEDIAN = Quantile(0.5)
 LOWER_MEDIAN = Quantile(0.5, interpolated=False)
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
-    """One row per group and distinct ``value``, null included, with its number of ``copies``."""
-    return rows.groupBy(*keys, as_column(value).alias("value")).agg(F.count("*").alias("copies"))
+def _holds(position: str) -> str:
+    """SQL that is true for the row whose ``_copies``, ranked up to ``_rank``, include a whole position."""
+    return f"(_rank - _copies < {position} AND {position} <= _rank)"
+
+
+def _pick(quantile: Quantile) -> str:
+    position = quantile.position
+    below, above = (f"max(IF({_holds(f'{edge}({position})')}, _value, NULL))" for edge in ("floor", "ceil"))
+    return f"{below} + ({above} - {below}) * ({position} - floor({position}))" if quantile.interpolated else below
+
+
+def _wanted_bands(banded: DataFrame, keys: Sequence[str], quantiles: Sequence[Quantile]) -> DataFrame:
+    """The bands that hold a wanted rank, each with its group's counts and the number of values ``_below`` it."""
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_band"))
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    wanted = [_holds(f"{edge}({each.position})") for each in quantiles for edge in ("floor", "ceil")]
+    return (
+        banded.groupBy(*keys, "_band")
+        .agg(F.sum("_copies").alias("_copies"))
+        .withColumns(
+            {
+                "_rank": F.sum("_copies").over(in_order),
+                "row_count": F.sum("_copies").over(whole_group),
+                "value_count": F.sum(F.expr("IF(_band IS NULL, 0, _copies)")).over(whole_group),
+            }
+        )
+        .filter(" OR ".join(["value_count = 0", *wanted]))
+        .selectExpr(*keys, "_band", "row_count", "value_count", "_rank - _copies AS _below")
+    )
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, quantiles: Mapping[str, Quantile]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: ColumnOrName,
+    quantiles: Mapping[str, Quantile],
+    copies: ColumnOrName | None = None,
 ) -> DataFrame:
     """One row per group with ``row_count``, ``value_count`` (its non-null values) and the named quantiles.
 
-    A group without values keeps its row, with null quantiles.
+    A row counts as ``copies`` rows, if that is given. A group without values keeps its row, with null
+    quantiles. The first pass runs at once, so that the size of its result is known when the second is planned.
     """
-    return quantiles_of_counts(value_counts(rows, keys, value), keys, quantiles)
-
-
-def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
-    """``exact_quantiles`` for a caller that already has the ``value_counts``."""
-    valued_copies = F.when(F.isnotnull("value"), F.col("copies")).otherwise(0)
-    ranked = with_running_totals(
-        counts,
-        keys,
-        ["value"],
-        magnitude_slice(F.col("value").cast("double")),
-        {"rank": valued_copies, "rows": F.col("copies")},
+    weight = F.lit(1) if copies is None else as_column(copies)
+    banded = rows.select(*keys, as_column(value).alias("_value"), weight.alias("_copies")).withColumn(
+        "_band", magnitude_slice("_value", BAND_WIDTH)
     )
-    count = F.col("rank_overall")
-
-    def occupies(position: Column) -> Column:
-        return position.between(F.col("rank") - F.col("copies") + 1, F.col("rank"))
-
-    needed, results = [F.isnull("value")], []
-    for name, quantile in quantiles.items():
-        position = quantile.position(count)
-        at_or_below, at_or_above = occupies(F.floor(position)), occupies(F.ceil(position))
-        needed += [at_or_below, at_or_above]
-        result = F.max(F.when(at_or_below, F.col("value")))
-        if quantile.interpolated:
-            step = F.max(F.when(at_or_above, F.col("value"))) - result
-            result = result + step * (position - F.floor(position))
-        results.append(result.alias(name))
-
+    bands = materialise(_wanted_bands(banded, keys, list(quantiles.values())))
+    group = [*keys, "row_count", "value_count"]
+    in_order = Window.partitionBy(*keys, "_band").orderBy("_value")
     return (
-        ranked.filter(reduce(operator.or_, needed))
-        .groupBy(*keys, "rows_overall", "rank_overall")
-        .agg(*results)
-        .withColumnsRenamed({"rows_overall": "row_count", "rank_overall": "value_count"})
+        join_lookup(banded, bands, [*keys, "_band"], "inner", null_safe=True)
+        .groupBy(*group, "_band", "_below", "_value")
+        .agg(F.sum("_copies").alias("_copies"))
+        .withColumn("_rank", F.col("_below") + F.sum("_copies").over(in_order))
+        .groupBy(*group)
+        .agg(*(F.expr(_pick(quantile)).alias(name) for name, quantile in quantiles.items()))
     )

@@ -1,42 +1,42 @@
 """Validate and type the records of trip CSV files, each against its own file's header.
 
 Spark's CSV reader binds a schema by position and applies it to every file alike, while these files reorder,
-add and drop columns from month to month. So each header is resolved to field positions once, and every line
-is joined with the positions of its file. Every comma separates two fields; nothing is quoted or trimmed.
+add and drop columns from month to month. So each header is resolved once, and every line is joined with the
+description of its file. Every comma separates two fields; nothing is quoted or trimmed.
+
+Nearly all lines are cleared by one pattern for the whole line; only the others are examined field by field.
+That uses array functions, as one expression per column would generate a method too long for the JVM to compile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.feeds import ALL_FEEDS, COLUMN_TYPES, PERIOD, Feed
-from tripmill.functions.fields import PATTERNS, typed_value, well_formed
+from tripmill.feeds import ALL_FEEDS, PERIOD, Feed
+from tripmill.functions.fields import is_malformed, starts_well_formed, typed_value
 from tripmill.functions.values import ascii_lower
 from tripmill.operators.joins import join_lookup
 
 IS_RECORD = "ltrim(line_text) <> ''"
-KNOWN_COLUMNS = tuple(COLUMN_TYPES)
-
-
-def _names(names: Iterable[str]) -> str:
-    return f"array({', '.join(map(repr, names))})"
+FITS_HEADER = "octet_length(line_text) - octet_length(replace(line_text, ',')) + 1 = header_width"
 
 
-def _by_service(names_of: Callable[[Feed], Iterable[str]]) -> Column:
-    cases = " ".join(f"WHEN '{feed.service}' THEN {_names(names_of(feed))}" for feed in ALL_FEEDS)
-    return F.expr(f"CASE service_type {cases} ELSE array() END")
+def _array(words: Iterable[str]) -> str:
+    return f"array({', '.join(map(repr, words))})"
 
 
-def _place(column: str) -> str:
-    return f"get(places, {KNOWN_COLUMNS.index(column)})"
+def _by_service(sql_for: Callable[[Feed], str], otherwise: str) -> str:
+    cases = " ".join(f"WHEN '{feed.service}' THEN {sql_for(feed)}" for feed in ALL_FEEDS)
+    return f"CASE service_type {cases} ELSE {otherwise} END"
 
 
-def _field(column: str) -> str:
-    return f"get(fields, {_place(column)})"
+_WELL_FORMED_AS_DECLARED = _by_service(lambda feed: starts_well_formed("line_text", feed.type_names), "false")
+_PLAINLY_WELL_FORMED = f"usual_layout AND {_WELL_FORMED_AS_DECLARED}"
 
 
 def split_header(header: Column) -> Column:
@@ -47,26 +47,29 @@ def split_header(header: Column) -> Column:
 def describe_headers(files: DataFrame) -> DataFrame:
     """Add what each file's header says.
 
-    ``header_names`` are in lower case and ``declared`` are the columns of the file's service. ``readable`` means
-    that both time columns are named. ``places`` gives, for each known column, the 0-based field that holds it,
-    or -1; of repeated names the first counts.
+    - ``header_names``, in lower case, and their number, ``header_width``.
+    - ``declared``: the columns of the file's service.
+    - ``readable``: whether both time columns are named.
+    - ``places``: for each declared column, the 0-based field that holds it, or -1. Of repeats, the first counts.
+    - ``field_types``: for each field, the type it must have, or null if it is ignored.
+    - ``usual_layout``: whether the fields begin with the declared types in their declared order.
     """
-    place = "IF(array_contains(declared, name), CAST(array_position(header_names, name) AS int), 0) - 1"
-    times = _by_service(lambda feed: (feed.pickup, feed.dropoff))
-    return files.withColumns(
-        {"header_names": split_header(ascii_lower("header_line")), "declared": _by_service(lambda feed: feed.columns)}
-    ).withColumns(
+    times = _by_service(lambda feed: _array([feed.pickup, feed.dropoff]), "array()")
+    types = _by_service(lambda feed: _array(feed.type_names), "array()")
+    named = files.withColumns(
         {
-            "header_width": F.size("header_names"),
-            "readable": F.size(F.array_intersect("header_names", times)) == 2,
-            "places": F.expr(f"transform({_names(KNOWN_COLUMNS)}, name -> {place})"),
+            "header_names": split_header(ascii_lower("header_line")),
+            "declared": F.expr(_by_service(lambda feed: _array(feed.columns), "array()")),
         }
     )
-
-
-def typed_columns(feed: Feed, checked: bool = False) -> list[str]:
-    """SQL for the feed's declared columns over split records. ``checked`` promises that the records are sound."""
-    return [f"{typed_value(_field(column.name), column.dataType, checked)} AS {column.name}" for column in feed.schema]
+    return named.selectExpr(
+        "*",
+        "size(header_names) AS header_width",
+        f"size(array_intersect(header_names, {times})) = 2 AS readable",
+        "transform(declared, name -> int(array_position(header_names, name)) - 1) AS places",
+        f"transform(header_names, (name, at) -> get({types}, int(array_position(places, at)) - 1)) AS field_types",
+        f"slice(field_types, 1, size(declared)) <=> {types} AS usual_layout",
+    )
 
 
 @dataclass(frozen=True)
@@ -80,69 +83,95 @@ class CsvText:
     files: DataFrame
     lines: DataFrame
 
+    @cached_property
+    def described_files(self) -> DataFrame:
+        return describe_headers(self.files)
+
     def only(self, file_ids: Iterable[int]) -> CsvText:
-        wanted = F.col("file_id").isin(list(file_ids))
+        wanted = F.expr(f"file_id IN ({', '.join(f'{file_id:d}' for file_id in file_ids) or 'NULL'})")
         return CsvText(self.files.filter(wanted), self.lines.filter(wanted))
 
     def records(self) -> DataFrame:
         """``file_id``, ``line_id`` and ``line_text`` of every record."""
         return join_lookup(self.lines.filter(IS_RECORD), self.files, ["file_id"], "left_semi")
 
+    def counted_files(self) -> DataFrame:
+        """The described files, each with its ``record_count``."""
+        counts = self.lines.filter(IS_RECORD).groupBy("file_id").agg(F.count("*").alias("record_count"))
+        return self.described_files.join(counts, "file_id", "left").fillna(0, ["record_count"])
+
     def split(self) -> DataFrame:
         """Every record with its ``fields`` and the description of its file."""
-        described = join_lookup(self.lines.filter(IS_RECORD), describe_headers(self.files), ["file_id"], "inner")
-        # As a plain column, the split would be repeated for every field that a later filter looks at.
-        return described.withColumn("fields", F.explode(F.array(F.split("line_text", ","))))
-
-    def judged(self, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
-        """Split records with the ``reason`` for rejecting each, which is null for a sound one.
-
-        For a malformed record, ``column_name`` and ``field_text`` show its leftmost bad field. ``feeds`` may
-        be narrowed to those that the files belong to, which spares the checks of the others' columns.
-        """
-        checked = dict.fromkeys(name for feed in feeds for name in feed.columns if COLUMN_TYPES[name] in PATTERNS)
-        faults = ", ".join(
-            f"IF({_field(name)} <> '' AND NOT {well_formed(_field(name), COLUMN_TYPES[name])}, {_place(name)}, NULL)"
-            for name in checked
+        described = join_lookup(self.lines.filter(IS_RECORD), self.described_files, ["file_id"], "inner")
+        return described.withColumn("fields", F.split("line_text", ","))
+
+    def _judged(self) -> DataFrame:
+        """Split records with the ``reason`` to reject each, if any, and the place of its leftmost ``fault``."""
+        faults = f"zip_with(fields, field_types, (field, kind) -> {is_malformed('field', 'kind')})"
+        return self.split().selectExpr(
+            "*",
+            f"IF({_PLAINLY_WELL_FORMED}, 0, int(array_position({faults}, true))) - 1 AS fault",
+            f"""
+            CASE
+                WHEN NOT readable THEN 'unreadable_file'
+                WHEN NOT {FITS_HEADER} THEN 'field_count'
+                WHEN fault >= 0 THEN 'malformed_field'
+            END AS reason
+            """,
         )
-        shape = "CASE WHEN NOT readable THEN 'unreadable_file' WHEN size(fields) <> header_width THEN 'field_count' END"
+
+    def rejected(self, *also: str) -> DataFrame:
+        """The unsound records with their reason, the leftmost malformed field, and any file columns asked for."""
         return (
-            self.split()
-            .withColumn("fault", F.expr(f"IF({shape} IS NULL, least({faults}), NULL)"))
+            self._judged()
+            .filter("reason IS NOT NULL")
             .selectExpr(
-                "* EXCEPT (fault)",
-                f"IF(fault IS NULL, {shape}, 'malformed_field') AS reason",
-                "get(header_names, fault) AS column_name",
-                "get(fields, fault) AS field_text",
+                "line_id",
+                "file_id",
+                "reason",
+                "IF(reason = 'malformed_field', get(header_names, fault), NULL) AS column_name",
+                "IF(reason = 'malformed_field', get(fields, fault), NULL) AS field_text",
+                "line_text",
+                *also,
             )
         )
 
-    def rejected(self, *also: str) -> DataFrame:
-        """The records that are not sound, each with its text, the reason, and any file columns asked for."""
-        unsound = self.judged().filter(F.isnotnull("reason"))
-        return unsound.select("line_id", "file_id", "reason", "column_name", "field_text", "line_text", *also)
-
     def without(self, rejected: DataFrame) -> CsvText:
         """The sound records, found by leaving out the stored result of ``rejected`` instead of checking again."""
-        readable = describe_headers(self.files).filter("readable").select(*self.files.columns)
         place = ["file_id", "line_id"]
-        return CsvText(readable, join_lookup(self.lines, rejected.select(*place), place, "left_anti"))
+        return CsvText(self.files, join_lookup(self.lines, rejected.select(*place), place, "left_anti"))
 
-    def checked_files(self, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
+    def checked_files(self) -> DataFrame:
         """The files with ``readable``, ``record_count``, ``bad_records`` and ``first_bad_line_id``."""
         counts = (
-            self.judged(feeds)
+            self._judged()
+            .selectExpr("file_id", "IF(reason IS NULL, NULL, line_id) AS bad_line_id")
             .groupBy("file_id")
             .agg(
                 F.count("*").alias("record_count"),
-                F.count("reason").alias("bad_records"),
-                F.min(F.when(F.isnotnull("reason"), F.col("line_id"))).alias("first_bad_line_id"),
+                F.count("bad_line_id").alias("bad_records"),
+                F.min("bad_line_id").alias("first_bad_line_id"),
             )
         )
-        files = describe_headers(self.files).select(*self.files.columns, "readable")
+        files = self.described_files.select(*self.files.columns, "readable")
         return files.join(counts, "file_id", "left").fillna(0, ["record_count", "bad_records"])
 
     def typed(self, feed: Feed, checked: bool = False) -> DataFrame:
-        """The feed's records as its declared columns, with their delivery, ``file_id`` and ``line_id``."""
-        own = CsvText(self.files.filter(F.col("service_type") == feed.service), self.lines)
-        return own.split().selectExpr(*typed_columns(feed, checked), *PERIOD, "file_id", "line_id")
+        """The feed's records as its declared columns, with their delivery, ``file_id`` and ``line_id``.
+
+        A field that is empty, absent or malformed becomes null. ``checked`` promises that none is malformed.
+        """
+        field = "get(fields, place)"
+        filled = f"transform(places, place -> IF({field} = '', NULL, {field}))"
+        unusable = f"{field} = '' OR {is_malformed(field, 'get(field_types, place)')}"
+        examined = f"transform(places, place -> IF({unusable}, NULL, {field}))"
+        values = [
+            f"{typed_value(f'get(texts, {number})', column.dataType)} AS {column.name}"
+            for number, column in enumerate(feed.schema)
+        ]
+        return (
+            CsvText(self.files.filter(F.col("service_type") == feed.service), self.lines)
+            .split()
+            .withColumn("texts", F.expr(filled if checked else f"IF({_PLAINLY_WELL_FORMED}, {filled}, {examined})"))
+            .selectExpr(*values, *PERIOD, "file_id", "line_id")
+        )

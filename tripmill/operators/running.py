@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tripmill.functions import ColumnOrName
 
 ID_SLICE_BITS = 14
-SLICES_PER_E_FOLD = 256
 
 
 def id_slice(identifier: ColumnOrName) -> Column:
@@ -22,9 +21,9 @@ def id_slice(identifier: ColumnOrName) -> Column:
     return F.shiftright(identifier, ID_SLICE_BITS)
 
 
-def magnitude_slice(value: ColumnOrName) -> Column:
-    """Slices of numbers of unknown range, each about 0.4 percent wide, so outliers do not crowd the rest."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * SLICES_PER_E_FOLD)
+def magnitude_slice(value: ColumnOrName, width: float = 0.004) -> Column:
+    """Slices of numbers of unknown range. Each is ``width`` of its values wide, so outliers do not crowd the rest."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) / width)
 
 
 def with_running_totals(

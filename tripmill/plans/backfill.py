@@ -41,9 +41,10 @@ def backfill_steps(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     by_year = outcomes.groupBy("service_type", "file_year").agg(
         F.expr("map_from_entries(collect_list((file_month, (status, row_count)))) AS outcomes")
     )
+    loads = F.expr("transform(month_list, month -> outcomes[month].status <=> 'loaded')")
     return (
         join_lookup(_with_defaults(requests), by_year, ["service_type", "file_year"])
-        .withColumn("stop", F.expr("array_position(transform(month_list, m -> outcomes[m].status <=> 'loaded'), false)"))
+        .withColumn("stop", F.array_position(loads, False))
         .select("*", F.posexplode("month_list").alias("steps_before", "file_month"))
         .withColumn("reached", F.expr("stop = 0 OR steps_before < stop"))
         .selectExpr(

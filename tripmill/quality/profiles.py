@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, NumericType
 
 from tripmill.feeds import DELIVERY, PERIOD
-from tripmill.frames import union_all
+from tripmill.frames import materialise, union_all
 from tripmill.operators.harmonise import TaggedFeed
-from tripmill.operators.quantiles import Quantile, quantiles_of_counts, value_counts
+from tripmill.operators.joins import join_lookup
+from tripmill.operators.quantiles import Quantile, exact_quantiles
 from tripmill.operators.running import magnitude_slice, with_running_totals
 
 PROFILE_KEYS = ("service_type", "column_name")
@@ -34,14 +35,20 @@ def _values(feeds: Sequence[TaggedFeed], kind: type[DataType]) -> DataFrame:
     )
 
 
+def _value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``copies`` of each group's distinct values, stored so that the trips behind them are scanned only once."""
+    return materialise(values.groupBy(*keys, "value").agg(F.count("*").alias("copies")))
+
+
 def numeric_profile(feeds: Sequence[TaggedFeed]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column, as pandas defines them.
 
     The feeds are scanned once, into counts of distinct values, and every figure is derived from those.
     """
-    counts = value_counts(_values(feeds, NumericType), PROFILE_KEYS, "value")
+    counts = _value_counts(_values(feeds, NumericType), PROFILE_KEYS)
     shares = {"min": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max": 1.0}
-    quantiles = quantiles_of_counts(counts, PROFILE_KEYS, {name: Quantile(share) for name, share in shares.items()})
+    wanted = {name: Quantile(share) for name, share in shares.items()}
+    quantiles = exact_quantiles(counts, PROFILE_KEYS, "value", wanted, "copies")
     # Distances from the median, unlike raw values, can be squared and subtracted without losing precision.
     return (
         counts.join(quantiles, list(PROFILE_KEYS))
@@ -79,11 +86,11 @@ def distribution_drift(trips: DataFrame, columns: Sequence[str] = ("fare_amount"
     Each delivery's value counts are used twice: as its own, and as what the next delivery is compared with.
     """
     keys = [*DELIVERY, "column_name"]
-    counts = value_counts(_one_row_per_value(trips, DELIVERY, columns).filter("value IS NOT NULL"), keys, "value")
+    counts = _value_counts(_one_row_per_value(trips, DELIVERY, columns).filter("value IS NOT NULL"), keys)
     in_order = Window.partitionBy(*PROFILE_KEYS).orderBy(*PERIOD)
     successors = counts.select(*keys).distinct().withColumn("next", F.lead(F.struct(*PERIOD)).over(in_order))
     compared = (
-        counts.join(successors, keys)
+        join_lookup(counts, successors, keys)
         .selectExpr(
             *PROFILE_KEYS,
             "value",

@@ -10,8 +10,8 @@ compared AS (
 ),
 gaps AS (
     SELECT *,
-        sum(own) OVER up_to / nullif(sum(own) OVER pair, 0) - sum(1 - own) OVER up_to / nullif(sum(1 - own) OVER pair, 0)
-            AS gap
+        sum(own) OVER up_to / nullif(sum(own) OVER pair, 0)
+            - sum(1 - own) OVER up_to / nullif(sum(1 - own) OVER pair, 0) AS gap
     FROM compared
     WINDOW pair AS (PARTITION BY service_type, column_name, delivery_no),
         up_to AS (PARTITION BY service_type, column_name, delivery_no ORDER BY number)

@@ -65,7 +65,9 @@ def _insert_into_folders(
     """
     spark, table = lake.spark, unique_name("tripmill_months")
     # Parameters are named because Spark 4.1 binds a long list of positional ones out of order.
-    folders = {f"folder_{each.file_year}_{each.file_month}": lake.storage.qualify(lake.folder(each)) for each in deliveries}
+    folders = {
+        f"folder_{each.file_year}_{each.file_month}": lake.storage.qualify(lake.folder(each)) for each in deliveries
+    }
     partitions = " ".join(
         f"PARTITION (file_year = {year:d}, file_month = {month:d}) LOCATION :folder_{year}_{month}"
         for _, year, month in deliveries

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.feeds import ALL_FEEDS, Delivery, Feed, Period
-from tripmill.frames import local_frame, run_concurrently, union_all
+from tripmill.frames import local_frame, union_all
 from tripmill.operators.cleaning import conform
 from tripmill.operators.harmonise import TaggedFeed, union_on_all_columns
 from tripmill.plans.layout import LAKE_FOLDER, Layout
@@ -37,7 +37,9 @@ class Lake:
         return join(self.root, self.layout.path(delivery))
 
     def data_files(self, delivery: Delivery) -> list[str]:
-        return self.storage.glob(join(self.folder(delivery), "[^._]*.parquet"))
+        """A month's Parquet files. Other tools store a month as one file in place of the folder."""
+        folder = self.folder(delivery)
+        return [folder] if self.storage.is_file(folder) else self.storage.glob(join(folder, "[^._]*.parquet"))
 
     def deliveries(self, service: str = "*", year: int | None = None) -> list[Delivery]:
         """The finished deliveries, in order. A folder without its completion marker is reported and left out."""
@@ -81,11 +83,11 @@ class Lake:
 
     def schema_groups(self, deliveries: Sequence[Delivery]) -> list[tuple[list[Delivery], StructType]]:
         """The deliveries, grouped by service and by the schema found in their files' footers."""
-        schemas = run_concurrently(self.spark, lambda each: self.spark.read.parquet(self.folder(each)).schema, deliveries)
-        groups: dict[tuple[str, StructType], list[Delivery]] = {}
-        for delivery, schema in zip(deliveries, schemas, strict=True):
-            groups.setdefault((delivery.service_type, schema), []).append(delivery)
-        return [(members, schema) for (_, schema), members in groups.items()]
+        groups: dict[tuple[str, str], list[Delivery]] = {}
+        for delivery in deliveries:
+            if files := self.data_files(delivery):
+                groups.setdefault((delivery.service_type, self.storage.parquet_columns(files[0])), []).append(delivery)
+        return [(members, self.spark.read.parquet(self.folder(members[0])).schema) for members in groups.values()]
 
 
 class DriftedLake(Lake):
@@ -96,4 +98,5 @@ class DriftedLake(Lake):
     """
 
     def _read(self, feed: Feed, deliveries: Sequence[Delivery]) -> DataFrame:
-        return union_all(conform(self.scan(*group), feed.delivered_schema) for group in self.schema_groups(deliveries))
+        groups = [conform(self.scan(*group), feed.delivered_schema) for group in self.schema_groups(deliveries)]
+        return union_all(groups) if groups else self.read(feed, [])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.feeds import ALL_FEEDS, METERED_FEEDS, PERIOD, ROUTE, SHARED_COLUMNS, Feed, Period
+from tripmill.feeds import ALL_FEEDS, METERED_FEEDS, PERIOD, ROUTE, SHARED_COLUMNS, Delivery, Feed, Period
 from tripmill.frames import collect_control_rows, local_frame
 from tripmill.operators.harmonise import TaggedFeed, harmonise
 from tripmill.operators.records import CsvText
@@ -29,10 +29,12 @@ class TripSource(Protocol):
         """The feed's columns and the delivery's year and month, for the given deliveries or for all."""
 
 
-def metered_trips(source: TripSource, periods: Iterable[Period] | None = None) -> DataFrame:
+def metered_trips(source: TripSource, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
     """Yellow and green trips as one table: the shared columns, the delivery and ``service_type``."""
-    periods = None if periods is None else list(periods)
-    feeds = [TaggedFeed.of(feed, source.read(feed, periods)) for feed in METERED_FEEDS]
+    feeds = [
+        TaggedFeed.of(feed, source.read(feed, None if deliveries is None else feed.periods_among(deliveries)))
+        for feed in METERED_FEEDS
+    ]
     return harmonise(feeds, [*SHARED_COLUMNS, *PERIOD])
 
 

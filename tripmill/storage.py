@@ -27,7 +27,10 @@ class Storage:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._java("org.apache.hadoop.fs.Path")
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)
 
     def _locate(self, address: str):
         path = self._path(address)
@@ -44,7 +47,7 @@ class Storage:
 
     def address_of(self, uri: str) -> str:
         """The qualified address that a percent-encoded URI stands for."""
-        return self._path(self._jvm.java.net.URI(uri)).toString()
+        return self._path(self._java("java.net.URI")(uri)).toString()
 
     def exists(self, address: str) -> bool:
         file_system, path = self._locate(address)
@@ -59,6 +62,17 @@ class Storage:
         file_system, path = self._locate(pattern)
         return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
+    def size(self, address: str) -> int:
+        file_system, path = self._locate(address)
+        return file_system.getFileStatus(path).getLen()
+
+    def parquet_columns(self, address: str) -> str:
+        """The column definitions in a Parquet file's footer, as text that is equal for files of equal schema."""
+        footer = self._java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(
+            self._configuration, self._path(address)
+        )
+        return footer.getFileMetaData().getSchema().toString()
+
     def touch(self, address: str) -> None:
         """Create an empty marker file."""
         file_system, path = self._locate(address)

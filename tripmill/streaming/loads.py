@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmill.feeds import ALL_FEEDS, DELIVERY, DELIVERY_DDL, FOR_HIRE, PERIOD, YELLOW, Feed
+from tripmill.feeds import ALL_FEEDS, DELIVERY, DELIVERY_DDL, FOR_HIRE, PERIOD, PERIOD_DDL, YELLOW, Feed
 from tripmill.frames import cached, run_concurrently
 from tripmill.functions.money import money_sum
 from tripmill.operators.cleaning import drop_zero_passengers, has_zero_passengers
@@ -72,7 +72,7 @@ def load_cleaned(trips: DataFrame, output: str, schedule: Schedule) -> Streaming
 
 def cleaned_deliveries(spark: SparkSession, output: str, feed: Feed = YELLOW) -> DataFrame:
     """Per delivery, the audit that ``load_cleaned`` keeps beside what its table really holds."""
-    audit = read_if_written(spark, join(output, "audit"), "file_year int, file_month int, rows_seen long, zero_dropped long")
+    audit = read_if_written(spark, join(output, "audit"), f"{PERIOD_DDL}, rows_seen bigint, zero_dropped bigint")
     audited = audit.groupBy(*PERIOD).agg(*(F.sum(name).alias(name) for name in ("rows_seen", "zero_dropped")))
     stored = (
         read_if_written(spark, join(output, "trips"), feed.delivered_schema)

@@ -71,10 +71,10 @@ def track_borough_demand(
     slide, length = f"{slide_minutes} minutes", f"{slide_minutes * slides} minutes"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        per_slide = _takings(with_pickup_borough(batch, zones), F.window("pickup_datetime", slide).alias("slide"), "borough")
-        per_window = per_slide.select(
-            F.window("slide.start", length, slide)["start"].alias("window_start"), "borough", "trip_count", "total_cents"
-        )
+        located = with_pickup_borough(batch, zones)
+        per_slide = _takings(located, F.window("pickup_datetime", slide).alias("slide"), "borough")
+        window_start = F.window("slide.start", length, slide)["start"].alias("window_start")
+        per_window = per_slide.select(window_start, "borough", "trip_count", "total_cents")
         table = SummaryTable(batch.sparkSession, output, WINDOWS_DDL, "window_start")
         _add_once(table, per_window, ["window_start", "borough"], batch_id)
 
