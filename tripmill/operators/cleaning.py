@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 from tripmill.functions.values import is_missing, is_one_of
 from tripmill.functions.wallclock import parse_time
@@ -40,24 +40,28 @@ def fill_missing_passengers(trips: DataFrame) -> DataFrame:
     return trips.fillna({"passenger_count": 0})
 
 
+def _converted(stored: StructField, wanted: DataType) -> Column:
+    value = F.col(stored.name)
+    if stored.dataType == wanted:
+        return value
+    gap = value == "" if isinstance(stored.dataType, StringType) else is_missing(value, stored.dataType)
+    if isinstance(wanted, IntegralType) and not isinstance(stored.dataType, IntegralType):
+        number = value.cast("decimal(38, 9)") if isinstance(stored.dataType, StringType) else value
+        complaint = F.raise_error(F.concat(F.lit(f"{stored.name} is not a whole number: "), value))
+        value = F.when(number == F.floor(number), number).otherwise(complaint)
+    return F.when(~gap, value.cast(wanted))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows exactly the columns and types of ``schema``, matching names whatever their case.
 
-    Absent columns are null. So are empty text and NaN where the type changes, because that is how
-    type inference stores the gaps of a numeric column.
+    Absent columns are null. So are empty text and NaN where the type changes, because that is how type
+    inference stores the gaps of a numeric column. A value that does not fit its new type is an error.
     """
     found = {column.name.lower(): column for column in rows.schema}
 
     def conformed(wanted: StructField) -> Column:
         stored = found.get(wanted.name.lower())
-        if stored is None:
-            return F.lit(None)
-        value = F.col(stored.name)
-        if stored.dataType == wanted.dataType:
-            return value
-        if not isinstance(stored.dataType, StringType):
-            return F.when(~is_missing(value, stored.dataType), value)
-        filled = F.when(value != "", value)
-        return filled.cast("decimal(38, 6)") if isinstance(wanted.dataType, IntegralType) else filled
-
-    return rows.select(*(conformed(wanted).cast(wanted.dataType).alias(wanted.name) for wanted in schema))
+        return F.lit(None).cast(wanted.dataType) if stored is None else _converted(stored, wanted.dataType)
+
+    return rows.select(*(conformed(wanted).alias(wanted.name) for wanted in schema))

@@ -41,11 +41,14 @@ class Lake:
         folder = self.folder(delivery)
         return [folder] if self.storage.is_file(folder) else self.storage.glob(join(folder, "[^._]*.parquet"))
 
+    def _is_finished(self, address: str) -> bool:
+        return self.storage.is_file(address) or self.storage.exists(join(address, SUCCESS_MARKER))
+
     def deliveries(self, service: str = "*", year: int | None = None) -> list[Delivery]:
         """The finished deliveries, in order. A folder without its completion marker is reported and left out."""
         finished = []
         for address in self.storage.glob(join(self.root, self.layout.pattern(service, year))):
-            if self.storage.exists(join(address, SUCCESS_MARKER)) or self.storage.is_file(address):
+            if self._is_finished(address):
                 finished.append(self.layout.delivery_at(address))
             else:
                 logger.warning("%s is left out because its write never finished", address)
@@ -56,10 +59,13 @@ class Lake:
 
     def read(self, feed: Feed, periods: Iterable[Period] | None = None) -> DataFrame:
         """The feed's declared columns and the delivery's year and month, for the given deliveries or for all."""
-        wanted = self.periods(feed) if periods is None else dict.fromkeys(periods)
-        if not wanted:
-            return local_frame(self.spark, [], feed.delivered_schema)
-        return self._read(feed, [Delivery(feed.service, *period) for period in wanted])
+        if periods is None:
+            wanted = self.deliveries(feed.service)
+        else:
+            wanted = [Delivery(feed.service, *period) for period in dict.fromkeys(periods)]
+            if lacking := [str(delivery) for delivery in wanted if not self._is_finished(self.folder(delivery))]:
+                raise FileNotFoundError(f"{self.root} has no finished delivery {', '.join(lacking)}")
+        return self._read(feed, wanted) if wanted else local_frame(self.spark, [], feed.delivered_schema)
 
     def trips(self, deliveries: Sequence[Delivery]) -> DataFrame:
         """Deliveries of any services as one table with the columns of all feeds."""
