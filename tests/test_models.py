@@ -106,7 +106,8 @@ def test_zones_lie_nearest_to_their_own_saved_centre(spark, medium_tables, tmp_p
 
 def test_few_distinct_profiles_make_one_cluster_each(spark, tmp_path):
     hours = {1: "08", 2: "08", 3: "23"}
-    trips = [trip(f"2021-01-05 {hour}:00", pulocationid=zone) for zone, hour in hours.items()] * 20 + [trip(pulocationid=4)]
+    busy = [trip(f"2021-01-05 {hour}:00", pulocationid=zone) for zone, hour in hours.items()]
+    trips = [*busy * 20, trip(pulocationid=4)]
     clusters = zone_types.cluster_zones(zone_types.hourly_profiles(merged(spark, trips)), str(tmp_path))
     assert {row.pulocationid: row.cluster_id for row in clusters.collect()} == {1: 1, 2: 1, 3: 0}
 

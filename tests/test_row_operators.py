@@ -55,7 +55,10 @@ def test_conform_undoes_the_usual_results_of_type_inference(spark):
 
 @pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (1, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, capsys, limit, strategy):
-    rows, lookup = local_frame(spark, [(1,), (2,), (None,)], "k int"), local_frame(spark, [(1, "a")], "k int, v string")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = local_frame(session, [(1,), (2,), (None,)], "k int")
+    lookup = local_frame(session, [(1, "a")], "k int, v string")
     joined = joins.join_lookup(rows, lookup, ["k"], max_broadcast_bytes=limit)
     joined.explain()
     assert strategy in capsys.readouterr().out

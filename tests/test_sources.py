@@ -40,7 +40,12 @@ class Response(io.BytesIO):
 
 @pytest.mark.parametrize(
     ("answers", "status", "tries"),
-    [([200], "ok", 1), ([503, "short", 500, 200], "ok", 4), ([503] * 3 + ["short"], "unreachable", 4), ([404], "missing", 1)],
+    [
+        ([200], "ok", 1),
+        ([503, "short", 500, 200], "ok", 4),
+        ([503, 503, 503, "short"], "unreachable", 4),
+        ([404], "missing", 1),
+    ],
 )
 def test_a_download_is_retried_three_times_and_appears_only_whole(monkeypatch, tmp_path, answers, status, tries):
     remaining = iter(answers)
@@ -109,7 +114,8 @@ def test_a_damaged_archive_does_not_stop_the_others(spark, tmp_path):
     paths[3].write_bytes(b"")
     files = published_files(str(tmp_path / "my host"), map(yellow, (1, 2, 3, 4)))
     checked = unpack(spark, files, str(tmp_path / "work")).checked_files()
-    assert_rows(checked[["file_month", "readable", "record_count"]], [(1, True, 1), *((m, False, 0) for m in (2, 3, 4))])
+    expected = [(1, True, 1), (2, False, 0), (3, False, 0), (4, False, 0)]
+    assert_rows(checked[["file_month", "readable", "record_count"]], expected)
 
 
 def test_a_lake_reads_only_finished_and_requested_months(spark, tmp_path):

@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import DataFrame, Row
 
-from tripmill.feeds import DELIVERY, DELIVERY_DDL, Delivery
+from tripmill.feeds import DELIVERY, Delivery
 from tripmill.frames import collect_control_rows, local_frame
 from tripmill.jobs.store import store_files
 from tripmill.operators.records import CsvText

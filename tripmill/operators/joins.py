@@ -25,9 +25,10 @@ def join_lookup(
 ) -> DataFrame:
     """Join a large table with a lookup, without shuffling the large one if the lookup is small enough.
 
-    A larger lookup gets a sort-merge join, whose hot keys adaptive execution splits over several tasks.
+    Otherwise it is a shuffle join. Adaptive execution then splits hot keys over several tasks, or broadcasts
+    after all if the lookup turns out far smaller than estimated.
     """
-    hinted = lookup.hint("broadcast" if fits_broadcast(lookup, max_broadcast_bytes) else "merge")
+    hinted = F.broadcast(lookup) if fits_broadcast(lookup, max_broadcast_bytes) else lookup
     return join_null_safe(rows, hinted, keys, how) if null_safe else rows.join(hinted, list(keys), how)
 
 

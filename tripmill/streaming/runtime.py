@@ -43,9 +43,6 @@ class Schedule:
     checkpoint: str
     interval: str | None = None
 
-    def start(
-        self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-        return writer.start(checkpointLocation=self.checkpoint)
+        return stream.writeStream.foreachBatch(write_batch).trigger(**trigger).start(checkpointLocation=self.checkpoint)
