@@ -25,10 +25,9 @@ from tripmill.frames import local_frame
 from tripmill.jobs import queries as job_queries
 from tripmill.jobs import revenue
 from tripmill.models import queries as model_queries
-from tripmill.operators.harmonise import TaggedFeed
 from tripmill.quality import queries as quality_queries
 from tripmill.quality.lakes import completeness
-from tripmill.quality.profiles import numeric_profile
+from tripmill.quality.profiles import describe
 from tripmill.reports import queries as report_queries
 from tripmill.sources.csv_files import read_csv
 from tripmill.sources.lake import Lake
@@ -114,7 +113,7 @@ def profile_csv(spark: SparkSession, options: Namespace) -> DataFrame:
     """Infer the types of any CSV data and profile its numeric columns."""
     rows = read_csv(spark, options.path, infer_types=True)
     rows.printSchema()
-    return numeric_profile([TaggedFeed(rows, "csv")]).drop("service_type")
+    return describe(rows)
 
 
 @commands.taking(required("--lake", "folder that holds pq/<service>/<year>/<month>"))

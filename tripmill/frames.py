@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -50,15 +50,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table on the executors while a block reads it more than once. What an executor loses is recomputed."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
-
 def materialise(frame: DataFrame, path: str | None = None, rows_per_file: int = 0) -> DataFrame:
     """Write a table as Parquet and read it back, which also gives Spark its true size and column pruning."""
     spark = frame.sparkSession
@@ -67,6 +58,13 @@ def materialise(frame: DataFrame, path: str | None = None, rows_per_file: int =
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialise_and_list(frame: DataFrame, path: str, month: Column) -> tuple[DataFrame, list[int]]:
+    """``materialise``, noting in the same pass which months the rows fall into."""
+    seen = Observation()
+    stored = materialise(frame.observe(seen, F.collect_set(month).alias("months")), path)
+    return stored, sorted(seen.get["months"])
+
+
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark action per item side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -8,24 +8,20 @@ from tripmill.feeds import ALL_FEEDS
 from tripmill.frames import run_concurrently
 from tripmill.operators.records import CsvText
 from tripmill.quality.rules import rule_failures, split_by_rules
+from tripmill.sinks.parquet import replace_table
 from tripmill.storage import join
 
 
-def _replace(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, "overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def quarantine_records(text: CsvText, output: str) -> DataFrame:
     """Write sound records, typed, to ``output/accepted/<service>`` and all others to ``output/quarantine``.
 
     Records are checked once, to find the quarantine, which is returned. Whatever is not in it is accepted.
     """
-    quarantine = _replace(text.rejected(), join(output, "quarantine"))
+    quarantine = replace_table(text.rejected(), join(output, "quarantine"))
     sound = text.without(quarantine)
     run_concurrently(
         text.lines.sparkSession,
-        lambda feed: _replace(sound.typed(feed, checked=True), join(output, "accepted", feed.service)),
+        lambda feed: replace_table(sound.typed(feed, checked=True), join(output, "accepted", feed.service)),
         ALL_FEEDS,
     )
     return quarantine
@@ -34,4 +30,4 @@ def quarantine_records(text: CsvText, output: str) -> DataFrame:
 def quarantine_trips(trips: DataFrame, zones: DataFrame, output: str) -> DataFrame:
     """Write plausible trips to ``output/accepted`` and the rest to ``output/quarantine``, and count both."""
     outputs = zip(split_by_rules(trips, zones), (join(output, "accepted"), join(output, "quarantine")), strict=True)
-    return rule_failures(*run_concurrently(trips.sparkSession, lambda pair: _replace(*pair), outputs))
+    return rule_failures(*run_concurrently(trips.sparkSession, lambda pair: replace_table(*pair), outputs))

@@ -16,9 +16,8 @@ from tripmill.storage import SUCCESS_MARKER, Storage, join
 
 
 def _uncovered(text: CsvText, commits: DataFrame) -> DataFrame:
-    committed = commits.filter("committed_at IS NOT NULL").select("file_id", "first_line_id", "last_line_id")
     return (
-        sweep_chunks(text.records(), committed)
+        sweep_chunks(text.records(), commits.filter("committed_at IS NOT NULL"))
         .filter(f"event = {RECORD} AND depth = 0")
         .selectExpr("line_id", "file_id", "records_so_far - 1 AS index", "line_text")
     )

@@ -105,7 +105,7 @@ class AnomalyModel:
         return cls(*run_concurrently(trips.sparkSession, lambda blank: blank.fitted_to(plausible), blanks))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        Storage(spark).create_text(path, json.dumps(asdict(self), indent=2))
+        Storage(spark).write_text(path, json.dumps(asdict(self), indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AnomalyModel:

@@ -91,7 +91,7 @@ class LinearModel:
         return self._with_effects(rows).withColumn("score", weighted_sum(self._terms(), self.weights))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        Storage(spark).create_text(path, json.dumps(asdict(self)))
+        Storage(spark).write_text(path, json.dumps(asdict(self)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:

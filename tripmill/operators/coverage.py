@@ -15,17 +15,21 @@ from tripmill.operators.running import id_slice, with_running_totals
 START, RECORD, END = -1, 0, 1
 
 
+def chunk_ends(chunks: DataFrame) -> DataFrame:
+    """Two rows per chunk, with the ``line_id`` and ``event`` of its start and end. A reversed range has none."""
+    return chunks.filter("first_line_id <= last_line_id").selectExpr(
+        "*", f"stack(2, first_line_id, {START}, last_line_id, {END}) AS (line_id, event)"
+    )
+
+
 def sweep_chunks(records: DataFrame, chunks: DataFrame) -> DataFrame:
-    """One row per record and per end of a chunk, each with the other columns of its own table.
+    """One row per record, and per spot at which chunks start or end, however many do.
 
-    ``event`` tells which it is, ``depth`` how many chunks cover the spot and ``records_so_far`` how many
-    records of the file lie up to it. A reversed range covers nothing and gives no rows.
+    ``event`` tells which it is, ``depth`` how many chunks cover a record, and ``records_so_far`` how many
+    records of the file lie up to the row.
     """
-    ends = chunks.filter("first_line_id <= last_line_id").selectExpr(
-        "* EXCEPT (first_line_id, last_line_id)",
-        f"stack(2, first_line_id, {START}, last_line_id, {END}) AS (line_id, event)",
-    )
-    events = records.withColumn("event", F.lit(RECORD)).unionByName(ends, allowMissingColumns=True)
-    amounts = {"depth": -F.col("event"), "records_so_far": (F.col("event") == RECORD).cast("int")}
+    spots = chunk_ends(chunks).groupBy("file_id", "line_id", "event").agg(F.expr("-sum(event) AS opened"))
+    events = records.withColumn("event", F.lit(RECORD)).unionByName(spots, allowMissingColumns=True)
+    amounts = {"depth": F.zeroifnull("opened"), "records_so_far": (F.col("event") == RECORD).cast("int")}
     swept = with_running_totals(events, ["file_id"], ["line_id", "event"], id_slice("line_id"), amounts)
-    return swept.select(*events.columns, *amounts)
+    return swept.select(*records.columns, "event", *amounts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.frames import collect_control_rows, materialise
+from tripmill.frames import materialise_and_list
 from tripmill.functions.wallclock import year_month
 from tripmill.operators.joins import fits_broadcast, join_null_safe
 from tripmill.storage import join
@@ -22,8 +22,11 @@ def possible_twins(stored: DataFrame, offered: DataFrame, work_folder: str) -> D
     Only the offered pickup months are read. If the offered pickup times are few enough to broadcast, only the
     stored rows with one of those times go on, so a small offer shuffles little however large the table is.
     """
-    times = materialise(offered.select("pickup_datetime").distinct(), join(work_folder, "pickup_times"))
-    months = [row.pickup_month for row in collect_control_rows(with_pickup_month(times)[["pickup_month"]].distinct())]
+    if stored.isEmpty():
+        return stored
+    times, months = materialise_and_list(
+        offered.select("pickup_datetime").distinct(), join(work_folder, "pickup_times"), year_month("pickup_datetime")
+    )
     nearby = stored.filter(F.col("pickup_month").isin(months))
     if not fits_broadcast(times):
         return nearby

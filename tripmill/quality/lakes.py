@@ -5,34 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.values import quotient
+
 MONTH_FOLDER = "(?s)^(.*?/pq/[a-z]+/[0-9]{4}/[0-9]{2})/"
 IS_DATA_FILE = "endswith(name, '.parquet') AND NOT contains(name, '/') AND left(name, 1) NOT IN ('.', '_')"
+FOLDER_STATUS = """
+CASE
+    WHEN NOT has_marker THEN 'unfinished'
+    WHEN data_files = 0 THEN 'empty'
+    WHEN hollow_files > 0 THEN 'broken'
+    ELSE 'complete'
+END
+"""
 
 
-def completeness(listing: DataFrame) -> DataFrame:
-    """Per month folder: its data files, its leftovers, and whether it is unfinished, empty, broken or complete."""
+def _month_folders(listing: DataFrame) -> DataFrame:
+    is_leftover = "startswith(name, '_temporary/')"
     return (
         listing.withColumn("folder", F.regexp_extract("object_path", MONTH_FOLDER, 1))
         .withColumn("name", F.expr("substring(object_path, length(folder) + 2)"))
         .withColumn("data_size", F.expr(f"IF({IS_DATA_FILE}, size_bytes, NULL)"))
+        .filter("folder <> ''")
         .groupBy("folder")
         .agg(
             F.expr("count(data_size) AS data_files"),
             F.expr("coalesce(sum(data_size), 0) AS data_bytes"),
-            F.expr("bool_or(name = '_SUCCESS') AS has_marker"),
-            F.expr("count_if(startswith(name, '_temporary/')) AS leftovers"),
             F.expr("count_if(data_size = 0) AS hollow_files"),
+            F.expr("bool_or(name = '_SUCCESS') AS has_marker"),
+            F.expr(f"count_if({is_leftover}) AS leftovers"),
+            F.expr(f"sum(IF({is_leftover}, size_bytes, 0)) AS leftover_bytes"),
         )
-        .filter("folder <> ''")
-        .selectExpr(
-            "* EXCEPT (hollow_files)",
-            """
-            CASE
-                WHEN NOT has_marker THEN 'unfinished'
-                WHEN data_files = 0 THEN 'empty'
-                WHEN hollow_files > 0 THEN 'broken'
-                ELSE 'complete'
-            END AS status
-            """,
-        )
+        .withColumn("status", F.expr(FOLDER_STATUS))
+    )
+
+
+def completeness(listing: DataFrame) -> DataFrame:
+    """Per month folder: its data files, its leftovers, and whether it is unfinished, empty, broken or complete."""
+    return _month_folders(listing).select("folder", "data_files", "data_bytes", "has_marker", "leftovers", "status")
+
+
+def compaction_candidates(listing: DataFrame, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Complete folders that have more data files than their size calls for, and what their leftovers occupy."""
+    needed_files = quotient(F.col("data_bytes") + (target_file_bytes - 1), target_file_bytes)
+    return (
+        _month_folders(listing)
+        .withColumn("needed_files", needed_files)
+        .filter("status = 'complete' AND data_files > needed_files")
+        .select("folder", "data_files", "data_bytes", "needed_files", "leftover_bytes")
     )

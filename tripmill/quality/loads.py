@@ -7,11 +7,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.frames import union_all
+from tripmill.feeds import DELIVERY
+from tripmill.frames import materialise
 from tripmill.functions.values import array_sum
-from tripmill.operators.coverage import RECORD, sweep_chunks
+from tripmill.operators.coverage import RECORD, chunk_ends, sweep_chunks
 from tripmill.operators.expiry import with_serving_event
+from tripmill.operators.joins import join_lookup
 from tripmill.operators.records import CsvText
+from tripmill.plans.versions import current_files
+
+# Records by the number of committed chunks that cover them.
+RECORD_COUNTS = {
+    "record_count": "depth >= 0",
+    "never_loaded": "depth = 0",
+    "loaded_once": "depth = 1",
+    "loaded_again": "depth > 1",
+}
 
 
 def download_sizes(fetch_log: DataFrame) -> DataFrame:
@@ -73,26 +84,54 @@ def redundant_fetches(fetch_log: DataFrame, cache_lifetime: timedelta = timedelt
 def chunk_reconciliation(text: CsvText, chunks: DataFrame) -> DataFrame:
     """Per file, the records that committed chunks missed or loaded twice, and the chunks that miscounted."""
     committed = chunks.filter("committed_at IS NOT NULL")
-    # All of a file's records fall into the group without a chunk id. Start and end of a chunk have opposite signs.
-    swept = (
+    # Records are summed up per file, under a null line id. The spots where chunks start or end stay apart.
+    spots = materialise(
         sweep_chunks(text.records(), committed)
-        .groupBy("file_id", "chunk_id", "rows_written")
+        .groupBy("file_id", "event", F.expr(f"IF(event = {RECORD}, NULL, line_id) AS line_id"))
         .agg(
-            F.expr(f"count_if(event = {RECORD}) AS record_count"),
-            F.expr(f"count_if(event = {RECORD} AND depth = 0) AS never_loaded"),
-            F.expr(f"count_if(event = {RECORD} AND depth = 1) AS loaded_once"),
-            F.expr(f"count_if(event = {RECORD} AND depth > 1) AS loaded_again"),
-            F.expr("sum(event * records_so_far) AS covered"),
+            F.max("records_so_far").alias("records_so_far"),
+            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in RECORD_COUNTS.items()),
         )
     )
-    reversed_chunks = committed.filter("first_line_id > last_line_id").withColumn("covered", F.lit(0))
-    totals = (
-        union_all([swept, reversed_chunks], allow_missing_columns=True)
+    # A chunk covers the records up to its end less those up to its start, and the two events have those signs.
+    measured = join_lookup(chunk_ends(committed), spots, ["file_id", "event", "line_id"])
+    claims = (
+        measured.unionByName(committed, allowMissingColumns=True)
+        .groupBy("file_id", "chunk_id", "rows_written")
+        .agg(F.expr("coalesce(sum(event * records_so_far), 0) AS covered"))
         .groupBy("file_id")
         .agg(
-            *(F.sum(name).alias(name) for name in ("record_count", "never_loaded", "loaded_once", "loaded_again")),
             F.sum("rows_written").alias("rows_claimed"),
-            F.expr("count_if(chunk_id IS NOT NULL AND rows_written IS DISTINCT FROM covered) AS wrong_chunks"),
+            F.expr("count_if(rows_written IS DISTINCT FROM covered) AS wrong_chunks"),
         )
     )
-    return text.files.select("file_id").join(totals, "file_id", "left").fillna(0)
+    records = spots.filter(F.col("event") == RECORD).select("file_id", *RECORD_COUNTS)
+    return text.files.select("file_id").join(records, "file_id", "left").join(claims, "file_id", "left").fillna(0)
+
+
+def stale_months(text: CsvText, ledger: DataFrame) -> DataFrame:
+    """Whether each month's latest successful load can have seen its current version, and the records at stake.
+
+    A month is ``never_loaded``, ``stale`` if it was published again after that load began, or else ``current``.
+    """
+    loads = ledger.groupBy("source_url").agg(
+        F.expr("max(started_at) FILTER (WHERE outcome = 'ok') AS last_ok_started_at"),
+        F.expr("count_if(outcome = 'failed') AS failed_loads"),
+        F.expr("count_if(outcome IS NULL) AS stopped_loads"),
+    )
+    current = CsvText(current_files(text.files), text.lines).counted_files()
+    return current.join(loads, "source_url", "left").selectExpr(
+        *DELIVERY,
+        "published_at",
+        "last_ok_started_at",
+        """
+        CASE
+            WHEN last_ok_started_at IS NULL THEN 'never_loaded'
+            WHEN last_ok_started_at < published_at THEN 'stale'
+            ELSE 'current'
+        END AS status
+        """,
+        "record_count",
+        "coalesce(failed_loads, 0) AS failed_loads",
+        "coalesce(stopped_loads, 0) AS stopped_loads",
+    )

@@ -64,6 +64,11 @@ def numeric_profile(feeds: Sequence[TaggedFeed]) -> DataFrame:
     )
 
 
+def describe(rows: DataFrame) -> DataFrame:
+    """The numeric profile of any one table."""
+    return numeric_profile([TaggedFeed(rows, "any")]).drop("service_type")
+
+
 def approx_numeric_profile(feeds: Sequence[TaggedFeed], accuracy: int = 5000) -> DataFrame:
     """Exact counts and extremes of every floating-point column, with quantiles within ``1 / accuracy`` in rank."""
     shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.frames import materialise
+from tripmill.feeds import DELIVERY
 from tripmill.operators.harmonise import union_on_all_columns
 from tripmill.quality import deliveries, files, lakes, loads, profiles, trips
-from tripmill.sources.tables import Tables
+from tripmill.sinks.parquet import overwrite_partitions, replace_table
+from tripmill.sources.tables import Tables, read_if_written
 from tripmill.storage import join, scratch_path
 
 
@@ -37,9 +38,11 @@ def cleaning_policy_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_trips(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store a sketch of each delivery, and estimate distinct trips and routes per month and year from those."""
+    """Add a sketch of each delivery to those stored, and estimate distinct trips and routes from all of them."""
+    output = output or scratch_path(spark, "sketches")
     sketches = deliveries.delivery_sketches(Tables(spark, folder).rides())
-    return deliveries.distinct_estimates(materialise(sketches, output))
+    overwrite_partitions(sketches, output, DELIVERY)
+    return deliveries.distinct_estimates(read_if_written(spark, output, sketches.schema))
 
 
 def repeated_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +89,8 @@ def fare_distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
 def infer_csv_schema(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The inferred column types of every published file. Both they and a CREATE TABLE for each file are stored."""
     output = output or scratch_path(spark, "schemas")
-    schemas = materialise(files.infer_schemas(Tables(spark, folder).csv_text()), join(output, "columns"))
-    files.table_definitions(schemas).write.parquet(join(output, "statements"))
+    schemas = replace_table(files.infer_schemas(Tables(spark, folder).csv_text()), join(output, "columns"))
+    replace_table(files.table_definitions(schemas), join(output, "statements"))
     return schemas
 
 
@@ -132,6 +135,17 @@ def chunk_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return loads.chunk_reconciliation(tables.csv_text(), tables["chunk_commits"])
 
 
+def stale_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Published months that were never loaded, or were published again since."""
+    tables = Tables(spark, folder)
+    return loads.stale_months(tables.csv_text(), tables["load_ledger"])
+
+
+def lake_compaction_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Month folders that are worth compacting, found from the storage listing alone."""
+    return lakes.compaction_candidates(Tables(spark, folder)["lake_objects"])
+
+
 def lake_completeness_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Month folders whose write never finished or left broken files."""
     return lakes.completeness(Tables(spark, folder)["lake_objects"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.functions.values import ascii_lower
 from tripmill.functions.wallclock import date_of, iso_weekday, month_start, trip_seconds
 from tripmill.operators.quantiles import MEDIAN, exact_quantiles
 from tripmill.operators.zones import with_pickup_borough
@@ -83,3 +84,18 @@ def approx_duration_quantiles(rides: DataFrame, accuracy: int = 500) -> DataFram
         .agg(F.count("*").alias("trip_count"), F.percentile_approx(trip_seconds(), [0.5, 0.95], accuracy).alias("at"))
         .selectExpr("pulocationid", "pickup_hour", "trip_count", "at[0] AS p50_seconds", "at[1] AS p95_seconds")
     )
+
+
+def for_hire_operators(rides: DataFrame) -> DataFrame:
+    """Per pickup month and operator: its rides, its share of the month, its shared rides and its active bases.
+
+    Base codes are compared without outer spaces and whatever their case, since the feed spells them loosely.
+    """
+    base = F.nullif(ascii_lower(F.trim("dispatching_base_num")), F.lit(""))
+    operators = rides.groupBy(month_start("pickup_datetime").alias("pickup_month"), "hvfhs_license_num").agg(
+        F.count("*").alias("ride_count"),
+        F.count_if(F.col("sr_flag") == 1).alias("shared_rides"),
+        F.count_distinct(base).alias("active_bases"),
+    )
+    month_rides = F.sum("ride_count").over(Window.partitionBy("pickup_month"))
+    return operators.withColumn("market_share", F.col("ride_count") / month_rides)

@@ -101,6 +101,11 @@ def service_share_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     return demand.service_share_by_borough(tables.rides(), tables.zones())
 
 
+def for_hire_operator_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each for-hire operator's rides, market share, shared rides and active bases, month by month."""
+    return demand.for_hire_operators(Tables(spark, folder).read(FOR_HIRE))
+
+
 def hour_of_week_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Pickups and median speed by borough, weekday and hour."""
     tables = Tables(spark, folder)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.frames import cached, collect_control_rows, local_frame
+from tripmill.frames import collect_control_rows, local_frame, materialise_and_list
 from tripmill.functions.wallclock import year_month
 from tripmill.sinks.journal import Journal, Note
 from tripmill.sinks.parquet import overwrite_partitions
 from tripmill.sources.tables import read_if_written
-from tripmill.storage import join
+from tripmill.storage import WorkFolder, join
 
 PARTITION = "year_month"
 
@@ -30,6 +30,7 @@ class SummaryTable:
 
     Each merge is committed together with the caller's ``progress``, such as a batch number. A caller that
     checks ``progress`` before merging applies every change exactly once, wherever an earlier run stopped.
+    Months are replaced one after the other, so a reader during a merge may see some of them before the rest.
     """
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, time_column: str):
@@ -47,21 +48,19 @@ class SummaryTable:
     def accumulate(self, changes: DataFrame, keys: Sequence[str], progress: Any) -> None:
         """Add the changes' other columns to the stored rows with the same keys, or insert them."""
         sums = [F.sum(name).alias(name) for name in self._schema.names if name not in keys]
-        with cached(changes) as changed:
-            merged = self.read(self._months_of(changed)).unionByName(changed).groupBy(*keys).agg(*sums)
-            self._journal.commit(merged.to(self._schema), {"progress": progress, "may_be_emptied": []})
+        with WorkFolder(self._spark, "merge") as work:
+            changed, months = materialise_and_list(changes, join(work, "changes"), year_month(self._time_column))
+            self.rewrite(self.read(months).unionByName(changed).groupBy(*keys).agg(*sums), progress)
 
-    def rewrite(self, months: Sequence[int], rows: DataFrame, progress: Any) -> None:
-        """Make ``rows`` the whole content of ``months``, some of which they may leave empty."""
-        self._journal.commit(rows.to(self._schema), {"progress": progress, "may_be_emptied": list(months)})
-
-    def _months_of(self, rows: DataFrame) -> list[int]:
-        return [month for (month,) in collect_control_rows(rows.select(year_month(self._time_column)).distinct())]
+    def rewrite(self, rows: DataFrame, progress: Any, also_replacing: Sequence[int] = ()) -> None:
+        """Make ``rows`` the whole content of the months they fall into, and of any others that are named."""
+        self._journal.commit(rows.to(self._schema), {"progress": progress, "also_replacing": list(also_replacing)})
 
     def _publish(self, rows: DataFrame, note: Note) -> None:
-        partitioned = rows.withColumn(PARTITION, year_month(self._time_column)).hint("rebalance", PARTITION)
-        overwrite_partitions(partitioned, self._path, [PARTITION])
-        if note["may_be_emptied"]:
-            for month in set(note["may_be_emptied"]).difference(self._months_of(rows)):
+        partitioned = rows.withColumn(PARTITION, year_month(self._time_column))
+        overwrite_partitions(partitioned.hint("rebalance", PARTITION), self._path, [PARTITION])
+        if named := set(note["also_replacing"]):
+            filled = {month for (month,) in collect_control_rows(partitioned.select(PARTITION).distinct())}
+            for month in named - filled:
                 nothing = local_frame(self._spark, [], self._schema)
                 nothing.write.parquet(join(self._path, f"{PARTITION}={month}"), "overwrite")

@@ -79,7 +79,7 @@ class Lake:
     def scan(self, deliveries: Sequence[Delivery], schema: StructType) -> DataFrame:
         """One scan of deliveries of one service that share a schema, with year and month cut out of the path."""
         service = deliveries[0].service_type
-        start = len(join(self.storage.uri(self.root), "")) + 1
+        start = len(self.storage.uri(self.folder(deliveries[0]))) - len(self.layout.path(deliveries[0])) + 1
         period = {
             f"file_{part}": F.substring("_metadata.file_path", start + self.layout.offset_of(part, service), digits)
             for part, digits in (("year", 4), ("month", 2))

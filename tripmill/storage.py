@@ -8,6 +8,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -29,16 +30,17 @@ class Storage:
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = self._java("org.apache.hadoop.fs.Path")
 
-    def _java(self, class_name: str):
+    def _java(self, class_name: str) -> JavaClass:
         return getattr(self._jvm, class_name)
 
-    def _locate(self, address: str):
+    def locate(self, address: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path for an address."""
         path = self._path(address)
         return path.getFileSystem(self._configuration), path
 
     def qualify(self, address: str) -> str:
         """The absolute form of an address, with its scheme."""
-        file_system, path = self._locate(address)
+        file_system, path = self.locate(address)
         return file_system.makeQualified(path).toString()
 
     def uri(self, address: str) -> str:
@@ -50,20 +52,20 @@ class Storage:
         return self._path(self._java("java.net.URI")(uri)).toString()
 
     def exists(self, address: str) -> bool:
-        file_system, path = self._locate(address)
+        file_system, path = self.locate(address)
         return file_system.exists(path)
 
     def is_file(self, address: str) -> bool:
-        file_system, path = self._locate(address)
+        file_system, path = self.locate(address)
         return file_system.isFile(path)
 
     def glob(self, pattern: str) -> list[str]:
         """The qualified addresses that match a Hadoop glob, sorted."""
-        file_system, path = self._locate(pattern)
+        file_system, path = self.locate(pattern)
         return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
     def size(self, address: str) -> int:
-        file_system, path = self._locate(address)
+        file_system, path = self.locate(address)
         return file_system.getFileStatus(path).getLen()
 
     def parquet_columns(self, address: str) -> str:
@@ -75,25 +77,30 @@ class Storage:
 
     def touch(self, address: str) -> None:
         """Create an empty marker file."""
-        file_system, path = self._locate(address)
+        file_system, path = self.locate(address)
         file_system.createNewFile(path)
 
-    def create_text(self, address: str, text: str) -> None:
-        """Create a small text file that appears whole or not at all."""
-        file_system, path = self._locate(address)
-        if file_system.exists(path):
-            raise FileExistsError(address)
-        draft = self._path(path.getParent(), unique_name("_draft"))
-        stream = file_system.create(draft, False)
+    def write_text(self, address: str, text: str) -> None:
+        """Create or overwrite a small text file."""
+        file_system, path = self.locate(address)
+        stream = file_system.create(path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, address: str, text: str) -> None:
+        """Create a small text file that does not exist yet, so that it appears whole or not at all."""
+        file_system, path = self.locate(address)
+        if file_system.exists(path):
+            raise FileExistsError(address)
+        draft = self._path(path.getParent(), unique_name("_draft"))
+        self.write_text(draft.toString(), text)
         if not file_system.rename(draft, path):
             raise OSError(f"could not create {address}")
 
     def read_text(self, address: str) -> str:
-        file_system, path = self._locate(address)
+        file_system, path = self.locate(address)
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -125,7 +132,7 @@ class WorkFolder:
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
         self.path = join(parent, unique_name(purpose)) if parent else scratch_path(spark, purpose)
-        self._file_system, self._made = Storage(spark)._locate(self.path)
+        self._file_system, self._made = Storage(spark).locate(self.path)
         self._file_system.mkdirs(self._made)
 
     def remove(self) -> None:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.feeds import ALL_FEEDS, DELIVERY, DELIVERY_DDL, FOR_HIRE, PERIOD, PERIOD_DDL, YELLOW, Feed
-from tripmill.frames import cached, run_concurrently
+from tripmill.frames import materialise, run_concurrently
 from tripmill.functions.money import money_sum
 from tripmill.operators.cleaning import drop_zero_passengers, has_zero_passengers
 from tripmill.operators.harmonise import TaggedFeed, union_on_all_columns
 from tripmill.operators.records import CsvText
 from tripmill.operators.twins import possible_twins, with_pickup_month
-from tripmill.sinks.parquet import append_batch
+from tripmill.sinks.parquet import append_batch, replace_table
 from tripmill.sources.tables import read_if_written
 from tripmill.storage import WorkFolder, join
 from tripmill.streaming.runtime import Schedule
@@ -21,17 +21,18 @@ from tripmill.streaming.runtime import Schedule
 
 def ingest_csv_lines(lines: DataFrame, files: DataFrame, output: str, schedule: Schedule) -> StreamingQuery:
     """Append the sound records of ``files``, typed, to ``output/lake/<service>`` and the rest to a quarantine."""
+    spark, quarantine = lines.sparkSession, join(output, "quarantine")
+    # Read once, so that a file published during a batch cannot count for one output and not for another.
+    known_files = materialise(files)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        text = CsvText(files, batch)
-        with cached(text.rejected(*DELIVERY)) as rejected:
-            append_batch(rejected, join(output, "quarantine"), batch_id)
-            sound = text.without(rejected)
+        text = CsvText(known_files, batch)
+        sound = text.without(replace_table(text.rejected(*DELIVERY), join(quarantine, f"batch_id={batch_id}")))
 
-            def append_service(feed: Feed) -> None:
-                append_batch(sound.typed(feed, checked=True), join(output, "lake", feed.service), batch_id, PERIOD)
+        def append_service(feed: Feed) -> None:
+            append_batch(sound.typed(feed, checked=True), join(output, "lake", feed.service), batch_id, PERIOD)
 
-            run_concurrently(batch.sparkSession, append_service, ALL_FEEDS)
+        run_concurrently(spark, append_service, ALL_FEEDS)
 
     return schedule.start(lines, write_batch)
 

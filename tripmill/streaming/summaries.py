@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.feeds import SHARED_COLUMNS, ddl_of
-from tripmill.frames import cached, collect_control_rows
+from tripmill.frames import collect_control_rows, materialise
 from tripmill.functions import ColumnOrName
 from tripmill.functions.money import cents, dollars
 from tripmill.functions.wallclock import month_start, months_late, wall_time, year_month
@@ -24,7 +24,7 @@ from tripmill.reports.monthly import REPORT_INPUTS, REPORT_KEYS, TOTALS_DDL, rev
 from tripmill.sinks.parquet import append_batch
 from tripmill.sinks.summary_table import SummaryTable, read_summary
 from tripmill.sources.tables import read_if_written
-from tripmill.storage import join
+from tripmill.storage import WorkFolder, join
 from tripmill.streaming.runtime import Schedule
 
 WINDOWS_DDL = "window_start timestamp_ntz, borough string, trip_count bigint, total_cents bigint"
@@ -53,9 +53,9 @@ def _takings(trips: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
 def track_monthly_revenue(trips: DataFrame, output: str, schedule: Schedule) -> StreamingQuery:
     """Keep the totals of the monthly revenue report current. ``jobs.revenue.stored_report`` reads them."""
+    table = SummaryTable(trips.sparkSession, output, TOTALS_DDL, "revenue_month")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table = SummaryTable(batch.sparkSession, output, TOTALS_DDL, "revenue_month")
         _add_once(table, revenue_totals(batch), REPORT_KEYS, batch_id)
 
     return schedule.start(trips.select(*REPORT_INPUTS), write_batch)
@@ -69,13 +69,13 @@ def track_borough_demand(
     Trips are counted once per slide, and only those counts are copied into the windows that contain them.
     """
     slide, length = f"{slide_minutes} minutes", f"{slide_minutes * slides} minutes"
+    table = SummaryTable(trips.sparkSession, output, WINDOWS_DDL, "window_start")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         located = with_pickup_borough(batch, zones)
         per_slide = _takings(located, F.window("pickup_datetime", slide).alias("slide"), "borough")
         window_start = F.window("slide.start", length, slide)["start"].alias("window_start")
         per_window = per_slide.select(window_start, "borough", "trip_count", "total_cents")
-        table = SummaryTable(batch.sparkSession, output, WINDOWS_DDL, "window_start")
         _add_once(table, per_window, ["window_start", "borough"], batch_id)
 
     return schedule.start(trips.select(*PICKUP_COLUMNS), write_batch)
@@ -95,11 +95,11 @@ def close_months(trips: DataFrame, output: str, schedule: Schedule, grace_months
 
     Lateness is measured against the trip's own delivery, so neither batching nor a wrong clock affects it.
     """
+    late = months_late() > grace_months
+    table = SummaryTable(trips.sparkSession, join(output, "on_time"), ON_TIME_DDL, "revenue_month")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        late = months_late() > grace_months
         append_batch(batch.filter(late), join(output, "adjustments"), batch_id)
-        table = SummaryTable(batch.sparkSession, join(output, "on_time"), ON_TIME_DDL, "revenue_month")
         _add_once(table, _monthly_takings(batch.filter(~late)), MONTH_KEYS, batch_id)
 
     return schedule.start(trips, write_batch)
@@ -140,14 +140,15 @@ def track_busy_spells(
     trips: DataFrame, output: str, schedule: Schedule, gap: timedelta = timedelta(minutes=30)
 ) -> StreamingQuery:
     """Keep each zone's spells of continuous pickups current. A late trip that bridges two spells joins them."""
+    table = SummaryTable(trips.sparkSession, output, SPELLS_DDL, "first_pickup")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table = SummaryTable(batch.sparkSession, output, SPELLS_DDL, "first_pickup")
         if _is_replay(table, batch_id):
             return
-        with cached(spell_pieces(batch, gap)) as pieces:
+        with WorkFolder(batch.sparkSession, "spells") as work:
+            pieces = materialise(spell_pieces(batch, gap), join(work, "pieces"))
             months = _months_within_reach(table, pieces, gap)
-            table.rewrite(months, join_spells(table.read(months).unionByName(pieces), gap), batch_id)
+            table.rewrite(join_spells(table.read(months).unionByName(pieces), gap), batch_id, also_replacing=months)
 
     return schedule.start(trips.select(*PICKUP_COLUMNS), write_batch)
 
