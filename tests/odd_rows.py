@@ -20,6 +20,7 @@ TRIPS = [
     trip("2021-01-31 23:59:59", 50_000, file_month=3),
     trip("1969-12-31 23:59:59"),
     trip("1899-12-30 00:00:00"),
+    trip("9021-01-05 10:00:00"),
     trip("2088-02-29 12:00:00"),
     trip(minutes=0),
     trip(minutes=-5),

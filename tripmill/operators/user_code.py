@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 BatchModel = Callable[[pd.DataFrame], Sequence]
@@ -24,14 +26,17 @@ def with_predictions(
 ) -> DataFrame:
     """Add, or replace, a column with the predictions of a model that maps a batch of rows to one value each.
 
-    Only ``inputs`` travel to Python, and the model is unpickled once per task. NaN comes back as null.
+    Only ``inputs`` travel to Python, and the model is unpickled once per task. NaN comes back as null. Batches
+    are converted here because a pandas UDF gets times in nanoseconds, and fails on a clock that is centuries off.
     """
+    data_type = DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type
+    arrow_type = to_arrow_type(data_type)
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            predictions = pd.Series(model(batch))
+            predictions = model(pa.RecordBatch.from_struct_array(batch).to_pandas())
             if len(predictions) != len(batch):
                 raise ValueError(f"the model gave {len(predictions)} predictions for {len(batch)} rows")
-            yield predictions
+            yield pa.array(predictions, arrow_type, from_pandas=True)
 
-    return rows.withColumn(name, F.pandas_udf(predict, result_type)(F.struct(*inputs)))
+    return rows.withColumn(name, F.arrow_udf(predict, data_type)(F.struct(*inputs)))
