@@ -22,7 +22,7 @@ from tripmill.storage import Storage, WorkFolder, join
 
 def describe_lake(lake: Lake, year: int | None = None) -> DataFrame:
     """Per finished folder of one year, or of all: its path, files, rows, range of pickups and total amount."""
-    deliveries = lake.deliveries(year=year)
+    deliveries = [delivery for service in SERVICES for delivery in lake.deliveries(service, year)]
     folders = [(*each, lake.layout.path(each), len(lake.data_files(each))) for each in deliveries]
     contents = (
         lake.trips(deliveries)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, NumericType
 
@@ -18,34 +18,40 @@ from tripmill.operators.running import magnitude_slice, with_running_totals
 PROFILE_KEYS = ("service_type", "column_name")
 
 
-def _measures(feed: TaggedFeed, kind: type[DataType]) -> list[str]:
-    return [column.name for column in feed.rows.drop(*PERIOD).schema if isinstance(column.dataType, kind)]
+def _per_column(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Aggregate each column on its own, as ``value``: a double in which NaN has become null.
 
-
-def _one_row_per_value(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """``column_name`` and ``value``, a double in which NaN has become null."""
-    values = [f"nanvl(CAST(`{name}` AS double), NULL) AS `{name}`" for name in columns]
-    return rows.selectExpr(*keys, *values).unpivot(list(keys), None, "column_name", "value")
+    Columns get their ``column_name`` only afterwards, because grouping by number takes half the time.
+    """
+    values = ", ".join(f"nanvl(double(`{name}`), NULL)" for name in columns)
+    kept = [key for key in keys if key != "value"]
+    return (
+        rows.selectExpr(*kept, f"posexplode(CAST(array({values}) AS array<double>)) AS (column_no, value)")
+        .groupBy("column_no", *keys)
+        .agg(*measures)
+        .withColumn("column_name", F.get(F.lit(list(columns)).cast("array<string>"), "column_no"))
+        .drop("column_no")
+    )
 
 
-def _values(feeds: Sequence[TaggedFeed], kind: type[DataType]) -> DataFrame:
-    return union_all(
-        _one_row_per_value(feed.rows, [], _measures(feed, kind)).withColumn("service_type", F.lit(feed.service))
-        for feed in feeds
-    )
+def _per_feed_column(
+    feeds: Sequence[TaggedFeed], kind: type[DataType], keys: Sequence[str], *measures: Column
+) -> DataFrame:
+    """``_per_column`` over every feed's columns of one kind, apart from those that name the delivery."""
 
+    def aggregate(feed: TaggedFeed) -> DataFrame:
+        columns = [column.name for column in feed.rows.drop(*PERIOD).schema if isinstance(column.dataType, kind)]
+        return _per_column(feed.rows, columns, keys, *measures).withColumn("service_type", F.lit(feed.service))
 
-def _value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``copies`` of each group's distinct values, stored so that the trips behind them are scanned only once."""
-    return materialise(values.groupBy(*keys, "value").agg(F.count("*").alias("copies")))
+    return union_all(map(aggregate, feeds))
 
 
 def numeric_profile(feeds: Sequence[TaggedFeed]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column, as pandas defines them.
 
-    The feeds are scanned once, into counts of distinct values, and every figure is derived from those.
+    The feeds are scanned once, into stored counts of distinct values, and every figure is derived from those.
     """
-    counts = _value_counts(_values(feeds, NumericType), PROFILE_KEYS)
+    counts = materialise(_per_feed_column(feeds, NumericType, ["value"], F.count("*").alias("copies")))
     shares = {"min": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max": 1.0}
     wanted = {name: Quantile(share) for name, share in shares.items()}
     quantiles = exact_quantiles(counts, PROFILE_KEYS, "value", wanted, "copies")
@@ -72,17 +78,15 @@ def describe(rows: DataFrame) -> DataFrame:
 def approx_numeric_profile(feeds: Sequence[TaggedFeed], accuracy: int = 5000) -> DataFrame:
     """Exact counts and extremes of every floating-point column, with quantiles within ``1 / accuracy`` in rank."""
     shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-    return (
-        _values(feeds, FractionalType)
-        .groupBy(*PROFILE_KEYS)
-        .agg(
-            F.count("value").alias("count"),
-            F.min("value").alias("min"),
-            F.percentile_approx("value", list(shares.values()), accuracy).alias("at"),
-            F.max("value").alias("max"),
-        )
-        .selectExpr(*PROFILE_KEYS, "count", "min", *(f"at[{i}] AS {name}" for i, name in enumerate(shares)), "max")
-    )
+    measures = [
+        F.count("value").alias("count"),
+        F.min("value").alias("min"),
+        F.percentile_approx("value", list(shares.values()), accuracy).alias("at"),
+        F.max("value").alias("max"),
+    ]
+    quantiles = [f"at[{place}] AS {name}" for place, name in enumerate(shares)]
+    summaries = _per_feed_column(feeds, FractionalType, [], *measures)
+    return summaries.selectExpr(*PROFILE_KEYS, "count", "min", *quantiles, "max")
 
 
 def distribution_drift(trips: DataFrame, columns: Sequence[str] = ("fare_amount", "trip_distance")) -> DataFrame:
@@ -91,7 +95,8 @@ def distribution_drift(trips: DataFrame, columns: Sequence[str] = ("fare_amount"
     Each delivery's value counts are used twice: as its own, and as what the next delivery is compared with.
     """
     keys = [*DELIVERY, "column_name"]
-    counts = _value_counts(_one_row_per_value(trips, DELIVERY, columns).filter("value IS NOT NULL"), keys)
+    counted = _per_column(trips, columns, [*DELIVERY, "value"], F.count("*").alias("copies"))
+    counts = materialise(counted.filter("value IS NOT NULL"))
     in_order = Window.partitionBy(*PROFILE_KEYS).orderBy(*PERIOD)
     successors = counts.select(*keys).distinct().withColumn("next", F.lead(F.struct(*PERIOD)).over(in_order))
     compared = (

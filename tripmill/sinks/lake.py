@@ -15,11 +15,6 @@ from tripmill.sources.lake import Lake
 from tripmill.storage import SUCCESS_MARKER, WorkFolder, join, unique_name
 
 
-def in_sized_files(rows: DataFrame) -> DataFrame:
-    """Arrange rows so that a small month makes one file and a large one as many as its size calls for."""
-    return rows.hint("rebalance", *PERIOD)
-
-
 def in_equal_files(rows: DataFrame, files_per_month: int, sequence: str) -> DataFrame:
     """Arrange rows so that every month makes the given number of files, of similar size.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,18 +61,23 @@ def read_if_written(spark: SparkSession, path: str, schema: StructType | str) ->
     return local_frame(spark, [], schema)
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The trip feeds, the zone lookup and the load logs, one Parquet file or folder each."""
+    """The trip feeds, the zone lookup and the load logs, one Parquet file or folder each.
 
-    spark: SparkSession
-    folder: str
+    A table is listed when it is first used, so all later reads through this object see the same files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return join(self.folder, f"{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.parquet(self.path(name))
+        return self._opened[name]
 
     def periods(self, feed: Feed) -> list[Period]:
         return sorted(tuple(row) for row in collect_control_rows(self[feed.table].select(*PERIOD).distinct()))
