@@ -60,6 +60,13 @@ def test_a_query_result_is_shown_and_saved(spark, small_tables, tmp_path, capsys
     assert spark.read.parquet(f"{tmp_path}/counts").count() == 2
 
 
+def test_a_scheduler_can_ask_for_an_error_exit_on_a_bad_month(spark, tmp_path):
+    load = f"web-to-lake --source {tmp_path} --lake {tmp_path}/lake --months 2021-01"
+    run(spark, parse(f"--fail-on failed {load}"))
+    with pytest.raises(SystemExit, match="failed or missing: 1"):
+        run(spark, parse(f"--fail-on failed --fail-on missing {load}"))
+
+
 def test_callers_sql_sees_the_merged_trips(command, small_tables):
     assert len(command(f"sql 'SELECT * FROM trips_data' --tables {small_tables}").columns) == 19
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from bisect import bisect_left, bisect_right
+from collections import Counter
 
 from tests.builders import merged, trip
 from tests.comparison import assert_rows
@@ -72,6 +73,17 @@ def test_the_position_of_a_null_tells_routes_apart(spark):
     assert_rows(distinct_estimates(delivery_sketches(rides)), expected)
 
 
+def test_frequent_routes_include_all_common_ones_and_no_rare_one(spark, medium_tables):
+    rides = Tables(spark, medium_tables).rides().dropna(subset=list(ROUTE)).select("service_type", *ROUTE)
+    counts = Counter(map(tuple, rides.collect()))
+    totals = Counter(route[0] for route in counts.elements())
+    found = {row[:3]: row for row in reports.approx_frequent_routes(spark, medium_tables).collect()}
+    assert found.keys() >= {route for route, count in counts.items() if count >= 0.002 * totals[route[0]]}
+    for route, row in found.items():
+        assert row.service_trips == totals[route[0]]
+        assert counts[route] >= 0.001 * row.service_trips >= abs(row.estimated_trips - counts[route])
+
+
 def test_frequent_routes_stand_out_from_more_routes_than_a_sketch_holds(spark):
     heavy = {(1, 1): 30_000, (-2, 7): 2_000, (7, -2): 999}
     pairs = [route for route, count in heavy.items() for _ in range(count)]

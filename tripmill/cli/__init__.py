@@ -15,6 +15,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmill", description="Load, check and analyse monthly taxi-trip feeds.")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows of the result to print")
     parser.add_argument("--save", metavar="FOLDER", help="also write the whole result to this new Parquet folder")
+    parser.add_argument(
+        "--fail-on",
+        action="append",
+        default=[],
+        metavar="STATUS",
+        help="exit with an error if any row of the result has this status, such as failed; may be repeated",
+    )
     commands = parser.add_subparsers(title="commands", metavar="command", required=True)
     for group in (load, analyse, stream):
         group.commands.add_to(commands)
@@ -28,6 +35,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.write.parquet(options.save)
         result = spark.read.parquet(options.save)
     result.show(options.show, truncate=False)
+    if options.fail_on and "status" in result.columns:
+        if count := result.filter(result["status"].isin(options.fail_on)).count():
+            raise SystemExit(f"rows with status {' or '.join(options.fail_on)}: {count}")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

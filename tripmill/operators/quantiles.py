@@ -98,6 +98,7 @@ def exact_quantiles(
         join_lookup(banded, bands, [*keys, "_band"], "inner", null_safe=True)
         .groupBy(*group, "_band", "_below", "_value")
         .agg(F.sum("_copies").alias("_copies"))
+        .repartition(*keys)
         .withColumn("_rank", F.col("_below") + F.sum("_copies").over(in_order))
         .groupBy(*group)
         .agg(*(F.expr(_pick(quantile)).alias(name) for name, quantile in quantiles.items()))

@@ -55,11 +55,11 @@ def peak_concurrent_trips(rides: DataFrame) -> DataFrame:
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("pickups"))
         .withColumn("pickup_date", date_of("instant"))
     )
-    day_so_far = Window.partitionBy("service_type", "pickup_date").orderBy("instant")
+    day_so_far = Window.partitionBy("pickup_date", "service_type").orderBy("instant")
     highest_then_earliest = F.struct((-F.col("load")).alias("depth"), "instant")
     days = (
         changes.withColumn("load", F.sum("change").over(day_so_far))
-        .groupBy("service_type", "pickup_date")
+        .groupBy("pickup_date", "service_type")
         .agg(
             F.sum("pickups").alias("trips_started"),
             F.sum("change").alias("change"),
