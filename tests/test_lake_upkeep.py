@@ -76,19 +76,29 @@ def test_compaction_gives_the_fewest_files_and_leaves_compact_months_alone(lake,
     assert data_files(scattered) == compacted
 
 
-def test_compaction_that_stops_with_the_old_files_gone_is_completed_by_the_next(spark, lake, tmp_path, monkeypatch):
-    folder = write_month(tmp_path, yellow(1), numbered(1), numbered(2), numbered(2))
-
-    def stop_halfway(*arguments, **settings):
-        spark.range(0).write.parquet(str(folder), "overwrite")
+@pytest.mark.parametrize("lost", [["part-0.parquet"], ["part-0.parquet", "part-1.parquet", "_SUCCESS"]])
+def test_a_stopped_compaction_is_completed_without_undoing_later_loads(spark, lake, tmp_path, monkeypatch, lost):
+    january = write_month(tmp_path, yellow(1), numbered(1), numbered(2, 2))
+    write_month(tmp_path, yellow(2), numbered(3), numbered(4))
+
+    def stop_while_removing_old_files(*arguments, **settings):
+        for name in lost:
+            (january / name).unlink()
         raise Stop
 
     with monkeypatch.context() as patched, pytest.raises(Stop):
-        patched.setattr(maintain, "replace_months", stop_halfway)
+        patched.setattr(maintain, "replace_months", stop_while_removing_old_files)
         maintain.compact_lake(lake)
+    replace_months(lake, [yellow(2)], delivered(spark, YELLOW, [trip(vendorid=9, file_month=2)]))
+    maintain.compact_lake(lake)
+    assert sizes(january) == [3]
+    assert_rows(lake.read(YELLOW)[["vendorid"]], [(1,), (2,), (2,), (9,)])
+
+
+def test_compaction_keeps_a_column_that_only_some_files_have(lake, tmp_path):
+    folder = write_month(tmp_path, yellow(1), numbered(1), numbered(2).append_column("airport_fee", pa.array([1.25])))
     maintain.compact_lake(lake)
-    assert sizes(folder) == [3]
-    assert_rows(lake.read(YELLOW)[["vendorid"]], [(1,), (2,), (2,)])
+    assert set(pq.read_table(folder)["airport_fee"].to_pylist()) == {None, 1.25}
 
 
 def test_a_work_folder_lies_in_shared_storage_and_removes_only_itself(spark, tmp_path):

@@ -17,6 +17,7 @@ from tripmill.operators.joins import join_lookup
 from tripmill.sinks.journal import Journal, Note
 from tripmill.sinks.lake import replace_months
 from tripmill.sources.lake import Lake
+from tripmill.sources.tables import delivered_in
 from tripmill.storage import Storage, WorkFolder, join
 
 
@@ -54,10 +55,14 @@ def publish_lake(spark: SparkSession, source: str, target: str, year: int | None
 
 
 def _write_compacted(lake: Lake, rows: DataFrame, note: Note) -> None:
-    """All of a month's files but its last are full, so files that share a task still come out as planned."""
-    arranged = rows.repartition(*PERIOD, "_file_no").drop("_file_no")
-    deliveries = [Delivery(*each) for each in note["deliveries"]]
-    replace_months(lake, deliveries, arranged, max_rows_per_file=note["max_rows_per_file"])
+    """Replace the planned months, except any that was written anew between a stop and this restart.
+
+    All of a month's files but its last are full, so files that share a task still come out as planned.
+    """
+    planned = {Delivery(*delivery): finished_at for delivery, finished_at in note["months"]}
+    waiting = [each for each, finished_at in planned.items() if lake.finished_at(each) in (None, finished_at)]
+    arranged = rows.filter(delivered_in(each.period for each in waiting)).repartition(*PERIOD, "_file_no")
+    replace_months(lake, waiting, arranged.drop("_file_no"), max_rows_per_file=note["max_rows_per_file"])
 
 
 def _compact_group(
@@ -85,7 +90,8 @@ def _compact_group(
         planned = join_lookup(indexed, files.drop("count"), [*PERIOD, "_file"]).select(
             *schema.names, *PERIOD, quotient(F.col("_offset") + F.col("_index"), max_rows_per_file).alias("_file_no")
         )
-        journal.commit(planned, {"deliveries": due, "max_rows_per_file": max_rows_per_file})
+        months = [(delivery, lake.finished_at(delivery)) for delivery in due]
+        journal.commit(planned, {"months": months, "max_rows_per_file": max_rows_per_file})
 
 
 def compact_lake(lake: Lake, max_rows_per_file: int = 1_000_000, services: Iterable[str] = SERVICES) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import posixpath
 
 from pyspark.sql import DataFrame, Row
 
@@ -10,23 +10,28 @@ from tripmill.feeds import DELIVERY, Delivery
 from tripmill.frames import collect_control_rows, local_frame
 from tripmill.jobs.store import store_files
 from tripmill.operators.records import CsvText
+from tripmill.plans.layout import SERVICE_FOLDER
 from tripmill.sources.lake import Lake
 from tripmill.storage import join
 
-# Lies in a month's folder and names the version it holds. Replacing the month takes the note with it.
-VERSION_NOTE = "_VERSION"
-
 Version = tuple[str, int]
 
 
 def _version(file: Row) -> Version:
-    return file.published_at.isoformat(), file.file_id
+    return file.published_at.strftime("%Y%m%dT%H%M%S"), file.file_id
+
+
+def _history(lake: Lake, delivery: Delivery) -> str:
+    """A folder with one marker per version loaded. It lies apart from the month, so that compaction keeps it."""
+    return join(lake.root, "_versions", SERVICE_FOLDER.path(delivery))
 
 
 def stored_version(lake: Lake, delivery: Delivery) -> Version | None:
-    """The time of publication and the id of the file that a month of the lake was loaded from, if known."""
-    note = join(lake.folder(delivery), VERSION_NOTE)
-    return tuple(json.loads(lake.storage.read_text(note))) if lake.storage.exists(note) else None
+    """The time of publication and the id of the file that a finished month was loaded from, if known."""
+    if lake.finished_at(delivery) is None:
+        return None
+    names = [posixpath.basename(marker).split("_") for marker in lake.storage.glob(join(_history(lake, delivery), "*"))]
+    return max(((published_at, int(file_id)) for published_at, file_id in names), default=None)
 
 
 def apply_versions(text: CsvText, lake: Lake) -> DataFrame:
@@ -44,6 +49,6 @@ def apply_versions(text: CsvText, lake: Lake) -> DataFrame:
 
     chosen = {file_id: delivery for delivery, (_, file_id) in newer.items()}
     store_files(CsvText(text.files, text.lines.repartitionByRange("file_id", "line_id")), chosen, lake, checked=True)
-    for delivery, version in newer.items():
-        lake.storage.create_text(join(lake.folder(delivery), VERSION_NOTE), json.dumps(version))
+    for delivery, (published_at, file_id) in newer.items():
+        lake.storage.touch(join(_history(lake, delivery), f"{published_at}_{file_id}"))
     return local_frame(lake.spark, offered, checks.schema)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +29,6 @@ IQR_IN_DEVIATIONS = 1.349
 MIN_SPREAD = 0.05
 REFIT_WITHIN_DEVIATIONS = 4
 
-FARE_TERMS = ("flat", "(1 - flat) * miles", "(1 - flat) * minutes")
-DURATION_TERMS = (
-    "ln(miles)",
-    "pow(ln(least(miles, 100)), 2)",
-    "IF(service_type = 'green', 1, 0)",
-    "IF(hour(pickup_datetime) BETWEEN 6 AND 19, 1, 0)",
-    "IF(weekday(pickup_datetime) < 5 AND hour(pickup_datetime) IN (7, 8, 9, 16, 17, 18, 19), 1, 0)",
-)
-
 
 @dataclass(frozen=True)
 class Relation:
@@ -73,6 +64,21 @@ class Relation:
         return replace(self, weights=weights, spread=1.0)
 
 
+# The two relations before fitting. Duration depends on distance, service, daytime and the rush hours.
+FARE = Relation("fare", ("flat", "(1 - flat) * miles", "(1 - flat) * minutes"), logarithmic=False)
+DURATION = Relation(
+    "minutes",
+    (
+        "ln(miles)",
+        "pow(ln(least(miles, 100)), 2)",
+        "IF(service_type = 'green', 1, 0)",
+        "IF(hour(pickup_datetime) BETWEEN 6 AND 19, 1, 0)",
+        "IF(weekday(pickup_datetime) < 5 AND hour(pickup_datetime) IN (7, 8, 9, 16, 17, 18, 19), 1, 0)",
+    ),
+    logarithmic=True,
+)
+
+
 def _at_least(value: Column, lowest: float) -> Column:
     """Unlike ``greatest``, this keeps a missing value missing."""
     return F.when(value < lowest, lowest).otherwise(value)
@@ -92,24 +98,28 @@ def _with_readings(trips: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class AnomalyModel:
+    """What ordinary trips look like."""
+
     fare: Relation
     duration: Relation
 
     @classmethod
     def learn(cls, trips: DataFrame) -> AnomalyModel:
         plausible = _with_readings(usable_trips(trips).filter("fare_amount > 0")).dropna(subset=["fare", "flat"])
-        blanks = [
-            Relation("fare", FARE_TERMS, logarithmic=False),
-            Relation("minutes", DURATION_TERMS, logarithmic=True),
-        ]
-        return cls(*run_concurrently(trips.sparkSession, lambda blank: blank.fitted_to(plausible), blanks))
+        return cls(*run_concurrently(trips.sparkSession, lambda blank: blank.fitted_to(plausible), [FARE, DURATION]))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        Storage(spark).write_text(path, json.dumps(asdict(self), indent=2))
+        fits = {each.subject: {"weights": each.weights, "spread": each.spread} for each in (self.fare, self.duration)}
+        Storage(spark).write_text(path, json.dumps(fits, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AnomalyModel:
-        return cls(**{name: Relation(**parts) for name, parts in json.loads(Storage(spark).read_text(path)).items()})
+        fits = json.loads(Storage(spark).read_text(path))
+
+        def fitted(blank: Relation) -> Relation:
+            return replace(blank, weights=fits[blank.subject]["weights"], spread=fits[blank.subject]["spread"])
+
+        return cls(fitted(FARE), fitted(DURATION))
 
     def score(self, trips: DataFrame, threshold: float = 6.0) -> DataFrame:
         """Add what was expected, an ``anomaly_score`` that is never null, and above ``threshold`` a ``finding``.

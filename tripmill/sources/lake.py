@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.feeds import ALL_FEEDS, Delivery, Feed, Period
-from tripmill.frames import local_frame, union_all
+from tripmill.frames import local_frame, run_concurrently, union_all
 from tripmill.operators.cleaning import conform
 from tripmill.operators.harmonise import TaggedFeed, union_on_all_columns
 from tripmill.plans.layout import LAKE_FOLDER, Layout
@@ -41,17 +41,20 @@ class Lake:
         folder = self.folder(delivery)
         return [folder] if self.storage.is_file(folder) else self.storage.glob(join(folder, "[^._]*.parquet"))
 
-    def _is_finished(self, address: str) -> bool:
-        return self.storage.is_file(address) or self.storage.exists(join(address, SUCCESS_MARKER))
+    def finished_at(self, delivery: Delivery) -> int | None:
+        """When a month's latest write was completed, or ``None`` if it is absent or unfinished."""
+        folder = self.folder(delivery)
+        return self.storage.modified_at(folder if self.storage.is_file(folder) else join(folder, SUCCESS_MARKER))
 
     def deliveries(self, service: str = "*", year: int | None = None) -> list[Delivery]:
         """The finished deliveries, in order. A folder without its completion marker is reported and left out."""
         finished = []
         for address in self.storage.glob(join(self.root, self.layout.pattern(service, year))):
-            if self._is_finished(address):
-                finished.append(self.layout.delivery_at(address))
-            else:
+            delivery = self.layout.delivery_at(address)
+            if self.finished_at(delivery) is None:
                 logger.warning("%s is left out because its write never finished", address)
+            else:
+                finished.append(delivery)
         return sorted(finished)
 
     def periods(self, feed: Feed, year: int | None = None) -> list[Period]:
@@ -63,7 +66,7 @@ class Lake:
             wanted = self.deliveries(feed.service)
         else:
             wanted = [Delivery(feed.service, *period) for period in dict.fromkeys(periods)]
-            if lacking := [str(delivery) for delivery in wanted if not self._is_finished(self.folder(delivery))]:
+            if lacking := [str(delivery) for delivery in wanted if self.finished_at(delivery) is None]:
                 raise FileNotFoundError(f"{self.root} has no finished delivery {', '.join(lacking)}")
         return self._read(feed, wanted) if wanted else local_frame(self.spark, [], feed.delivered_schema)
 
@@ -88,12 +91,19 @@ class Lake:
         return rows.withColumns({name: digits.cast("int") for name, digits in period.items()})
 
     def schema_groups(self, deliveries: Sequence[Delivery]) -> list[tuple[list[Delivery], StructType]]:
-        """The deliveries, grouped by service and by the schema found in their files' footers."""
+        """The deliveries, grouped by service and by the schema of their first file.
+
+        A group's schema is then merged from all its footers, so a column that only some files have is not lost.
+        """
         groups: dict[tuple[str, str], list[Delivery]] = {}
         for delivery in deliveries:
             if files := self.data_files(delivery):
                 groups.setdefault((delivery.service_type, self.storage.parquet_columns(files[0])), []).append(delivery)
-        return [(members, self.spark.read.parquet(self.folder(members[0])).schema) for members in groups.values()]
+
+        def with_schema(members: list[Delivery]) -> tuple[list[Delivery], StructType]:
+            return members, self.spark.read.parquet(*map(self.folder, members), mergeSchema=True).schema
+
+        return run_concurrently(self.spark, with_schema, groups.values())
 
 
 class DriftedLake(Lake):

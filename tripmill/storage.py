@@ -68,6 +68,11 @@ class Storage:
         file_system, path = self.locate(address)
         return file_system.getFileStatus(path).getLen()
 
+    def modified_at(self, address: str) -> int | None:
+        """When a file was last written, in milliseconds since 1970, or ``None`` if there is none."""
+        file_system, path = self.locate(address)
+        return file_system.getFileStatus(path).getModificationTime() if file_system.exists(path) else None
+
     def parquet_columns(self, address: str) -> str:
         """The column definitions in a Parquet file's footer, as text that is equal for files of equal schema."""
         footer = self._java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(
