@@ -44,6 +44,11 @@ def test_from_published_files_to_the_warehouse(spark, command, tmp_path):
     command(f"merge-into-warehouse --lake {bucket} --months 2021-01 --table {database}.trips")
     assert spark.table(f"{database}.trips").count() == 2
 
+    (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone\n1,Core,Harbour\n")
+    command(f"convert-zones --csv {tmp_path}/zones.csv --target {bucket}")
+    top = command(f"query top_zones_per_month --tables {bucket}")[["service_type", "zone_name", "revenue"]]
+    assert_rows(top, [("yellow", "Harbour", 20.0), ("green", "Harbour", 10.0)])
+
 
 def test_a_file_is_profiled_and_loaded_into_a_database(command, tmp_path):
     path = publish(tmp_path, yellow(3), header(), record(passenger_count=0), record(passenger_count=3))

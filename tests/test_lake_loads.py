@@ -16,6 +16,7 @@ from tripmill.frames import local_frame
 from tripmill.jobs import convert, download, ingest, republish, revenue
 from tripmill.operators.records import CsvText
 from tripmill.plans.layout import MONTHLY_OBJECT, RAW_FILE
+from tripmill.sinks.lake import replace_months
 from tripmill.sources import transfer
 from tripmill.sources.lake import Lake
 
@@ -161,7 +162,10 @@ def test_an_old_or_bad_version_never_replaces_a_stored_one(spark, lake):
         return data_files(lake.folder(yellow(2)))
 
     offer(9, "2021-03-01", record(total_amount=1))
-    stored = offer(5, "2021-03-02", record(total_amount=2))
+    offer(5, "2021-03-02", record(total_amount=2))
+    # Rewriting the month, as compaction does, must not make the lake forget its version.
+    replace_months(lake, [yellow(2)], lake.read(YELLOW))
+    stored = data_files(lake.folder(yellow(2)))
     assert offer(5, "2021-03-02", record(total_amount=2)) == stored
     assert offer(9, "2021-03-01", record(total_amount=1)) == stored
     assert offer(6, "2021-03-03", record(total_amount="three")) == stored

@@ -88,9 +88,10 @@ def files_to_report(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 @commands.taking(
-    option("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES)),
+    option("name", choices=QUERIES, metavar="name", help="one of the queries below"),
     TABLES,
     option("--output", help="for a query that stores something: its folder, table or database"),
+    epilog="\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items()),
 )
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a report, audit, model or job over a folder of tables."""

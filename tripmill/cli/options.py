@@ -25,19 +25,24 @@ class Commands:
     """A group of commands. Each is named after its function and explained by that function's docstring."""
 
     def __init__(self) -> None:
-        self._declared: list[tuple[Handler, tuple[Option, ...]]] = []
+        self._declared: list[tuple[Handler, tuple[Option, ...], str | None]] = []
 
-    def taking(self, *options: Option) -> Callable[[Handler], Handler]:
+    def taking(self, *options: Option, epilog: str | None = None) -> Callable[[Handler], Handler]:
         def declare(handler: Handler) -> Handler:
-            self._declared.append((handler, options))
+            self._declared.append((handler, options, epilog))
             return handler
 
         return declare
 
     def add_to(self, subparsers: Any) -> None:
-        for handler, options in self._declared:
-            name = handler.__name__.replace("_", "-")
-            parser = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        for handler, options, epilog in self._declared:
+            parser = subparsers.add_parser(
+                handler.__name__.replace("_", "-"),
+                help=handler.__doc__,
+                description=handler.__doc__,
+                epilog=epilog,
+                formatter_class=argparse.RawDescriptionHelpFormatter,
+            )
             parser.set_defaults(command=handler)
             for flags, settings in options:
                 parser.add_argument(*flags, **settings)
@@ -87,7 +92,7 @@ COLOUR = option("--colour", "--color", choices=SERVICES, default=DEFAULT_SERVICE
 SOURCE = required("--source", "web or storage address under which the monthly files are published")
 YEARS = required("--years", "delivery years", type=int, nargs="+")
 MONTHS = required("--months", "deliveries", type=period, nargs="+", metavar="YYYY-MM")
-TABLES = required("--tables", "folder that holds each table as <name>.parquet")
+TABLES = required("--tables", "folder that holds each table as <name>.parquet, or a converted lake")
 OVERWRITE = option("--overwrite", action="store_true", help="replace an existing target")
 WAREHOUSE = (
     option("--connector", help="Spark data source of the warehouse, such as bigquery (default: the catalog)"),

@@ -14,7 +14,7 @@ from tripmill.functions.money import money_sum
 from tripmill.jobs.store import store_files
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.records import CsvText
-from tripmill.plans.layout import PUBLISHED_FILE, RAW_FOLDER, SERVICE_FOLDER, calendar
+from tripmill.plans.layout import PUBLISHED_FILE, RAW_FOLDER, SERVICE_FOLDER, ZONES_FOLDER, calendar
 from tripmill.sinks.parquet import save_mode
 from tripmill.sources import transfer
 from tripmill.sources.csv_files import CsvFile, published_files, read_csv, unpack
@@ -155,7 +155,7 @@ def for_hire_to_parquet(
 
 def zones_to_parquet(spark: SparkSession, address: str, target: str, overwrite: bool = False) -> DataFrame:
     """Convert the zone lookup, on the web or in storage, to ``target/zones``, all as text. Returns it as stored."""
-    folder = join(target, "zones")
+    folder = join(target, ZONES_FOLDER)
     with WorkFolder(spark, "zones") as work:
         path = address
         if transfer.is_web_address(address):

@@ -40,11 +40,14 @@ class Layout:
         return len(self.template.partition(f"{{{part}}}")[0].format(service=service, year="YYYY"))
 
 
+TRIPS_FOLDER = "pq"
+ZONES_FOLDER = "zones"
+
 # Published names join year and month with a hyphen, names in the raw zone with an underscore.
 PUBLISHED_FILE = Layout("{service}/{service}_tripdata_{year}-{month}.csv.gz")
 RAW_FOLDER = Layout("raw/{service}/{year}/{month}")
 RAW_FILE = Layout("raw/{service}/{year}/{month}/{service}_tripdata_{year}_{month}.csv.gz")
-LAKE_FOLDER = Layout("pq/{service}/{year}/{month}")
+LAKE_FOLDER = Layout(TRIPS_FOLDER + "/{service}/{year}/{month}")
 SERVICE_FOLDER = Layout("{service}/{year}/{month}")
 MONTHLY_OBJECT = Layout("data/{service}/{service}_tripdata_{year}-{month}.parquet")
 

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.feeds import ALL_FEEDS, METERED_FEEDS, PERIOD, ROUTE, SHARED_COLUMNS, Delivery, Feed, Period
-from tripmill.frames import collect_control_rows, local_frame
+from tripmill.frames import collect_control_rows, local_frame, run_concurrently
+from tripmill.operators.cleaning import conform
 from tripmill.operators.harmonise import TaggedFeed, harmonise
 from tripmill.operators.records import CsvText
+from tripmill.plans.layout import TRIPS_FOLDER, ZONES_FOLDER
+from tripmill.sources.lake import DriftedLake
 from tripmill.storage import Storage, join
 
+ZONES_DDL = "locationid bigint, borough string, zone_name string, service_zone string"
+
 
 class TripSource(Protocol):
     """Anywhere that delivered trips can be read from, a month at a time."""
@@ -28,19 +33,25 @@ class TripSource(Protocol):
         """The feed's columns and the delivery's year and month, for the given deliveries or for all."""
 
 
+def tagged_feeds(
+    source: TripSource, feeds: Iterable[Feed], deliveries: Sequence[Delivery] | None = None
+) -> list[TaggedFeed]:
+    """Open several feeds side by side, as each has to list its files first."""
+
+    def open_feed(feed: Feed) -> TaggedFeed:
+        return TaggedFeed.of(feed, source.read(feed, None if deliveries is None else feed.periods_among(deliveries)))
+
+    return run_concurrently(source.spark, open_feed, feeds)
+
+
 def metered_trips(source: TripSource, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
     """Yellow and green trips as one table: the shared columns, the delivery and ``service_type``."""
-    feeds = [
-        TaggedFeed.of(feed, source.read(feed, None if deliveries is None else feed.periods_among(deliveries)))
-        for feed in METERED_FEEDS
-    ]
-    return harmonise(feeds, [*SHARED_COLUMNS, *PERIOD])
+    return harmonise(tagged_feeds(source, METERED_FEEDS, deliveries), [*SHARED_COLUMNS, *PERIOD])
 
 
 def all_rides(source: TripSource) -> DataFrame:
     """Metered and for-hire trips as one table: times, zones, the delivery and ``service_type``."""
-    feeds = [TaggedFeed.of(feed, source.read(feed)) for feed in ALL_FEEDS]
-    return harmonise(feeds, ["pickup_datetime", "dropoff_datetime", *ROUTE, *PERIOD])
+    return harmonise(tagged_feeds(source, ALL_FEEDS), ["pickup_datetime", "dropoff_datetime", *ROUTE, *PERIOD])
 
 
 def delivered_in(periods: Iterable[Period]) -> Column:
@@ -64,12 +75,14 @@ def read_if_written(spark: SparkSession, path: str, schema: StructType | str) ->
 class Tables:
     """The trip feeds, the zone lookup and the load logs, one Parquet file or folder each.
 
-    A table is listed when it is first used, so all later reads through this object see the same files.
+    A table is listed when it is first used, so all later reads through this object see the same files. Where
+    a feed or the lookup has no table, what the conversion jobs wrote to the folder is read in its place.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self._opened: dict[str, DataFrame] = {}
+        self._lake = DriftedLake(spark, folder)
 
     def path(self, name: str) -> str:
         return join(self.folder, f"{name}.parquet")
@@ -79,15 +92,23 @@ class Tables:
             self._opened[name] = self.spark.read.parquet(self.path(name))
         return self._opened[name]
 
+    def _is_converted(self, name: str, converted: str) -> bool:
+        storage = self._lake.storage
+        return not storage.exists(self.path(name)) and storage.exists(join(self.folder, converted))
+
     def periods(self, feed: Feed) -> list[Period]:
+        if self._is_converted(feed.table, TRIPS_FOLDER):
+            return self._lake.periods(feed)
         return sorted(tuple(row) for row in collect_control_rows(self[feed.table].select(*PERIOD).distinct()))
 
     def read(self, feed: Feed, periods: Iterable[Period] | None = None) -> DataFrame:
+        if self._is_converted(feed.table, TRIPS_FOLDER):
+            return self._lake.read(feed, periods)
         rows = self[feed.table]
         return rows if periods is None else rows.filter(delivered_in(periods))
 
     def feeds(self, feeds: Iterable[Feed] = METERED_FEEDS) -> list[TaggedFeed]:
-        return [TaggedFeed.of(feed, self.read(feed)) for feed in feeds]
+        return tagged_feeds(self, feeds)
 
     def trips(self) -> DataFrame:
         return metered_trips(self)
@@ -96,6 +117,9 @@ class Tables:
         return all_rides(self)
 
     def zones(self) -> DataFrame:
+        if self._is_converted("taxi_zones", ZONES_FOLDER):
+            as_text = self.spark.read.parquet(join(self.folder, ZONES_FOLDER)).withColumnRenamed("Zone", "zone_name")
+            return conform(as_text, StructType.fromDDL(ZONES_DDL))
         return self["taxi_zones"]
 
     def csv_text(self) -> CsvText:
