@@ -6,6 +6,8 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+import pytest
+
 from tests.builders import merged, trip
 from tests.comparison import assert_rows
 from tripmill.feeds import METERED_FEEDS, ROUTE
@@ -17,6 +19,11 @@ from tripmill.reports.routes import approx_frequent_routes
 from tripmill.sources.tables import Tables
 
 
+@pytest.fixture(params=["odd_tables", "medium_tables"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def assert_near_rank(value, ordered, share, tolerance):
     first, last = bisect_left(ordered, value) + 1, bisect_right(ordered, value)
     slack = tolerance * len(ordered) + 1
@@ -24,10 +31,10 @@ def assert_near_rank(value, ordered, share, tolerance):
     assert first - slack <= share * len(ordered) <= last + slack
 
 
-def test_profile_quantiles_are_within_a_thousandth_in_rank(spark, medium_tables):
-    tables = Tables(spark, medium_tables)
+def test_profile_quantiles_are_within_a_thousandth_in_rank(spark, folder):
+    tables = Tables(spark, folder)
     feeds = {feed.service: tables.read(feed).toArrow() for feed in METERED_FEEDS}
-    profile = quality.approx_numeric_profile(spark, medium_tables).collect()
+    profile = quality.approx_numeric_profile(spark, folder).collect()
     assert len(profile) == 19
     for service, column, count, lowest, *quantiles, highest in profile:
         ordered = sorted(feeds[service][column].drop_null().to_pylist())
@@ -39,13 +46,14 @@ def test_profile_quantiles_are_within_a_thousandth_in_rank(spark, medium_tables)
                 assert value is None
 
 
-def test_duration_quantiles_are_within_a_hundredth_in_rank(spark, large_tables):
-    rides = Tables(spark, large_tables).rides().toArrow().to_pandas()
+@pytest.mark.parametrize("folder", ["odd_tables", "large_tables"], indirect=True)
+def test_duration_quantiles_are_within_a_hundredth_in_rank(spark, folder):
+    rides = Tables(spark, folder).rides().toArrow().to_pandas()
     rides["seconds"] = (rides.dropoff_datetime - rides.pickup_datetime).dt.total_seconds()
     moved = rides[rides.seconds > 0]
     groups = moved.groupby([moved.pulocationid.fillna(-1), moved.pickup_datetime.dt.hour]).seconds.apply(sorted)
     durations = groups.to_dict()
-    for zone, hour, count, typical, slow in reports.approx_duration_quantiles(spark, large_tables).collect():
+    for zone, hour, count, typical, slow in reports.approx_duration_quantiles(spark, folder).collect():
         ordered = durations.pop((-1 if zone is None else zone, hour))
         assert count == len(ordered)
         assert_near_rank(typical, ordered, 0.5, 0.01)
@@ -53,11 +61,11 @@ def test_duration_quantiles_are_within_a_hundredth_in_rank(spark, large_tables):
     assert not durations
 
 
-def test_distinct_counts_are_within_five_percent(spark, medium_tables):
-    rides = Tables(spark, medium_tables).rides().toArrow().to_pandas()
+def test_distinct_counts_are_within_five_percent(spark, folder):
+    rides = Tables(spark, folder).rides().toArrow().to_pandas()
     months = dict(iter(rides.groupby(["service_type", "file_year", "file_month"])))
     groups = months | {(*key, None): rows for key, rows in rides.groupby(["service_type", "file_year"])}
-    for *key, count, routes, trips in quality.approx_distinct_trips(spark, medium_tables).collect():
+    for *key, count, routes, trips in quality.approx_distinct_trips(spark, folder).collect():
         own = groups.pop(tuple(key))
         assert count == len(own)
         for estimate, columns in ((routes, ROUTE), (trips, ("pickup_datetime", "dropoff_datetime", *ROUTE))):
@@ -73,11 +81,11 @@ def test_the_position_of_a_null_tells_routes_apart(spark):
     assert_rows(distinct_estimates(delivery_sketches(rides)), expected)
 
 
-def test_frequent_routes_include_all_common_ones_and_no_rare_one(spark, medium_tables):
-    rides = Tables(spark, medium_tables).rides().dropna(subset=list(ROUTE)).select("service_type", *ROUTE)
+def test_frequent_routes_include_all_common_ones_and_no_rare_one(spark, folder):
+    rides = Tables(spark, folder).rides().dropna(subset=list(ROUTE)).select("service_type", *ROUTE)
     counts = Counter(map(tuple, rides.collect()))
     totals = Counter(route[0] for route in counts.elements())
-    found = {row[:3]: row for row in reports.approx_frequent_routes(spark, medium_tables).collect()}
+    found = {row[:3]: row for row in reports.approx_frequent_routes(spark, folder).collect()}
     assert found.keys() >= {route for route, count in counts.items() if count >= 0.002 * totals[route[0]]}
     for route, row in found.items():
         assert row.service_trips == totals[route[0]]

@@ -125,6 +125,14 @@ def test_reloading_replaces_a_month_but_a_bad_file_leaves_it_alone(spark, host,
     assert pq.read_metadata(file).row_group(0).column(0).compression == "GZIP"
 
 
+def test_one_month_is_loaded_by_year_month_and_colour(host, lake):
+    for month in (1, 2):
+        publish(host, green(month), header(GREEN), record(GREEN))
+    report = ingest.load_month(str(host), lake, 2021, 2, "green")
+    assert_rows(report, [(*green(2), "loaded", 1, None, GREEN.ddl)])
+    assert lake.deliveries() == [green(2)]
+
+
 def test_a_backfill_writes_nothing_beyond_its_first_failure(host, lake):
     for month in (1, 3):
         publish(host, green(month), header(GREEN), record(GREEN))

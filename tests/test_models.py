@@ -57,6 +57,17 @@ def test_tip_chances_rank_trips_and_are_calibrated(spark, medium_tables, tmp_pat
     assert scored.tip_probability.mean() == pytest.approx(scored.tipped.mean(), abs=0.05)
 
 
+def test_odd_trips_still_get_a_tip_chance(spark, tmp_path):
+    odd = [
+        trip("9021-01-05 10:00", fare_amount=987654321.01, file_month=12),
+        trip(pulocationid=None, dolocationid=-7, fare_amount=0.01, file_month=12),
+    ]
+    unusable = [trip(None, file_month=12), trip(tip_amount=None, file_month=12), trip(payment_type=2, file_month=12)]
+    trips = merged(spark, ordinary_trips(100) + odd + unusable)
+    scored = tips.train_and_evaluate(trips, (2021, 10), str(tmp_path / "model")).predictions.collect()
+    assert [0 <= row.tip_probability <= 1 for row in scored] == [True, True]
+
+
 @pytest.mark.parametrize("model", [duration, tips])
 def test_held_out_trips_do_not_influence_predictions(spark, tmp_path, model):
     def predicted(name: str, **outcome: object) -> float:

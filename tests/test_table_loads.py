@@ -102,6 +102,14 @@ def test_appending_fills_counts_audits_them_and_does_not_deduplicate(spark, lake
     assert_rows(spark.table(table)[["passenger_count"]], zip([9, 0, 4, 0, 4]))
 
 
+def test_appending_never_drops_a_column_silently(spark, lake, table):
+    spark.catalog.createTable(table, source="parquet", schema=YELLOW.schema)
+    with pytest.raises(ValueError, match="no place for file_month, file_year"):
+        warehouse.append_deliveries(lake, "yellow", [(2021, 2)], table)
+    warehouse.append_deliveries(lake, "yellow", [(2021, 2)], table, with_delivery=False)
+    assert spark.table(table).count() == 2
+
+
 def test_a_connector_gets_its_options_and_save_modes(spark, tmp_path):
     stand_in = Warehouse("json", {"path": str(tmp_path / "out")})
     stand_in.create(spark.range(2), "any")

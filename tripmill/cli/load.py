@@ -161,11 +161,20 @@ def load_database(spark: SparkSession, options: Namespace) -> DataFrame:
     return job(spark, files, database_of(options), options.table_name, feed_of(options.colour))
 
 
-@commands.taking(*lake_options("objects"), COLOUR, MONTHS, required("--table", "existing table"), *WAREHOUSE)
+@commands.taking(
+    *lake_options("objects"),
+    COLOUR,
+    MONTHS,
+    required("--table", "existing table"),
+    option("--with-delivery", action="store_true", help="the table also has file_year and file_month"),
+    *WAREHOUSE,
+)
 def append_to_warehouse(spark: SparkSession, options: Namespace) -> DataFrame:
     """Append deliveries to a warehouse table, filling missing passenger counts."""
-    lake = lake_of(spark, options)
-    return warehouse.append_deliveries(lake, options.colour, options.months, options.table, warehouse_of(options))
+    lake, target = lake_of(spark, options), warehouse_of(options)
+    return warehouse.append_deliveries(
+        lake, options.colour, options.months, options.table, target, options.with_delivery
+    )
 
 
 @commands.taking(*lake_options("folders"), MONTHS, required("--table", "catalog table, created if absent"))

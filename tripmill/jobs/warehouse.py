@@ -25,13 +25,21 @@ SAME_TRIP = tuple(dict.fromkeys(["pickup_datetime", "service_type", *SHARED_COLU
 
 
 def append_deliveries(
-    source: TripSource, colour: str, periods: Iterable[Period], table: str, warehouse: Warehouse = CATALOG
+    source: TripSource,
+    colour: str,
+    periods: Iterable[Period],
+    table: str,
+    warehouse: Warehouse = CATALOG,
+    with_delivery: bool = True,
 ) -> DataFrame:
     """Append deliveries to an existing table, with missing passenger counts as 0. Loading twice doubles them.
 
     The report's one row counts the missing values before and after filling, in the pass that writes them.
+    ``with_delivery`` says whether the table has the columns ``file_year`` and ``file_month``.
     """
     trips = source.read(feed_of(colour), periods)
+    if not with_delivery:
+        trips = trips.drop(*PERIOD)
     missing = F.count_if(is_missing("passenger_count", trips.schema["passenger_count"].dataType)).alias("missing")
     before, after = Observation(), Observation()
     filled = fill_missing_passengers(trips.observe(before, missing))
@@ -72,7 +80,8 @@ def merge_deliveries(source: TripSource, deliveries: Sequence[Delivery], table:
     with WorkFolder(spark, "merge") as work:
         stored = possible_twins(spark.table(table), offered, work)
         classified = materialise(_classify(offered, stored), join(work, "classified"))
-        CATALOG.append(with_pickup_month(classified.filter("is_new")).hint("rebalance", "pickup_month"), table)
+        new_trips = with_pickup_month(classified.filter("is_new").drop("is_new", "copies"))
+        CATALOG.append(new_trips.hint("rebalance", "pickup_month"), table)
         report = classified.groupBy(*DELIVERY).agg(
             F.expr("sum(copies) AS rows_offered"),
             F.expr("sum(IF(is_new, 0, copies)) AS already_stored"),

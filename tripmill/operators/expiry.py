@@ -45,6 +45,7 @@ def with_serving_event(events: DataFrame, key: str, time: str, event_id: str, li
     """Add ``served_by``: the event whose entry was still valid for this one, or its own id if it renewed it.
 
     Keys, times and ids are not null, times are whole seconds, and events of one second follow in order of id.
+    Copies of an event give one row.
     """
     lifetime_seconds = int(lifetime.total_seconds())
     if lifetime_seconds < 1:
@@ -59,6 +60,5 @@ def with_serving_event(events: DataFrame, key: str, time: str, event_id: str, li
         .agg(F.sort_array(F.collect_list(F.struct("_second", "_id"))).alias("firsts"))
         .select("_key", "_span", "firsts._second", "firsts._id")
     )
-    return placed.join(_renewals(spans, lifetime_seconds), ["_key", "_span"]).select(
-        *events.columns, F.expr("IF(_second >= _renewed_at, _renewed, _carried) AS served_by")
-    )
+    served = placed.distinct().join(_renewals(spans, lifetime_seconds), ["_key", "_span"])
+    return served.select(*events.columns, F.expr("IF(_second >= _renewed_at, _renewed, _carried) AS served_by"))

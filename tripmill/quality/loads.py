@@ -76,7 +76,7 @@ def retry_outcomes(fetch_log: DataFrame, retries: int = 3) -> DataFrame:
 
 def redundant_fetches(fetch_log: DataFrame, cache_lifetime: timedelta = timedelta(days=1)) -> DataFrame:
     """Every successful download, with the earlier one that a cache could have served it from."""
-    downloads = fetch_log.filter("http_status = 200").select("attempt_id", "source_url", "attempted_at").distinct()
+    downloads = fetch_log.filter("http_status = 200").select("attempt_id", "source_url", "attempted_at")
     served = with_serving_event(downloads, "source_url", "attempted_at", "attempt_id", cache_lifetime)
     return served.selectExpr(*downloads.columns, "served_by <> attempt_id AS redundant", "served_by")
 

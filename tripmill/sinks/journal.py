@@ -3,6 +3,7 @@
 Spark's overwrite removes a folder's old files before it moves the new ones in. If the old files were also the
 input, a stop in between leaves nothing to start again from. So the new rows are first staged in full, then a
 numbered entry records the intent, and only then is the target overwritten, which can now be repeated at will.
+A run removes only the rows it staged itself, so those of a run that stopped stay behind in the journal's folder.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.feeds import PERIOD, Delivery
-from tripmill.frames import local_frame
+from tripmill.frames import local_frame, run_concurrently
 from tripmill.functions.values import quotient
 from tripmill.functions.wallclock import month_number
 from tripmill.sources.lake import Lake
@@ -44,12 +44,15 @@ def replace_months(
     held_before = {delivery: lake.data_files(delivery) for delivery in deliveries}
     stored = rows.drop(*PERIOD).schema
     _insert_into_folders(lake, list(held_before), rows.select(*stored.names, *PERIOD), compression, max_rows_per_file)
-    for delivery, old_files in held_before.items():
-        folder = lake.folder(delivery)
-        if lake.data_files(delivery) == old_files:
+
+    def finish(delivery: Delivery) -> None:
+        folder, got_no_rows = lake.folder(delivery), lake.data_files(delivery) == held_before[delivery]
+        if got_no_rows:
             local_frame(lake.spark, [], stored).write.parquet(folder, "overwrite", compression=compression)
         lake.storage.touch(join(folder, SUCCESS_MARKER))
 
+    run_concurrently(lake.spark, finish, held_before)
+
 
 def _insert_into_folders(
     lake: Lake, deliveries: Sequence[Delivery], rows: DataFrame, compression: str, max_rows_per_file: int

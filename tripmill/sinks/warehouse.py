@@ -28,8 +28,11 @@ class Warehouse:
         """Add rows to an existing table, matching columns by name. Nothing is checked for repeats."""
         if self.connector:
             rows.write.save(format=self.connector, mode="append", table=table, **self.options)
-        else:
-            rows.select(*rows.sparkSession.table(table).columns).write.insertInto(table)
+            return
+        columns = rows.sparkSession.table(table).columns
+        if surplus := {name.lower() for name in rows.columns}.difference(name.lower() for name in columns):
+            raise ValueError(f"{table} has no place for {', '.join(sorted(surplus))}")
+        rows.select(*columns).write.insertInto(table)
 
 
 CATALOG = Warehouse()
