@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.feeds import GREEN, METERED_SERVICES, YELLOW, Delivery
+from tripmill.feeds import GREEN, METERED_SERVICES, YELLOW, Delivery, Feed
+from tripmill.frames import run_concurrently
 from tripmill.jobs.convert import conversion_report, convert_months, loaded_months
 from tripmill.jobs.download import copy_to_raw_zone
 from tripmill.operators.harmonise import TaggedFeed, harmonise
@@ -24,11 +25,13 @@ logger = logging.getLogger(__name__)
 
 
 def _read_trips(spark: SparkSession, input_green: str, input_yellow: str, year: int | None) -> DataFrame:
-    feeds = []
-    for feed, path in ((GREEN, input_green), (YELLOW, input_yellow)):
-        rows = spark.read.parquet(path)
-        feeds.append(TaggedFeed.of(feed, rows if year is None else rows.filter(F.col("file_year") == year)))
-    return harmonise(feeds)
+    paths = {GREEN: input_green, YELLOW: input_yellow}
+
+    def open_feed(feed: Feed) -> TaggedFeed:
+        rows = spark.read.parquet(paths[feed])
+        return TaggedFeed.of(feed, rows if year is None else rows.filter(F.col("file_year") == year))
+
+    return harmonise(run_concurrently(spark, open_feed, paths))
 
 
 def _save_report(trips: DataFrame, save: Callable[[DataFrame], None]) -> dict[str, int]:
