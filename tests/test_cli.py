@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import shlex
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import green, header, publish, record, yellow
+from tests.builders import arrow_table, at, green, header, publish, record, trip, yellow
 from tests.comparison import assert_rows
 from tripmill.cli import build_parser, run
 from tripmill.cli.load import database_of
-from tripmill.feeds import GREEN
+from tripmill.feeds import GREEN, YELLOW
 from tripmill.sinks.warehouse import scratch_database
 from tripmill.storage import unique_name
 
@@ -59,6 +60,22 @@ def test_a_file_is_profiled_and_loaded_into_a_database(command, tmp_path):
     assert_rows(audit[["file_month", "rows_read", "rows_loaded"]], [(3, 2, 1)])
 
 
+@pytest.mark.parametrize(
+    ("line", "expected"),
+    [
+        ("stream-clean --landing {landing}", (2021, 1, 2, 1, 1, 0, 10.0)),
+        ("stream-close --yellow {landing} --green {nothing}", ("yellow", at("2021-01-01"), 2, 20.0, 0, 0.0)),
+        ("stream-spells --landing {landing}", (1, at("2021-01-05 10:00"), at("2021-01-05 10:00"), 2, 20.0)),
+    ],
+)
+def test_a_stream_command_works_off_what_has_landed(command, tmp_path_factory, line, expected):
+    landing, nothing, output, progress = map(tmp_path_factory.mktemp, ["landing", "nothing", "output", "progress"])
+    for passengers in (0, 1):
+        pq.write_table(arrow_table(YELLOW, [trip(passenger_count=passengers)]), landing / f"{passengers}.parquet")
+    inputs = line.format(landing=landing, nothing=nothing)
+    assert_rows(command(f"{inputs} --output {output} --checkpoint {progress} --files-per-batch 1"), [expected])
+
+
 def test_a_query_result_is_shown_and_saved(spark, small_tables, tmp_path, capsys):
     run(spark, parse(f"--save {tmp_path}/counts query trips_per_service --tables {small_tables}"))
     assert "yellow" in capsys.readouterr().out
