@@ -52,11 +52,30 @@ def test_tip_chances_rank_trips_and_are_calibrated(spark, medium_tables, tmp_pat
     tipped = scored.tipped.sum()
     area = (scored.tip_probability.rank()[scored.tipped].mean() - (tipped + 1) / 2) / (len(scored) - tipped)
     assert area >= 0.7
-    assert area == pytest.approx(metrics(spark, tmp_path)["area_under_roc"], abs=0.005)
+    assert area == pytest.approx(metrics(spark, tmp_path)["area_under_roc"], abs=1e-9)
     assert scored.tip_probability.between(0, 1).all()
     assert scored.tip_probability.mean() == pytest.approx(scored.tipped.mean(), abs=0.05)
 
 
+def test_every_zone_id_and_every_fare_is_told_apart(spark, tmp_path):
+    generous = [trip(pulocationid=1, fare_amount=200.0, tip_amount=float(n % 10)) for n in range(60)]
+    thrifty = [trip(pulocationid=4097, fare_amount=90.0, tip_amount=float(n % 10 == 0)) for n in range(60)]
+    tips.train(tips.usable_trips(merged(spark, generous + thrifty)), str(tmp_path))
+    cases = [(4097, 100.0), (8193, 100.0), (1, 100.0), (1, 150.0)]
+    scored = tips.predict(merged(spark, [trip(pulocationid=z, fare_amount=fare) for z, fare in cases]), str(tmp_path))
+    chances = {(row.pulocationid, row.fare_amount): row.tip_probability for row in scored.collect()}
+    assert [chances[case] for case in cases] == sorted(set(chances.values()))
+
+
+def test_the_most_suspicious_trips_are_those_that_inspectors_faulted(spark, medium_tables):
+    levels = queries.anomaly_threshold_audit(spark, medium_tables).orderBy("threshold").collect()
+    inspected = Tables(spark, medium_tables)["inspected_trips"]
+    assert levels[0].flagged == inspected.filter("finding IN ('ok', 'meter_fault', 'overcharge')").count()
+    assert levels[0].meter_faults == inspected.filter("finding = 'meter_fault'").count()
+    assert levels[0].recall == 1
+    assert any(level.precision >= 3 * levels[0].precision and level.recall >= 0.5 for level in levels)
+
+
 def test_odd_trips_still_get_a_tip_chance(spark, tmp_path):
     odd = [
         trip("9021-01-05 10:00", fare_amount=987654321.01, file_month=12),

@@ -11,7 +11,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.frames import run_concurrently
@@ -150,3 +150,23 @@ class AnomalyModel:
             self.fare.departure().alias("fare_departure"),
             self.duration.departure().alias("duration_departure"),
         ).withColumns({"anomaly_score": score, "finding": finding})
+
+
+def threshold_audit(model: AnomalyModel, inspected: DataFrame, step: float = 0.5) -> DataFrame:
+    """What each score ``threshold`` would flag among trips with an inspector's ``finding``, to choose one by.
+
+    Open and unclear cases are left out. There is one row per multiple of ``step`` that some score rounds down to;
+    scores are logarithms, so those are few however many trips there are.
+    """
+    decided = inspected.filter("finding IN ('ok', 'meter_fault', 'overcharge')").withColumnRenamed("finding", "truth")
+    counts = {"flagged": "true", "meter_faults": "truth = 'meter_fault'", "overcharges": "truth = 'overcharge'"}
+    from_the_top = Window.orderBy(F.desc("threshold"))
+    faults = F.col("meter_faults") + F.col("overcharges")
+    return (
+        model.score(decided)
+        .groupBy((F.floor(F.col("anomaly_score") / step) * step).alias("threshold"))
+        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()))
+        .withColumns({name: F.sum(name).over(from_the_top) for name in counts})
+        .withColumn("precision", faults / F.col("flagged"))
+        .withColumn("recall", F.try_divide(faults, F.max(faults).over(Window.partitionBy())))
+    )

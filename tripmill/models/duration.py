@@ -35,7 +35,7 @@ def _features(trips: DataFrame) -> DataFrame:
 
 def train(usable: DataFrame, path: str) -> None:
     examples = _features(usable).withColumn("label", F.expr("ln(actual_minutes / trip_distance)"))
-    LinearModel.fit(examples, NUMBERS, least_squares).save(usable.sparkSession, path)
+    LinearModel.fit(examples, NUMBERS, least_squares, path)
 
 
 def predict(trips: DataFrame, path: str) -> DataFrame:

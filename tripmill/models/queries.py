@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.feeds import ROUTE, Period
 from tripmill.frames import local_frame
 from tripmill.models import duration, forecast, tips, zone_types
-from tripmill.models.anomalies import AnomalyModel
+from tripmill.models.anomalies import AnomalyModel, threshold_audit
 from tripmill.models.training import Evaluated
 from tripmill.sources.tables import Tables
 from tripmill.storage import join, scratch_path
@@ -75,3 +75,9 @@ def learn_trip_anomalies(spark: SparkSession, folder: str, output: str | None =
         "service_type", "pickup_datetime", "dropoff_datetime", *ROUTE, "ratecodeid", "trip_distance", "fare_amount"
     )
     return AnomalyModel.load(spark, path).score(readings)
+
+
+def anomaly_threshold_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the faults that inspectors found each anomaly threshold catches, and at what precision."""
+    tables = Tables(spark, folder)
+    return threshold_audit(AnomalyModel.learn(tables.trips()), tables["inspected_trips"])

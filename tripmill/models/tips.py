@@ -14,10 +14,8 @@ from tripmill.models.regression import logistic_regression
 from tripmill.models.training import Evaluated, LinearModel, delivered_before, with_trip_context
 
 CARD = 1
-NUMBERS = ("is_green", "fare", "log_fare")
-
-# Higher fares are mostly meter faults, and count as this much so that they do not bend the fit.
-HIGHEST_ORDINARY_FARE = 80.0
+# The fare enters by its logarithm only, so that a few absurd fares cannot bend the fit.
+NUMBERS = ("is_green", "log_fare")
 
 
 def usable_trips(trips: DataFrame) -> DataFrame:
@@ -28,13 +26,12 @@ def usable_trips(trips: DataFrame) -> DataFrame:
 
 
 def _features(trips: DataFrame) -> DataFrame:
-    fare = F.least("fare_amount", F.lit(HIGHEST_ORDINARY_FARE))
-    return with_trip_context(trips).withColumns({"fare": fare, "log_fare": F.log(fare)})
+    return with_trip_context(trips).withColumn("log_fare", F.log("fare_amount"))
 
 
 def train(usable: DataFrame, path: str) -> None:
     examples = _features(usable).withColumn("label", F.col("tipped").cast("double"))
-    LinearModel.fit(examples, NUMBERS, logistic_regression).save(usable.sparkSession, path)
+    LinearModel.fit(examples, NUMBERS, logistic_regression, path)
 
 
 def predict(trips: DataFrame, path: str) -> DataFrame:
@@ -50,5 +47,5 @@ def train_and_evaluate(trips: DataFrame, held_out_from: Period, path: str) -> Ev
     later = usable.filter(~earlier).select("service_type", "pickup_datetime", *ROUTE, "fare_amount", "tipped")
     predictions = predict(later, path)
     labelled = predictions.selectExpr("tip_probability AS rawPrediction", "CAST(tipped AS double) AS label")
-    area = None if later.isEmpty() else BinaryClassificationEvaluator().evaluate(labelled)
+    area = None if later.isEmpty() else BinaryClassificationEvaluator(numBins=0).evaluate(labelled)
     return Evaluated(predictions, {"area_under_roc": area})

@@ -4,22 +4,21 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.feeds import GREEN, Period
-from tripmill.frames import collect_control_rows, local_frame
+from tripmill.feeds import GREEN, ROUTE, Period
+from tripmill.frames import materialise
 from tripmill.functions.wallclock import iso_weekday
 from tripmill.models.regression import weighted_sum
 from tripmill.operators.joins import join_lookup
-from tripmill.storage import Storage
+from tripmill.storage import Storage, WorkFolder, join, unique_name
 
-# Zone ids are folded into this many categories, which bounds a model's size whatever ids the feeds invent.
-ZONE_CATEGORIES = 4096
-CATEGORIES = ("time_slot", "pickup_category", "dropoff_category")
+CATEGORIES = ("time_slot", *ROUTE)
+DESCRIPTION_FILE = "model.json"
 
 # A category with this many trips is trusted as much as the average of all trips.
 SMOOTHING_TRIPS = 20
@@ -40,68 +39,64 @@ def delivered_before(period: Period) -> Column:
 
 
 def with_trip_context(trips: DataFrame) -> DataFrame:
-    """Add ``is_green`` and the ``CATEGORIES``: the hour of a working day or weekend, and both zones."""
-
-    def category(zone: str) -> Column:
-        return F.coalesce(F.pmod(zone, ZONE_CATEGORIES), F.lit(ZONE_CATEGORIES)).cast("int")
-
+    """Add ``is_green`` and ``time_slot``, the hour of a working day or weekend."""
     weekend = (iso_weekday("pickup_datetime") > 5).cast("int")
     return trips.withColumns(
         {
             "is_green": (F.col("service_type") == GREEN.service).cast("double"),
             "time_slot": weekend * 24 + F.hour("pickup_datetime"),
-            "pickup_category": category("pulocationid"),
-            "dropoff_category": category("dolocationid"),
         }
     )
 
 
-def _category_effects(examples: DataFrame) -> dict[str, list[tuple[int, float]]]:
-    """For every value of each category, how far its smoothed mean label lies from the overall mean."""
+def _store_effects(examples: DataFrame, path: str) -> DataFrame:
+    """For every value of each category, null included, how far its smoothed mean label lies from the overall mean."""
     by_value = examples.unpivot("label", list(CATEGORIES), "category", "value").groupBy("category", "value")
-    groups = collect_control_rows(by_value.agg(F.count("*").alias("trips"), F.sum("label").alias("total")))
-    if not groups:
-        raise ValueError("there are no usable trips to learn from")
-    overall = sum(group.total for group in groups) / sum(group.trips for group in groups)
-    effects: dict[str, list[tuple[int, float]]] = {category: [] for category in CATEGORIES}
-    for category, value, trips, total in sorted(groups):
-        effects[category].append((value, (total - trips * overall) / (trips + SMOOTHING_TRIPS)))
-    return effects
+    sums = by_value.agg(F.count("*").alias("trips"), F.sum("label").alias("total"))
+    with WorkFolder(examples.sparkSession, "effects") as work:
+        groups = materialise(sums, join(work, "sums"))
+        overall = groups.agg(F.try_divide(F.sum("total"), F.sum("trips"))).first()[0]
+        if overall is None:
+            raise ValueError("there are no usable trips to learn from")
+        effect = (F.col("total") - F.col("trips") * overall) / (F.col("trips") + SMOOTHING_TRIPS)
+        return materialise(groups.select("category", "value", effect.alias("effect")), path)
 
 
 @dataclass(frozen=True)
 class LinearModel:
     """A weighted sum of numeric columns and of the effects of a trip's categories (target encoding).
 
-    Scoring is column arithmetic with three small lookups, so it costs little more than the scan. A category
-    that training never saw has no effect.
+    The effects are a stored table with a row for each time slot and zone id, however many the feeds invent.
+    Scoring is column arithmetic with three lookups in it. A value that training never saw has no effect.
     """
 
     numbers: Sequence[str]
-    effects: dict[str, list[tuple[int, float]]]
+    effects: DataFrame
     weights: Sequence[float] = ()
 
     @classmethod
-    def fit(cls, examples: DataFrame, numbers: Sequence[str], regression: Regression) -> LinearModel:
-        """Fit the column ``label``."""
-        blank = cls(numbers, _category_effects(examples))
-        return replace(blank, weights=regression(blank._with_effects(examples), F.col("label"), blank._terms()))
-
-    def with_score(self, rows: DataFrame) -> DataFrame:
-        return self._with_effects(rows).withColumn("score", weighted_sum(self._terms(), self.weights))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        Storage(spark).write_text(path, json.dumps(asdict(self)))
+    def fit(cls, examples: DataFrame, numbers: Sequence[str], regression: Regression, path: str) -> None:
+        """Fit the column ``label`` and save the model in a folder. An earlier one there stays usable until the end."""
+        effects_name = unique_name("effects")
+        blank = cls(numbers, _store_effects(examples, join(path, effects_name)))
+        weights = regression(blank._with_effects(examples), F.col("label"), blank._terms())
+        description = {"numbers": numbers, "effects": effects_name, "weights": weights}
+        Storage(examples.sparkSession).write_text(join(path, DESCRIPTION_FILE), json.dumps(description))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
-        return cls(**json.loads(Storage(spark).read_text(path)))
+        saved = json.loads(Storage(spark).read_text(join(path, DESCRIPTION_FILE)))
+        return cls(saved["numbers"], spark.read.parquet(join(path, saved["effects"])), saved["weights"])
+
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        return self._with_effects(rows).withColumn("score", weighted_sum(self._terms(), self.weights))
 
     def _terms(self) -> list[Column]:
-        return [*map(F.col, self.numbers), *(F.zeroifnull(f"{category}_effect") for category in self.effects)]
+        return [*map(F.col, self.numbers), *(F.zeroifnull(f"{category}_effect") for category in CATEGORIES)]
 
     def _with_effects(self, rows: DataFrame) -> DataFrame:
-        for category, effects in self.effects.items():
-            lookup = local_frame(rows.sparkSession, effects, f"{category} int, {category}_effect double")
-            rows = join_lookup(rows, lookup, [category])
+        for category in CATEGORIES:
+            own = self.effects.filter(F.col("category") == category)
+            lookup = own.selectExpr(f"value AS {category}", f"effect AS {category}_effect")
+            rows = join_lookup(rows, lookup, [category], null_safe=True)
         return rows
