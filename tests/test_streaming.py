@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,6 +48,15 @@ class Site:
             with pytest.raises(StreamingQueryException, match="Stop"):
                 job(*inputs, self.output, KilledAfterWriting(self.progress)).awaitTermination()
             job(*inputs, self.output, Schedule(self.progress)).awaitTermination()
+        self._start_over(job, inputs)
+
+    def _start_over(self, job, inputs) -> None:
+        """Offer all input again, as one batch under a new checkpoint. That must change no stored row."""
+        stored = sorted(Path(self.output).rglob("*.parquet"))
+        refusal = pytest.raises(StreamingQueryException, match="written with another checkpoint")
+        with nullcontext() if job is loads.deduplicate_rides else refusal:
+            job(*inputs, self.output, Schedule(f"{self.progress}_new")).awaitTermination()
+        assert sorted(Path(self.output).rglob("*.parquet")) == stored
 
 
 @pytest.fixture
@@ -93,10 +103,12 @@ def test_late_trips_amend_their_month_even_after_a_wrong_clock(spark, site):
     assert_rows(stored_report(spark, site.output).drop("trip_count"), expected)
 
 
-def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(site, tmp_path):
-    site.run(summaries.track_monthly_revenue, [site.trips()], yellow_batches([trip()], [trip()]))
-    with pytest.raises(StreamingQueryException, match="already holds batch 1"):
-        summaries.track_monthly_revenue(site.trips(), site.output, Schedule(str(tmp_path / "new"))).awaitTermination()
+def test_a_new_checkpoint_adds_new_rides_without_replacing_old_batches(spark, site):
+    for landing, zone in ((site.landing, 1), (site.unused, 2)):
+        pq.write_table(arrow_table(FOR_HIRE, [trip(pulocationid=zone), trip(None)]), f"{landing}/rides.parquet")
+        rides = read_feed(spark, landing, FOR_HIRE)
+        loads.deduplicate_rides(rides, site.output, Schedule(f"{site.progress}_{zone}")).awaitTermination()
+    assert_rows(loads.distinct_rides(spark, site.output)[["pulocationid"]], [(1,), (1,), (2,)])
 
 
 def test_each_trip_lies_in_four_wall_clock_windows(spark, site):

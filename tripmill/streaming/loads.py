@@ -34,7 +34,7 @@ def ingest_csv_lines(lines: DataFrame, files: DataFrame, output: str, schedule:
 
         run_concurrently(spark, append_service, ALL_FEEDS)
 
-    return schedule.start(lines, write_batch)
+    return schedule.start_as_owner(lines, output, write_batch)
 
 
 def ingested_months(spark: SparkSession, output: str) -> DataFrame:
@@ -68,7 +68,7 @@ def load_cleaned(trips: DataFrame, output: str, schedule: Schedule) -> Streaming
         append_batch(drop_zero_passengers(batch), join(output, "trips"), batch_id)
         append_batch(audit, join(output, "audit"), batch_id)
 
-    return schedule.start(trips, write_batch)
+    return schedule.start_as_owner(trips, output, write_batch)
 
 
 def cleaned_deliveries(spark: SparkSession, output: str, feed: Feed = YELLOW) -> DataFrame:
@@ -88,7 +88,7 @@ def cleaned_deliveries(spark: SparkSession, output: str, feed: Feed = YELLOW) ->
 
 
 def _stored_rides(spark: SparkSession, output: str) -> DataFrame:
-    return read_if_written(spark, output, f"{FOR_HIRE.ddl}, pickup_month int, batch_id bigint")
+    return read_if_written(spark, output, f"{FOR_HIRE.ddl}, pickup_month int, batch_id string")
 
 
 def deduplicate_rides(rides: DataFrame, output: str, schedule: Schedule) -> StreamingQuery:
@@ -96,12 +96,14 @@ def deduplicate_rides(rides: DataFrame, output: str, schedule: Schedule) -> Stre
 
     Without a time limit, ``dropDuplicates`` would keep every ride ever seen in the executors' state. The output
     table already is that memory, so each batch is compared with the part of it that could hold its copies.
+    Batches are named after their stream as well, so a stream with a new checkpoint can carry on with the same table.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch_name = f"{schedule.stream_id(spark)}_{batch_id}"
         with WorkFolder(spark, "deduplicate") as work:
-            known = possible_twins(_stored_rides(spark, output).filter(F.col("batch_id") < batch_id), batch, work)
+            known = possible_twins(_stored_rides(spark, output).filter(F.col("batch_id") != batch_name), batch, work)
             unseen = (
                 batch.unionByName(known, allowMissingColumns=True)
                 .groupBy(*FOR_HIRE.columns)
@@ -109,7 +111,7 @@ def deduplicate_rides(rides: DataFrame, output: str, schedule: Schedule) -> Stre
                 .filter("stored = 0")
                 .drop("stored")
             )
-            append_batch(with_pickup_month(unseen), output, batch_id, ["pickup_month"])
+            append_batch(with_pickup_month(unseen), output, batch_name, ["pickup_month"])
 
     return schedule.start(rides, write_batch)
 

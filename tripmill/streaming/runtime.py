@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +12,11 @@ from pyspark.sql.types import StructType
 
 from tripmill.feeds import GREEN, PERIOD, SHARED_COLUMNS, YELLOW, Feed
 from tripmill.operators.harmonise import TaggedFeed, harmonise
+from tripmill.storage import Storage, join
+
+OWNER_MARKER = "_stream_id"
+
+BatchWriter = Callable[[DataFrame, int], None]
 
 
 def read_landing(
@@ -36,13 +42,34 @@ def read_trips(spark: SparkSession, yellow: str, green: str, files_per_batch: in
 class Schedule:
     """Where a stream keeps its progress, and how often it looks for input.
 
-    Without an ``interval`` such as ``"5 minutes"``, it works off what has landed and stops. Outputs record
-    batch numbers, so a checkpoint and the outputs written with it have to be kept or given up together.
+    Without an ``interval`` such as ``"5 minutes"``, it works off what has landed and stops.
     """
 
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def start(self, stream: DataFrame, write_batch: BatchWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return stream.writeStream.foreachBatch(write_batch).trigger(**trigger).start(checkpointLocation=self.checkpoint)
+
+    def stream_id(self, spark: SparkSession) -> str:
+        """The id of the running stream. It lasts as long as the checkpoint, and so as long as the batch numbers."""
+        return json.loads(Storage(spark).read_text(join(self.checkpoint, "metadata")))["id"]
+
+    def start_as_owner(self, stream: DataFrame, output: str, write_batch: BatchWriter) -> StreamingQuery:
+        """Start a stream whose output goes by batch numbers, and so can belong to one checkpoint only.
+
+        Another checkpoint counts from 0 again, and its batches would replace stored ones or pass for replays. The first
+        stream to write therefore marks the output as its own, and any other fails before it changes anything.
+        """
+
+        def write_own_batch(batch: DataFrame, batch_id: int) -> None:
+            storage, marker = Storage(batch.sparkSession), join(output, OWNER_MARKER)
+            own = self.stream_id(batch.sparkSession)
+            if not storage.exists(marker):
+                storage.create_text(marker, own)
+            if storage.read_text(marker) != own:
+                raise RuntimeError(f"{output} was written with another checkpoint; resume that, or use a new output")
+            write_batch(batch, batch_id)
+
+        return self.start(stream, write_own_batch)

@@ -58,7 +58,7 @@ def track_monthly_revenue(trips: DataFrame, output: str, schedule: Schedule) ->
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         _add_once(table, revenue_totals(batch), REPORT_KEYS, batch_id)
 
-    return schedule.start(trips.select(*REPORT_INPUTS), write_batch)
+    return schedule.start_as_owner(trips.select(*REPORT_INPUTS), output, write_batch)
 
 
 def track_borough_demand(
@@ -78,7 +78,7 @@ def track_borough_demand(
         per_window = per_slide.select(window_start, "borough", "trip_count", "total_cents")
         _add_once(table, per_window, ["window_start", "borough"], batch_id)
 
-    return schedule.start(trips.select(*PICKUP_COLUMNS), write_batch)
+    return schedule.start_as_owner(trips.select(*PICKUP_COLUMNS), output, write_batch)
 
 
 def borough_demand(spark: SparkSession, output: str) -> DataFrame:
@@ -102,7 +102,7 @@ def close_months(trips: DataFrame, output: str, schedule: Schedule, grace_months
         append_batch(batch.filter(late), join(output, "adjustments"), batch_id)
         _add_once(table, _monthly_takings(batch.filter(~late)), MONTH_KEYS, batch_id)
 
-    return schedule.start(trips, write_batch)
+    return schedule.start_as_owner(trips, output, write_batch)
 
 
 def closed_months(spark: SparkSession, output: str) -> DataFrame:
@@ -150,7 +150,7 @@ def track_busy_spells(
             months = _months_within_reach(table, pieces, gap)
             table.rewrite(join_spells(table.read(months).unionByName(pieces), gap), batch_id, also_replacing=months)
 
-    return schedule.start(trips.select(*PICKUP_COLUMNS), write_batch)
+    return schedule.start_as_owner(trips.select(*PICKUP_COLUMNS), output, write_batch)
 
 
 def busy_spells(spark: SparkSession, output: str) -> DataFrame:
