@@ -8,11 +8,14 @@ from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, merged, trip
 from tests.comparison import assert_rows
 from tripmill.frames import local_frame
+from tripmill.operators import expiry, quantiles
 from tripmill.operators.coverage import RECORD, sweep_chunks
 from tripmill.operators.expiry import with_serving_event
 from tripmill.operators.quantiles import Quantile, exact_quantiles
@@ -59,6 +62,18 @@ def test_quantiles_agree_with_numpy(spark, dice):
     assert_rows(exact_quantiles(local_frame(spark, rows, "k string, v double"), ["k"], "v", wanted), expected)
 
 
+def test_a_million_values_in_a_narrow_range_are_not_sorted_by_one_task(spark, monkeypatch, tmp_path):
+    values = 40.6 + 0.3 * np.random.default_rng(7).random(1_000_000) ** 3
+    within, selections = quantiles._within, []
+    monkeypatch.setattr(quantiles, "_within", lambda *given: selections.append(within(*given)) or selections[-1])
+    pq.write_table(pa.table({"v": values}), tmp_path / "values.parquet")
+    rows = spark.read.parquet(str(tmp_path)).selectExpr("'latitude' AS k", "v")
+    shares = (0.0, 0.25, 0.5, 1.0)
+    found = exact_quantiles(rows, ["k"], "v", {f"q{i}": Quantile(each) for i, each in enumerate(shares)})
+    assert_rows(found, [("latitude", len(values), len(values), *np.quantile(values, shares))])
+    assert selections[-1].count() <= 2 * quantiles.MAX_BAND_VALUES
+
+
 def test_the_sweep_counts_the_chunks_over_each_record(spark, dice):
     lines = dice.sample(range(100_000), 500)
     chunks = [(1, dice.choice(lines), dice.choice(lines)) for _ in range(60)] + [(2, 0, 100_000)]
@@ -70,7 +85,7 @@ def test_the_sweep_counts_the_chunks_over_each_record(spark, dice):
     assert_rows(swept.filter(f"event = {RECORD}")[["line_id", "depth"]], expected)
 
 
-@pytest.mark.parametrize("lifetime", [timedelta(days=1), timedelta(hours=5)])
+@pytest.mark.parametrize("lifetime", [timedelta(days=1), timedelta(hours=5), timedelta(minutes=90)])
 def test_cache_replay_agrees_with_a_plain_loop(spark, dice, lifetime):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
@@ -87,6 +102,19 @@ def test_cache_replay_agrees_with_a_plain_loop(spark, dice, lifetime):
     assert_rows(with_serving_event(frame, "k", "t", "id", lifetime), expected)
 
 
+def test_a_hot_key_is_walked_without_most_of_its_seconds(spark, dice, monkeypatch):
+    compose, walked = expiry.block_outcomes, []
+    monkeypatch.setattr(expiry, "block_outcomes", lambda *given: walked.append(compose(*given)) or walked[-1])
+    seconds, expected, holder = sorted(dice.sample(range(30_000), 9000)), [], -100
+    for second in seconds:
+        holder = second if second - holder >= 100 else holder
+        expected.append((second, holder))
+    events = [("hot", at("2021-01-01") + timedelta(seconds=second), second) for second in seconds]
+    frame = local_frame(spark, events, "k string, t timestamp_ntz, id bigint")
+    assert_rows(with_serving_event(frame, "k", "t", "id", timedelta(seconds=100))[["id", "served_by"]], expected)
+    assert walked[0].selectExpr("sum(size(seconds))").first()[0] < len(seconds) / expiry.LIFETIMES_PER_BLOCK
+
+
 def test_spells_do_not_depend_on_how_pickups_are_split(spark, dice):
     gap = timedelta(minutes=30)
     pickups = [(dice.choice([1, 1, 2]), at("2021-03-13") + dice.randrange(300) * gap / 3) for _ in range(200)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripmill.storage import scratch_path, shared_folder
+from tripmill.storage import WorkFolder, join, scratch_path, shared_folder
 
 # Lists of months, files and partitions follow the calendar, not the number of trips.
 MAX_CONTROL_ROWS = 500_000
@@ -58,6 +58,14 @@ def materialise(frame: DataFrame, path: str | None = None, rows_per_file: int =
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def summarise_stored(frame: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store a large table only while a summary, with a row per column, month or file, reads it several times."""
+    spark = frame.sparkSession
+    with WorkFolder(spark, "summary") as work:
+        summary = summarise(materialise(frame, join(work, "rows")))
+        return local_frame(spark, collect_control_rows(summary), summary.schema)
+
+
 def materialise_and_list(frame: DataFrame, path: str, month: Column) -> tuple[DataFrame, list[int]]:
     """``materialise``, noting in the same pass which months the rows fall into."""
     seen = Observation()
@@ -65,8 +73,10 @@ def materialise_and_list(frame: DataFrame, path: str, month: Column) -> tuple[Da
     return stored, sorted(seen.get["months"])
 
 
-def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def run_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Result]:
     """Submit one Spark action per item side by side, so that the tail of one does not idle the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -1,8 +1,9 @@
 """Replay a cache whose entries expire a fixed time after they were stored, however often they are used.
 
-Whether an event renews the entry depends on the renewal before it, so no window function can tell. But at most
-one renewal falls into any span as long as the lifetime. Events are therefore reduced to one row per key and
-span, with at most one entry per second; only those rows are walked in order, and the rest is a join.
+Whether an event renews the entry depends on the renewal before it, so no window function can tell. Time is therefore
+cut into blocks of a few lifetimes, with at most one entry per second. Every block works out on its own which renewal
+it would end with, for each second at which its first renewal could fall. Only those short lists are walked in order,
+which gives each block the entry that it starts with, and the blocks are then replayed side by side.
 """
 
 from __future__ import annotations
@@ -17,28 +18,50 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.wallclock import epoch_seconds
 
+LIFETIMES_PER_BLOCK = 16
 
-def _renewals(spans: DataFrame, lifetime_seconds: int) -> DataFrame:
-    """Per key and span: the entry in force when it starts, and the second and id of its renewal, if any."""
+
+def block_outcomes(blocks: DataFrame, lifetime_seconds: int) -> DataFrame:
+    """Per block, its possible last renewals (``seconds``, ``ids``), and the latest first renewal that leads to each."""
+
+    def compose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for key, block, seconds, ids in batch.itertuples(index=False):
+                following = np.searchsorted(seconds, seconds + lifetime_seconds)
+                following = np.where(following < len(seconds), following, np.arange(len(seconds)))
+                # An entry from an earlier block has expired at the latest one lifetime into this one.
+                surely_expired = np.searchsorted(seconds, (block * LIFETIMES_PER_BLOCK + 1) * lifetime_seconds)
+                last = np.arange(min(surely_expired + 1, len(seconds)))
+                for _ in range(LIFETIMES_PER_BLOCK):
+                    last = following[last]
+                latest = np.flatnonzero(np.diff(last, append=len(seconds)))
+                rows.append((key, block, seconds[latest], seconds[last[latest]], ids[last[latest]]))
+            yield pd.DataFrame(rows, columns=["_key", "_block", "firsts", "seconds", "ids"])
+
+    lists = "firsts array<bigint>, seconds array<bigint>, ids array<bigint>"
+    schema = f"{blocks.select('_key', '_block').schema.toDDL()}, {lists}"
+    return blocks.select("_key", "_block", "_events.second", "_events.id").mapInPandas(compose, schema)
+
+
+def _carried_entries(outcomes: DataFrame, lifetime_seconds: int) -> DataFrame:
+    """Per block, the second and id of the last renewal before it, if there is one."""
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_key = holder = expires = None
+        current_key = stored_at = holder = None
         for batch in batches:
             rows = []
-            for key, span, seconds, ids in batch.itertuples(index=False):
+            for key, block, firsts, seconds, ids in batch.itertuples(index=False):
                 if key != current_key:
-                    current_key, holder, expires = key, None, seconds[0]
-                carried, renewed_at = holder, None
-                first_expired = np.searchsorted(seconds, expires)
-                if first_expired < len(seconds):
-                    holder, renewed_at = ids[first_expired], seconds[first_expired]
-                    expires = renewed_at + lifetime_seconds
-                rows.append((key, span, carried, renewed_at, holder))
-            yield pd.DataFrame(rows, columns=["_key", "_span", "_carried", "_renewed_at", "_renewed"], dtype=object)
+                    current_key, stored_at, holder = key, None, None
+                rows.append((key, block, stored_at, holder))
+                outcome = 0 if holder is None else np.searchsorted(firsts, stored_at + lifetime_seconds)
+                if outcome < len(firsts):
+                    stored_at, holder = seconds[outcome], ids[outcome]
+            yield pd.DataFrame(rows, columns=["_key", "_block", "_stored_at", "_holder"], dtype=object)
 
-    key_type = spans.schema["_key"].dataType.simpleString()
-    schema = f"_key {key_type}, _span bigint, _carried bigint, _renewed_at bigint, _renewed bigint"
-    return spans.repartition("_key").sortWithinPartitions("_key", "_span").mapInPandas(walk, schema)
+    schema = f"{outcomes.select('_key', '_block').schema.toDDL()}, _stored_at bigint, _holder bigint"
+    return outcomes.repartition("_key").sortWithinPartitions("_key", "_block").mapInPandas(walk, schema)
 
 
 def with_serving_event(events: DataFrame, key: str, time: str, event_id: str, lifetime: timedelta) -> DataFrame:
@@ -51,14 +74,22 @@ def with_serving_event(events: DataFrame, key: str, time: str, event_id: str, li
     if lifetime_seconds < 1:
         raise ValueError("the lifetime must be at least one second")
     placed = events.withColumns({"_key": F.col(key), "_second": epoch_seconds(time)}).withColumn(
-        "_span", F.floor(F.col("_second") / lifetime_seconds)
+        "_block", F.floor(F.col("_second") / (lifetime_seconds * LIFETIMES_PER_BLOCK))
     )
-    spans = (
-        placed.groupBy("_key", "_span", "_second")
-        .agg(F.min(event_id).alias("_id"))
-        .groupBy("_key", "_span")
-        .agg(F.sort_array(F.collect_list(F.struct("_second", "_id"))).alias("firsts"))
-        .select("_key", "_span", "firsts._second", "firsts._id")
+    blocks = (
+        placed.groupBy("_key", "_block", F.col("_second").alias("second"))
+        .agg(F.min(event_id).cast("bigint").alias("id"))
+        .groupBy("_key", "_block")
+        .agg(F.sort_array(F.collect_list(F.struct("second", "id"))).alias("_events"))
     )
-    served = placed.distinct().join(_renewals(spans, lifetime_seconds), ["_key", "_span"])
-    return served.select(*events.columns, F.expr("IF(_second >= _renewed_at, _renewed, _carried) AS served_by"))
+    replay = f"""
+        aggregate(
+            _events,
+            array(named_struct('second', _stored_at, 'id', _holder)),
+            (held, event) -> IF(event.second - held[0].second < {lifetime_seconds}, held, array_prepend(held, event))
+        ) AS _renewals
+    """
+    carried = _carried_entries(block_outcomes(blocks, lifetime_seconds), lifetime_seconds)
+    renewals = blocks.join(carried, ["_key", "_block"]).selectExpr("_key", "_block", replay)
+    served_by = F.expr("filter(_renewals, renewal -> renewal.second <= _second)[0].id AS served_by")
+    return placed.distinct().join(renewals, ["_key", "_block"]).select(*events.columns, served_by)

@@ -1,17 +1,19 @@
 """Exact quantiles of groups of any size, by selection instead of sorting.
 
 Spark's ``percentile`` holds all of a group's distinct values in one task's memory. Here a first pass counts the
-values per narrow band of magnitude, which shows the band that each wanted rank falls into. A second pass keeps
-only those bands and ranks their distinct values. Both passes aggregate before they shuffle.
+values per narrow band of magnitude, which shows the band that each wanted rank falls into. While such a band is
+crowded, it is cut again, evenly between its own extremes. A last pass keeps only the wanted bands and ranks their
+distinct values. Every pass aggregates before it shuffles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tripmill.frames import materialise
 from tripmill.functions import ColumnOrName, as_column
@@ -19,6 +21,9 @@ from tripmill.operators.joins import join_lookup
 from tripmill.operators.running import magnitude_slice
 
 BAND_WIDTH = 0.04
+MAX_BAND_VALUES = 100_000
+CUTS_PER_BAND = 1024
+BAND_COLUMNS = ("_band", "row_count", "value_count", "_low", "_high", "_below")
 
 
 @dataclass(frozen=True)
@@ -55,24 +60,54 @@ def _pick(quantile: Quantile) -> str:
     return f"{below} + ({above} - {below}) * ({position} - floor({position}))" if quantile.interpolated else below
 
 
-def _wanted_bands(banded: DataFrame, keys: Sequence[str], quantiles: Sequence[Quantile]) -> DataFrame:
-    """The bands that hold a wanted rank, each with its group's counts and the number of values ``_below`` it."""
+def _count_bands(values: DataFrame, *band: ColumnOrName) -> DataFrame:
+    return values.groupBy(*band).agg(
+        F.sum("_copies").alias("_copies"),
+        F.count("_value").alias("_rows"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
+    )
+
+
+def _first_bands(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The bands of magnitude, each with its group's counts and the ``_rank`` of its last value."""
     in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_band"))
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return _count_bands(banded, *keys, "_band").withColumns(
+        {
+            "_rank": F.sum("_copies").over(in_order),
+            "row_count": F.sum("_copies").over(whole_group),
+            "value_count": F.sum(F.expr("IF(_band IS NULL, 0, _copies)")).over(whole_group),
+        }
+    )
+
+
+def _finer_bands(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same for the pieces of the bands that ``values`` lie in."""
+    parent = [*keys, "_band", "row_count", "value_count", "_below"]
+    piece = F.expr(f"floor(try_divide(_value - _low, _high - _low) * {CUTS_PER_BAND})")
+    in_order = Window.partitionBy(*parent).orderBy("_low")
+    return _count_bands(values, *parent, piece).withColumn("_rank", F.col("_below") + F.sum("_copies").over(in_order))
+
+
+def _keep_wanted(bands: DataFrame, keys: Sequence[str], quantiles: Iterable[Quantile]) -> tuple[DataFrame, bool]:
+    """Store the bands that hold a wanted rank, and tell whether one may have too many distinct values to sort."""
     wanted = [_holds(f"{edge}({each.position})") for each in quantiles for edge in ("floor", "ceil")]
-    return (
-        banded.groupBy(*keys, "_band")
-        .agg(F.sum("_copies").alias("_copies"))
-        .withColumns(
-            {
-                "_rank": F.sum("_copies").over(in_order),
-                "row_count": F.sum("_copies").over(whole_group),
-                "value_count": F.sum(F.expr("IF(_band IS NULL, 0, _copies)")).over(whole_group),
-            }
-        )
-        .filter(" OR ".join(["value_count = 0", *wanted]))
-        .selectExpr(*keys, "_band", "row_count", "value_count", "_rank - _copies AS _below")
+    least_spread = MAX_BAND_VALUES if isinstance(bands.schema["_low"].dataType, IntegralType) else 0
+    is_crowded = f"_rows > {MAX_BAND_VALUES} AND _low < _high AND _high - _low > {least_spread}"
+    seen = Observation()
+    stored = materialise(
+        bands.filter(" OR ".join(["value_count = 0", *wanted]))
+        .observe(seen, F.expr(f"count_if({is_crowded}) AS crowded"))
+        .withColumn("_below", F.expr("_rank - _copies"))
+        .select(*keys, *BAND_COLUMNS)
     )
+    return stored, bool(seen.get["crowded"])
+
+
+def _within(banded: DataFrame, bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    joined = join_lookup(banded, bands, [*keys, "_band"], "inner", null_safe=True)
+    return joined.filter("_value IS NULL OR _value BETWEEN _low AND _high")
 
 
 def exact_quantiles(
@@ -85,18 +120,20 @@ def exact_quantiles(
     """One row per group with ``row_count``, ``value_count`` (its non-null values) and the named quantiles.
 
     A row counts as ``copies`` rows, if that is given. A group without values keeps its row, with null
-    quantiles. The first pass runs at once, so that the size of its result is known when the second is planned.
+    quantiles. All passes but the last run at once, so that each is planned with the size of the one before.
     """
     weight = F.lit(1) if copies is None else as_column(copies)
     banded = rows.select(*keys, as_column(value).alias("_value"), weight.alias("_copies")).withColumn(
         "_band", magnitude_slice("_value", BAND_WIDTH)
     )
-    bands = materialise(_wanted_bands(banded, keys, list(quantiles.values())))
+    bands, is_crowded = _keep_wanted(_first_bands(banded, keys), keys, quantiles.values())
+    while is_crowded:
+        bands, is_crowded = _keep_wanted(_finer_bands(_within(banded, bands, keys), keys), keys, quantiles.values())
     group = [*keys, "row_count", "value_count"]
-    in_order = Window.partitionBy(*keys, "_band").orderBy("_value")
+    in_order = Window.partitionBy(*keys, "_below").orderBy("_value")
     return (
-        join_lookup(banded, bands, [*keys, "_band"], "inner", null_safe=True)
-        .groupBy(*group, "_band", "_below", "_value")
+        _within(banded, bands, keys)
+        .groupBy(*group, "_below", "_value")
         .agg(F.sum("_copies").alias("_copies"))
         .repartition(*keys)
         .withColumn("_rank", F.col("_below") + F.sum("_copies").over(in_order))

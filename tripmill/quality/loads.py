@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.feeds import DELIVERY
-from tripmill.frames import materialise
+from tripmill.frames import summarise_stored
 from tripmill.functions.values import array_sum
 from tripmill.operators.coverage import RECORD, chunk_ends, sweep_chunks
 from tripmill.operators.expiry import with_serving_event
@@ -85,7 +85,7 @@ def chunk_reconciliation(text: CsvText, chunks: DataFrame) -> DataFrame:
     """Per file, the records that committed chunks missed or loaded twice, and the chunks that miscounted."""
     committed = chunks.filter("committed_at IS NOT NULL")
     # Records are summed up per file, under a null line id. The spots where chunks start or end stay apart.
-    spots = materialise(
+    spots = (
         sweep_chunks(text.records(), committed)
         .groupBy("file_id", "event", F.expr(f"IF(event = {RECORD}, NULL, line_id) AS line_id"))
         .agg(
@@ -93,6 +93,10 @@ def chunk_reconciliation(text: CsvText, chunks: DataFrame) -> DataFrame:
             *(F.expr(f"count_if({condition}) AS {name}") for name, condition in RECORD_COUNTS.items()),
         )
     )
+    return summarise_stored(spots, lambda stored: _reconcile(text.files, committed, stored))
+
+
+def _reconcile(files: DataFrame, committed: DataFrame, spots: DataFrame) -> DataFrame:
     # A chunk covers the records up to its end less those up to its start, and the two events have those signs.
     measured = join_lookup(chunk_ends(committed), spots, ["file_id", "event", "line_id"])
     claims = (
@@ -106,7 +110,7 @@ def chunk_reconciliation(text: CsvText, chunks: DataFrame) -> DataFrame:
         )
     )
     records = spots.filter(F.col("event") == RECORD).select("file_id", *RECORD_COUNTS)
-    return text.files.select("file_id").join(records, "file_id", "left").join(claims, "file_id", "left").fillna(0)
+    return files.select("file_id").join(records, "file_id", "left").join(claims, "file_id", "left").fillna(0)
 
 
 def stale_months(text: CsvText, ledger: DataFrame) -> DataFrame:

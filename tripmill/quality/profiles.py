@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, NumericType
 
 from tripmill.feeds import DELIVERY, PERIOD
-from tripmill.frames import materialise, union_all
+from tripmill.frames import summarise_stored, union_all
 from tripmill.operators.harmonise import TaggedFeed
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.quantiles import Quantile, exact_quantiles
@@ -37,11 +37,16 @@ def _per_column(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], *m
 def _per_feed_column(
     feeds: Sequence[TaggedFeed], kind: type[DataType], keys: Sequence[str], *measures: Column
 ) -> DataFrame:
-    """``_per_column`` over every feed's columns of one kind, apart from those that name the delivery."""
+    """``_per_column`` over every feed's columns of one kind, apart from those that name the delivery.
+
+    Each feed gets one more row of nulls, so that the columns of an empty feed still appear.
+    """
 
     def aggregate(feed: TaggedFeed) -> DataFrame:
         columns = [column.name for column in feed.rows.drop(*PERIOD).schema if isinstance(column.dataType, kind)]
-        return _per_column(feed.rows, columns, keys, *measures).withColumn("service_type", F.lit(feed.service))
+        nulls = feed.rows.sparkSession.range(0, 1, 1, 1).selectExpr(*["NULL"] * len(feed.rows.columns))
+        measured = _per_column(feed.rows.union(nulls), columns, keys, *measures)
+        return measured.withColumn("service_type", F.lit(feed.service))
 
     return union_all(map(aggregate, feeds))
 
@@ -51,7 +56,10 @@ def numeric_profile(feeds: Sequence[TaggedFeed]) -> DataFrame:
 
     The feeds are scanned once, into stored counts of distinct values, and every figure is derived from those.
     """
-    counts = materialise(_per_feed_column(feeds, NumericType, ["value"], F.count("*").alias("copies")))
+    return summarise_stored(_per_feed_column(feeds, NumericType, ["value"], F.count("*").alias("copies")), _profile)
+
+
+def _profile(counts: DataFrame) -> DataFrame:
     shares = {"min": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max": 1.0}
     wanted = {name: Quantile(share) for name, share in shares.items()}
     quantiles = exact_quantiles(counts, PROFILE_KEYS, "value", wanted, "copies")
@@ -94,9 +102,12 @@ def distribution_drift(trips: DataFrame, columns: Sequence[str] = ("fare_amount"
 
     Each delivery's value counts are used twice: as its own, and as what the next delivery is compared with.
     """
-    keys = [*DELIVERY, "column_name"]
     counted = _per_column(trips, columns, [*DELIVERY, "value"], F.count("*").alias("copies"))
-    counts = materialise(counted.filter("value IS NOT NULL"))
+    return summarise_stored(counted.filter("value IS NOT NULL"), _drift)
+
+
+def _drift(counts: DataFrame) -> DataFrame:
+    keys = [*DELIVERY, "column_name"]
     in_order = Window.partitionBy(*PROFILE_KEYS).orderBy(*PERIOD)
     successors = counts.select(*keys).distinct().withColumn("next", F.lead(F.struct(*PERIOD)).over(in_order))
     compared = (
