@@ -13,11 +13,13 @@ from tests.builders import Stop, at, data_files, green, header, publish, record,
 from tests.comparison import assert_rows
 from tripmill.feeds import DELIVERY_DDL, FOR_HIRE, GREEN, YELLOW, Delivery
 from tripmill.frames import local_frame
-from tripmill.jobs import convert, download, ingest, republish, revenue
+from tripmill.jobs import convert, download, ingest, republish, revenue, store
 from tripmill.operators.records import CsvText
-from tripmill.plans.layout import MONTHLY_OBJECT, RAW_FILE
+from tripmill.plans.layout import MONTHLY_OBJECT, PUBLISHED_FILE, RAW_FILE
 from tripmill.sinks.lake import replace_months
 from tripmill.sources import transfer
+from tripmill.sources.csv_files import DAMAGED_ARCHIVE
+from tripmill.sources.fetch import FetchError, RetryPolicy
 from tripmill.sources.lake import Lake
 
 
@@ -47,13 +49,31 @@ def test_a_download_copies_bytes_up_to_the_first_gap_and_can_be_repeated(spark,
     republished = publish(host, yellow(1), header(), record(), " ", record())
     report = download.download_year(spark, "yellow", 2021, str(host), str(tmp_path / "zone"))
 
-    expected = [(1, "copied", 2), (2, "copied", 0), (3, "missing", None), *((m, "not_run", None) for m in range(4, 13))]
-    assert_rows(report[["file_month", "status", "record_count"]], expected)
+    expected = [(1, "copied", 2, None), (2, "copied", None, DAMAGED_ARCHIVE), (3, "missing", None, None)]
+    expected += [(month, "not_run", None, None) for month in range(4, 13)]
+    assert_rows(report[["file_month", "status", "record_count", "problem"]], expected)
     copies = [tmp_path / "zone" / RAW_FILE.path(yellow(month)) for month in (1, 2)]
     assert files_under(tmp_path / "zone") == copies
     assert [copy.read_bytes() for copy in copies] == [republished.read_bytes(), b"not even gzip"]
 
 
+def test_a_cut_archive_is_named_as_damaged_and_its_start_is_not_counted(spark, host, lake, tmp_path):
+    path = publish(host, yellow(1), header(), *(record(vendorid=number) for number in range(20_000)))
+    path.write_bytes(path.read_bytes()[: path.stat().st_size // 2])
+    copied = download.download_year(spark, "yellow", 2021, str(host), str(tmp_path / "zone")).filter("file_month = 1")
+    assert_rows(copied[["status", "record_count", "problem"]], [("copied", None, DAMAGED_ARCHIVE)])
+    assert_rows(ingest.load_month(str(host), lake, 2021, 1)[["status", "problem"]], [("failed", DAMAGED_ARCHIVE)])
+
+
+def test_reported_rows_are_those_that_reached_the_lake(host, lake, monkeypatch):
+    def lose_a_row(target, deliveries, rows, compression):
+        replace_months(target, deliveries, rows.limit(1), compression)
+
+    monkeypatch.setattr(store, "replace_months", lose_a_row)
+    publish(host, yellow(1), header(), record(), record())
+    assert_rows(ingest.backfill(str(host), lake, 2021, [1])[["row_count"]], [(1,)])
+
+
 def test_a_month_that_fails_only_while_copying_still_ends_its_year(spark, host, tmp_path, monkeypatch):
     monkeypatch.setattr(transfer, "probe", lambda source, target: None)
     for month in (1, 3):
@@ -108,18 +128,18 @@ def test_the_zone_lookup_stays_text_and_its_target_is_protected(spark, tmp_path)
 
 
 def test_reloading_replaces_a_month_but_a_bad_file_leaves_it_alone(spark, host, tmp_path):
-    store, months = Lake(spark, str(tmp_path / "store"), MONTHLY_OBJECT), [yellow(1), yellow(2), yellow(3)]
+    bucket, months = Lake(spark, str(tmp_path / "store"), MONTHLY_OBJECT), [yellow(1), yellow(2), yellow(3)]
     for delivery in months:
         publish(host, delivery, header(), record(total_amount=1))
-    ingest.load_months(str(host), store, months)
+    ingest.load_months(str(host), bucket, months)
     publish(host, yellow(1), header(), record(total_amount=2))
     publish(host, yellow(2), header(), record(total_amount=2), "junk")
     publish(host, yellow(3), header())
-    report = ingest.load_months(str(host), store, [*months, yellow(4)])
+    report = ingest.load_months(str(host), bucket, [*months, yellow(4)])
 
     expected = [(1, "loaded", 1), (2, "failed", None), (3, "loaded", 0), (4, "missing", None)]
     assert_rows(report[["file_month", "status", "row_count"]], expected)
-    assert_rows(totals(store), [(1, 2.0), (2, 1.0)])
+    assert_rows(totals(bucket), [(1, 2.0), (2, 1.0)])
     (file,) = data_files(tmp_path / "store" / "data" / "yellow" / "yellow_tripdata_2021-01.parquet")
     assert pq.read_schema(file).names == list(YELLOW.columns)
     assert pq.read_metadata(file).row_group(0).column(0).compression == "GZIP"
@@ -193,3 +213,10 @@ def test_the_whole_chain_restarts_and_reports_only_what_is_published_now(spark,
     earned = report[["service_type", "revenue_monthly_fare", "revenue_monthly_total_amount"]]
     assert_rows(earned, [("yellow", 18.0, 10.0)])
     assert len(data_files(places[-1])) == 1
+
+    # A folder in place of a file gives a read error on every try.
+    (host / PUBLISHED_FILE.path(yellow(3))).mkdir()
+    stored = data_files(places[-1])
+    with pytest.raises(FetchError, match="yellow 2021-03"):
+        revenue.files_to_report(spark, [2021], *places, RetryPolicy(retries=0))
+    assert data_files(places[-1]) == stored

@@ -6,9 +6,13 @@ import re
 
 import pytest
 
+from tests.builders import arrow_table, trip, write_month, yellow
 from tripmill.feeds import YELLOW
+from tripmill.operators.harmonise import TaggedFeed, harmonise
 from tripmill.quality import queries as quality
 from tripmill.reports import queries as reports
+from tripmill.reports.monthly import monthly_revenue
+from tripmill.sources.patterns import read_shared_columns
 from tripmill.sources.tables import Tables
 
 
@@ -46,6 +50,19 @@ def test_the_revenue_report_reads_twelve_columns_of_each_feed(plan_of):
     assert [read.count(":") for read in re.findall("ReadSchema: (.*)", plan_of(reports.monthly_revenue))] == [12, 12]
 
 
+def test_a_drifted_lake_takes_one_scan_per_schema_and_still_one_shuffle(plan_of, tmp_path):
+    usual = arrow_table(YELLOW, [trip()])
+    for month in (1, 2, 3, 4):
+        write_month(tmp_path, yellow(month), usual if month % 2 else usual.set_column(0, "vendorid", [[1.0]]))
+
+    def report(spark, _):
+        rows = read_shared_columns(spark, YELLOW, f"{tmp_path}/pq/yellow/*/*")
+        return monthly_revenue(harmonise([TaggedFeed.of(YELLOW, rows)]))
+
+    plan = plan_of(report)
+    assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (2, 1)
+
+
 def test_naming_zones_does_not_shuffle_the_trips(plan_of):
     plan = plan_of(reports.trips_with_zone_names)
     assert (steps(plan, "BroadcastHashJoin"), steps(plan, "Exchange")) == (2, 0)

@@ -15,7 +15,7 @@ from tripmill.feeds import GREEN, YELLOW
 from tripmill.operators.running import with_position
 from tripmill.plans import layout
 from tripmill.quality.lakes import completeness
-from tripmill.sources import transfer
+from tripmill.sources import csv_files, transfer
 from tripmill.sources.csv_files import CsvFile, files_at, published_files, read_csv, unpack
 from tripmill.sources.fetch import RetryPolicy, transfer_files
 from tripmill.sources.lake import DriftedLake, Lake
@@ -118,6 +118,27 @@ def test_a_damaged_archive_does_not_stop_the_others(spark, tmp_path):
     assert_rows(checked[["file_month", "readable", "record_count"]], expected)
 
 
+def test_no_good_file_is_inflated_more_than_twice(spark, tmp_path, monkeypatch):
+    paths = [publish(tmp_path, yellow(month), header(), *[record()] * month) for month in range(1, 13)]
+    # Made-up damage: a cut, a wrong checksum and scrambled content.
+    paths[0].write_bytes(paths[0].read_bytes()[:-3])
+    paths[5].write_bytes(paths[5].read_bytes()[:-8] + bytes(8))
+    paths[11].write_bytes(paths[11].read_bytes()[:10] + b"\xff" * 99)
+    read_lines, inflated = csv_files.read_lines, []
+    monkeypatch.setattr(csv_files, "read_lines", lambda *given: inflated.extend(given[1]) or read_lines(*given))
+    text = unpack(spark, published_files(str(tmp_path), map(yellow, range(1, 13))), str(tmp_path / "work"))
+    assert text.damaged == {0, 5, 11}
+    assert text.record_counts == {number: 0 if number in text.damaged else number + 1 for number in range(12)}
+    assert max(map(inflated.count, inflated)) == 2
+
+
+def test_an_error_of_the_storage_is_not_taken_for_damage(spark, tmp_path):
+    path = publish(tmp_path, yellow(1), header(), record())
+    files = published_files(str(tmp_path), [yellow(1)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        csv_files.scan_intact(spark, files, lambda rows: path.unlink() or rows.count())
+
+
 def test_a_lake_reads_only_finished_and_requested_months(spark, tmp_path):
     root, one_trip = tmp_path / "2019" / "01" / "my läke", arrow_table(YELLOW, [trip()])
     write_month(root, yellow(12, 2020), one_trip)

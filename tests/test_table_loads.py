@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -30,9 +33,10 @@ from tripmill.jobs import quarantine, resume, revenue, warehouse
 from tripmill.jobs.database import load_with_positions, load_without_zero_passengers
 from tripmill.quality.files import preview
 from tripmill.quality.loads import chunk_reconciliation
-from tripmill.sinks.database import Database
+from tripmill.sinks.database import ATTEMPT_COLUMN, Database
 from tripmill.sinks.warehouse import Warehouse, scratch_database
 from tripmill.sources.csv_files import published_files
+from tripmill.sources.fetch import FetchError, RetryPolicy
 from tripmill.sources.lake import Lake
 from tripmill.storage import Storage, unique_name
 
@@ -71,7 +75,9 @@ def test_a_database_load_numbers_records_and_replaces_the_table(spark, database,
     assert_rows(stored[["index", "vendorid", YELLOW.pickup]], [(0, 7, usual), (1, 8, usual), (2, 1, at(skipped_hour))])
 
 
-def test_a_cleaned_load_drops_only_zeros_and_fails_with_the_database(spark, database, tmp_path):
+def test_a_cleaned_load_drops_only_zeros_and_fails_with_the_database(spark, database, tmp_path, monkeypatch):
+    # The audit must be computed by the database, not from rows that are read back.
+    monkeypatch.setattr(Database, "read", stop)
     publish(tmp_path, yellow(1), header(), *(record(passenger_count=count) for count in ("0", "0.0", "", "-1", "2")))
     files = published_files(str(tmp_path), [yellow(1)])
     report = load_without_zero_passengers(spark, files, database, "trips")
@@ -81,15 +87,30 @@ def test_a_cleaned_load_drops_only_zeros_and_fails_with_the_database(spark, data
 
 
 def test_rows_that_a_repeated_task_inserted_twice_do_not_stay(spark, database, monkeypatch):
-    append, copies = Database.append, iter([2, 1])
+    write, modes = Database._write, []
+
+    def write_with_a_repeated_task(self, rows, table, mode):
+        modes.append(mode)
+        write(self, rows, table, mode)
+        if mode == "append":
+            write(self, rows.filter(f"{ATTEMPT_COLUMN} % 2 = 1"), table, mode)
+            assert self.count(spark, table) > 40
+
+    monkeypatch.setattr(Database, "_write", write_with_a_repeated_task)
+    database.replace(spark.range(40).selectExpr("id DIV 2 AS n"), "numbers", 40)
+    assert_rows(database.read(spark, "numbers", "n", 0, 20), zip([*range(20)] * 2))
+    assert modes == ["overwrite", "append"]
 
-    def append_with_a_repeated_task(self, rows, table):
-        for _ in range(next(copies)):
-            append(self, rows, table)
 
-    monkeypatch.setattr(Database, "append", append_with_a_repeated_task)
-    database.replace(spark.range(3), "numbers", 3)
-    assert database.count(spark, "numbers") == 3
+@pytest.mark.parametrize("load", [load_with_positions, load_without_zero_passengers])
+def test_a_failed_fetch_leaves_the_table_as_it_was(spark, database, tmp_path, load):
+    database.replace(spark.range(3), "trips", 3)
+    files = published_files(str(tmp_path), [yellow(1)])
+    # A folder in place of the file gives a read error on every try.
+    Path(files[0].address).mkdir(parents=True)
+    with pytest.raises(FetchError, match="yellow 2021-01"):
+        load(spark, files, database, "trips", policy=RetryPolicy(retries=0))
+    assert database.count(spark, "trips") == 3
 
 
 def test_appending_fills_counts_audits_them_and_does_not_deduplicate(spark, lake, table):
@@ -140,6 +161,35 @@ def test_the_report_is_one_file_or_a_table_that_is_never_replaced(spark, lake, t
     assert_rows(spark.table(table), spark.read.parquet(str(output)).collect())
 
 
+def report_over(lake: Lake, pattern: str, year: int | None = None) -> dict[str, int]:
+    inputs = (f"{lake.root}/pq/{service}{pattern}" for service in ("green", "yellow"))
+    return revenue.report_to_parquet(lake.spark, *inputs, f"{lake.root}/report", year)
+
+
+def test_the_report_reads_drifted_months_and_takes_years_from_paths(spark, lake):
+    usual = arrow_table(YELLOW, [trip("2020-12-01")])
+    inferred = usual.set_column(usual.column_names.index("passenger_count"), "Passenger_Count", pa.array([3.0]))
+    write_month(Path(lake.root), yellow(12, 2020), inferred)
+    assert report_over(lake, "/*/*") == {"yellow": 6, "green": 1}
+    assert report_over(lake, "/*/*/*.parquet", 2021) == {"yellow": 5, "green": 1}
+    assert report_over(lake, "", 2020) == {"yellow": 1, "green": 0}
+    assert_rows(spark.read.parquet(f"{lake.root}/report")[["avg_montly_passenger_count"]], [(3.0,)])
+
+
+@pytest.mark.parametrize("month", [yellow(12, 2020), yellow(3)], ids=["first", "last"])
+def test_the_report_refuses_any_month_that_lacks_a_column(lake, month):
+    write_month(Path(lake.root), month, arrow_table(YELLOW, [trip()]).drop_columns("total_amount"))
+    with pytest.raises(ValueError, match="yellow feed lacks total_amount"):
+        report_over(lake, "/*/*")
+
+
+def test_the_report_refuses_an_unfinished_month_of_its_year(lake):
+    write_month(Path(lake.root), yellow(3, 2022), arrow_table(YELLOW, [trip()]), finished=False)
+    with pytest.raises(ValueError, match="never finished"):
+        report_over(lake, "/*/*")
+    assert report_over(lake, "/*/*", 2021) == {"yellow": 5, "green": 1}
+
+
 @pytest.mark.parametrize("stopped_at", ["create_text", "touch"], ids=["before committing", "after publishing"])
 def test_an_increment_counts_once_wherever_it_stops(spark, lake, tmp_path, monkeypatch, stopped_at):
     path = str(tmp_path / "report")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from tripmill.operators.records import CsvText
 from tripmill.plans.layout import PUBLISHED_FILE, RAW_FOLDER, SERVICE_FOLDER, ZONES_FOLDER, calendar
 from tripmill.sinks.parquet import save_mode
 from tripmill.sources import transfer
-from tripmill.sources.csv_files import CsvFile, published_files, read_csv, unpack
-from tripmill.sources.fetch import transfer_files
+from tripmill.sources.csv_files import CsvFile, UnpackedText, published_files, read_csv, unpack
+from tripmill.sources.fetch import FetchError, transfer_files
 from tripmill.sources.lake import Lake
 from tripmill.storage import Storage, WorkFolder, join
 
@@ -28,7 +28,8 @@ logger = logging.getLogger(__name__)
 MONTH_STATUSES = ("failed", "loaded", "empty", "missing")
 
 
-def _raw_files(spark: SparkSession, raw: str, deliveries: Iterable[Delivery]) -> list[CsvFile]:
+def raw_files(spark: SparkSession, raw: str, deliveries: Iterable[Delivery]) -> list[CsvFile]:
+    """The CSV files that the raw zone holds for the deliveries, numbered from 0."""
     storage = Storage(spark)
     found = [
         (delivery, address)
@@ -38,27 +39,34 @@ def _raw_files(spark: SparkSession, raw: str, deliveries: Iterable[Delivery]) ->
     return [CsvFile(file_id, *file) for file_id, file in enumerate(found)]
 
 
+def month_statuses(deliveries: Iterable[Delivery], text: UnpackedText) -> dict[Delivery, str]:
+    """Whether each month can be ``loaded`` from its unpacked files, or is ``missing``, ``empty`` or ``failed``."""
+    statuses = dict.fromkeys(deliveries, "missing")
+    described = text.described_files.select("file_id", "readable", *DELIVERY)
+    for file_id, readable, *month in collect_control_rows(described):
+        delivery = Delivery(*month)
+        own = ("loaded" if text.record_counts[file_id] else "empty") if readable else "failed"
+        statuses[delivery] = min(statuses[delivery], own, key=MONTH_STATUSES.index)
+    for delivery, status in statuses.items():
+        if status != "loaded":
+            logger.warning("%s is skipped: %s", delivery, status)
+    return statuses
+
+
 def convert_months(
-    raw: str, lake: Lake, deliveries: Iterable[Delivery], files_per_month: int | None
+    raw: str, lake: Lake, deliveries: Sequence[Delivery], files_per_month: int | None
 ) -> dict[Delivery, str]:
     """Convert months of the raw zone to typed Parquet, and return the status of each.
 
     Every record of a readable file loads; a field that is malformed or absent becomes null. A month that is
     ``missing``, ``empty`` or ``failed`` is skipped and keeps whatever the lake held for it.
     """
-    statuses = dict.fromkeys(deliveries, "missing")
-    files = _raw_files(lake.spark, raw, statuses)
+    files = raw_files(lake.spark, raw, dict.fromkeys(deliveries))
     with WorkFolder(lake.spark, "convert") as work:
         text = unpack(lake.spark, files, work)
-        rule = "CASE WHEN NOT readable THEN 'failed' WHEN record_count > 0 THEN 'loaded' ELSE 'empty' END"
-        for file_id, file_status in collect_control_rows(text.counted_files().selectExpr("file_id", rule)):
-            delivery = files[file_id].delivery
-            statuses[delivery] = min(statuses[delivery], file_status, key=MONTH_STATUSES.index)
+        statuses = month_statuses(deliveries, text)
         loaded = {file.file_id: file.delivery for file in files if statuses[file.delivery] == "loaded"}
         store_files(text, loaded, lake, checked=False, files_per_month=files_per_month)
-    for delivery, status in statuses.items():
-        if status != "loaded":
-            logger.warning("%s is skipped: %s", delivery, status)
     return statuses
 
 
@@ -162,6 +170,6 @@ def zones_to_parquet(spark: SparkSession, address: str, target: str, overwrite:
             path = join(work, "zones.csv")
             (download,) = transfer_files(spark, transfer.copy, [(address, path)])
             if not download.ok:
-                raise OSError(f"{address}: {download.error}")
+                raise FetchError(f"{address}: {download.error}")
         read_csv(spark, path, line_breaks=True).write.parquet(folder, save_mode(overwrite))
     return spark.read.parquet(folder)

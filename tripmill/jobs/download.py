@@ -6,14 +6,12 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmill.feeds import DELIVERY_DDL, Delivery
 from tripmill.frames import local_frame
-from tripmill.operators.records import IS_RECORD
 from tripmill.plans.layout import PUBLISHED_FILE, RAW_FILE, calendar
 from tripmill.sources import transfer
-from tripmill.sources.csv_files import CsvFile, read_lines
+from tripmill.sources.csv_files import DAMAGED_ARCHIVE, CsvFile, scan_intact, summarise_files
 from tripmill.sources.fetch import DEFAULT_RETRIES, RetryPolicy, transfer_files
 from tripmill.storage import WorkFolder, join
 
@@ -28,18 +26,19 @@ def copy_to_raw_zone(
     stop_at_gap: bool = True,
     policy: RetryPolicy = DEFAULT_RETRIES,
 ) -> dict[Delivery, str]:
-    """Copy the deliveries side by side, and say of each whether it was ``copied``, ``missing`` or ``not_run``.
+    """Copy the deliveries side by side, and return the status of each.
 
-    With ``stop_at_gap``, a month that cannot be fetched ends its service's year. Files therefore get their
-    names only after all downloads are over, when it is certain that no earlier month has failed.
+    A month is ``copied``, ``missing`` if the source does not have it, or ``unreachable`` if all tries failed.
+    With ``stop_at_gap``, the rest of its service's year is then ``not_run``. Files therefore get their names only
+    after all downloads are over, when it is certain that no earlier month has failed.
     """
-    failed: set[Delivery] = set()
+    failed: dict[Delivery, str] = {}
 
     def status(delivery: Delivery) -> str:
         earlier = (delivery._replace(file_month=month) for month in range(1, delivery.file_month))
-        if stop_at_gap and not failed.isdisjoint(earlier):
+        if stop_at_gap and not failed.keys().isdisjoint(earlier):
             return "not_run"
-        return "missing" if delivery in failed else "copied"
+        return failed.get(delivery, "copied")
 
     def run_step(action: Callable[[str, str], None], origin: dict[Delivery, str], goal: dict[Delivery, str]) -> None:
         going = [each for each in deliveries if status(each) == "copied"]
@@ -47,7 +46,7 @@ def copy_to_raw_zone(
         for delivery, result in zip(going, results, strict=True):
             if not result.ok:
                 logger.warning("%s is skipped: %s", delivery, result.error)
-                failed.add(delivery)
+                failed[delivery] = result.status if origin is published else transfer.UNREACHABLE
 
     with WorkFolder(spark, "_incoming", parent=target) as work:
         published = {each: join(source, PUBLISHED_FILE.path(each)) for each in deliveries}
@@ -67,26 +66,24 @@ def download_years(
     target: str,
     policy: RetryPolicy = DEFAULT_RETRIES,
 ) -> DataFrame:
-    """Copy each service's years up to their first gap. Reports every month, with the records found in its copy."""
+    """Copy each service's years up to their first gap. Reports every month, with the records found in its copy.
+
+    A damaged archive is copied like any other. Its records cannot be counted, and the report names the ``problem``.
+    """
     statuses = copy_to_raw_zone(spark, calendar(services, years), source, target, policy=policy)
-    report, copies = [], []
-    for file_id, (delivery, status) in enumerate(statuses.items()):
-        report.append((file_id, *delivery, PUBLISHED_FILE.path(delivery), RAW_FILE.path(delivery), status))
-        if status == "copied":
-            copies.append(CsvFile(file_id, delivery, join(target, RAW_FILE.path(delivery))))
-
-    header_is_filled = f"min(line_id) <=> min(line_id) FILTER (WHERE {IS_RECORD})"
-    counts = (
-        read_lines(spark, copies, salvage=True)
-        .groupBy("file_id")
-        .agg(F.expr(f"count_if({IS_RECORD}) - CAST({header_is_filled} AS int) AS records"))
-    )
-    columns = f"file_id bigint, {DELIVERY_DDL}, source_path string, raw_path string, status string"
-    return (
-        local_frame(spark, report, columns)
-        .join(counts, "file_id", "left")
-        .selectExpr("* EXCEPT (file_id, records)", "IF(status = 'copied', coalesce(records, 0), NULL) AS record_count")
-    )
+    files = [CsvFile(file_id, each, join(target, RAW_FILE.path(each))) for file_id, each in enumerate(statuses)]
+    copies = [file for file in files if statuses[file.delivery] == "copied"]
+    summaries, damaged = scan_intact(spark, copies, summarise_files)
+    counts = {file.file_id: 0 for file in copies if file.file_id not in damaged}
+    counts |= {file.file_id: file.record_count for summary in summaries for file in summary}
+
+    def describe(file_id: int, delivery: Delivery, _: str) -> tuple:
+        paths = PUBLISHED_FILE.path(delivery), RAW_FILE.path(delivery)
+        problem = DAMAGED_ARCHIVE if file_id in damaged else None
+        return *delivery, *paths, statuses[delivery], counts.get(file_id), problem
+
+    columns = "source_path string, raw_path string, status string, record_count bigint, problem string"
+    return local_frame(spark, [describe(*file) for file in files], f"{DELIVERY_DDL}, {columns}")
 
 
 def download_year(spark: SparkSession, service: str, year: int, source: str, target: str) -> DataFrame:

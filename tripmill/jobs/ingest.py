@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -32,18 +33,19 @@ LEDGER_DDL = "load_id bigint, source_url string, started_at timestamp_ntz, finis
 REQUEST_DDL = "request_id bigint, color string, file_year int, month_list array<int>"
 
 
-def _store_sound(text: CsvText, verdicts: Iterable[Verdict], lake: Lake) -> None:
-    sound = [verdict for verdict in verdicts if verdict.sound]
-    store_files(text, {each.file_id: each.delivery for each in sound}, lake, checked=True, compression="gzip")
-    for each in sound:
-        types = feed_of(each.delivery.service_type).schema.simpleString()
-        logger.info("%s: stored %d rows of %s", each.delivery, each.record_count, types)
+def _store_sound(text: CsvText, verdicts: Sequence[Verdict], lake: Lake) -> list[Verdict]:
+    """Store the sound files. Their verdicts come back with the rows that the lake then holds as ``record_count``."""
+    sound = {each.file_id: each.delivery for each in verdicts if each.sound}
+    store_files(text, sound, lake, checked=True, compression="gzip")
+    stored = lake.row_counts(list(sound.values()))
+    for delivery, rows in stored.items():
+        logger.info("%s: stored %d rows of %s", delivery, rows, feed_of(delivery.service_type).schema.simpleString())
+    return [replace(each, record_count=stored[each.delivery]) if each.sound else each for each in verdicts]
 
 
 def _load(files: Sequence[CsvFile], lake: Lake, policy: RetryPolicy) -> list[Verdict]:
     with take_in(lake.spark, files, policy) as (text, verdicts):
-        _store_sound(text, verdicts, lake)
-    return verdicts
+        return _store_sound(text, verdicts, lake)
 
 
 def load_months(
@@ -74,8 +76,9 @@ def run_backfills(source: str, lake: Lake, requests: DataFrame, policy: RetryPol
         steps = backfill_steps(requests, verdict_table(lake.spark, verdicts))
         loaded = steps.filter("status = 'loaded'").select(*DELIVERY).distinct()
         reached = {Delivery(*row) for row in collect_control_rows(loaded)}
-        _store_sound(text, [verdict for verdict in verdicts if verdict.delivery in reached], lake)
-    return steps
+        stored = _store_sound(text, [verdict for verdict in verdicts if verdict.delivery in reached], lake)
+    refused = [verdict for verdict in verdicts if not verdict.sound]
+    return backfill_steps(requests, verdict_table(lake.spark, stored + refused))
 
 
 def backfill(

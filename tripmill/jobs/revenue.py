@@ -18,8 +18,11 @@ from tripmill.plans.layout import calendar
 from tripmill.reports.monthly import REPORT_KEYS, TOTALS_DDL, report_from_totals, revenue_totals
 from tripmill.sinks.summary_table import SummaryTable, read_summary
 from tripmill.sinks.warehouse import CATALOG, Warehouse
+from tripmill.sources.fetch import DEFAULT_RETRIES, FetchError, RetryPolicy
 from tripmill.sources.lake import Lake
+from tripmill.sources.patterns import read_shared_columns
 from tripmill.sources.tables import TripSource, metered_trips
+from tripmill.sources.transfer import UNREACHABLE
 
 logger = logging.getLogger(__name__)
 
@@ -28,8 +31,7 @@ def _read_trips(spark: SparkSession, input_green: str, input_yellow: str, year:
     paths = {GREEN: input_green, YELLOW: input_yellow}
 
     def open_feed(feed: Feed) -> TaggedFeed:
-        rows = spark.read.parquet(paths[feed])
-        return TaggedFeed.of(feed, rows if year is None else rows.filter(F.col("file_year") == year))
+        return TaggedFeed.of(feed, read_shared_columns(spark, feed, paths[feed], year))
 
     return harmonise(run_concurrently(spark, open_feed, paths))
 
@@ -57,8 +59,8 @@ def report_to_parquet(
 ) -> dict[str, int]:
     """Overwrite ``output`` with the report as a single Parquet file. Returns the trips per service.
 
-    Inputs are Parquet folders or patterns such as ``pq/green/2020/*``. For inputs with a ``file_year``
-    column, ``year`` picks one year's deliveries.
+    Inputs are Parquet folders or patterns such as ``pq/green/2020/*``. Their months may differ in types, but each
+    must be finished and have all shared columns. ``year`` picks one year's deliveries.
     """
     return _save_report(_read_trips(spark, input_green, input_yellow, year), _overwrite(output))
 
@@ -76,15 +78,24 @@ def report_to_warehouse(
 
 
 def files_to_report(
-    spark: SparkSession, years: Sequence[int], source: str, raw: str, lake_root: str, report: str
+    spark: SparkSession,
+    years: Sequence[int],
+    source: str,
+    raw: str,
+    lake_root: str,
+    report: str,
+    policy: RetryPolicy = DEFAULT_RETRIES,
 ) -> DataFrame:
     """Run the whole chain: published files, raw zone, lake, report. Returns what became of each month.
 
-    Missing and unreadable months are skipped. Every stage replaces its own output, so after a stop anywhere
-    the chain is simply run again.
+    Months that are not published, or not readable, are skipped. One that cannot be fetched may well exist, so it
+    fails the job before the lake or the report is touched. Every stage replaces its own output, so after a stop
+    anywhere the chain is simply run again.
     """
-    lake = Lake(spark, lake_root)
-    downloads = copy_to_raw_zone(spark, calendar(METERED_SERVICES, years), source, raw, stop_at_gap=False)
+    lake, months = Lake(spark, lake_root), calendar(METERED_SERVICES, years)
+    downloads = copy_to_raw_zone(spark, months, source, raw, stop_at_gap=False, policy=policy)
+    if unreachable := [str(delivery) for delivery, status in downloads.items() if status == UNREACHABLE]:
+        raise FetchError(f"could not fetch {', '.join(unreachable)}")
     copied = [delivery for delivery, status in downloads.items() if status == "copied"]
     statuses = downloads | convert_months(raw, lake, copied, files_per_month=None)
     _save_report(metered_trips(lake, loaded_months(statuses)), _overwrite(report))

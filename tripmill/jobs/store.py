@@ -4,20 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from tripmill.feeds import PERIOD, Delivery, feed_of
+from tripmill.feeds import Delivery, feed_of
 from tripmill.frames import run_concurrently
-from tripmill.operators.joins import join_lookup
 from tripmill.operators.records import CsvText
 from tripmill.sinks.lake import in_equal_files, replace_months
 from tripmill.sources.lake import Lake
 
 
-def _dealt(text: CsvText, files_per_month: int) -> CsvText:
-    """Lines are shuffled before they are parsed: text is the smaller form, and parsing is then spread evenly too."""
-    dated = join_lookup(text.lines, text.files.select("file_id", *PERIOD), ["file_id"], "inner")
-    return CsvText(text.files, in_equal_files(dated, files_per_month, "line_id").drop(*PERIOD))
-
-
 def store_files(
     text: CsvText,
     deliveries: Mapping[int, Delivery],
@@ -29,14 +22,16 @@ def store_files(
     """Write the files whose ids ``deliveries`` lists, with one Spark job per service.
 
     A record goes to its file's month whatever its pickup time, so a stray row cannot overwrite another month.
-    ``checked`` promises that all records are sound. Without ``files_per_month`` nothing is shuffled: lines that
-    lie together by file, as unpacked ones do, give each month a number of files that follows its size.
+    ``checked`` promises that all records are sound. Lines are parsed where they lie, by as many tasks as they fill.
+    Without ``files_per_month`` nothing is shuffled either: lines that lie together by file, as unpacked ones do,
+    give each month a number of files that follows its size.
     """
 
     def store_service(service: str) -> None:
         own = {file_id: delivery for file_id, delivery in deliveries.items() if delivery.service_type == service}
-        arranged = text.only(own) if files_per_month is None else _dealt(text.only(own), files_per_month)
-        rows = arranged.typed(feed_of(service), checked).drop("file_id", "line_id")
-        replace_months(lake, list(own.values()), rows, compression)
+        rows = text.only(own).typed(feed_of(service), checked)
+        if files_per_month is not None:
+            rows = in_equal_files(rows, files_per_month, "line_id")
+        replace_months(lake, list(own.values()), rows.drop("file_id", "line_id"), compression)
 
     run_concurrently(lake.spark, store_service, {delivery.service_type for delivery in deliveries.values()})

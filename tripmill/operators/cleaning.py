@@ -64,4 +64,6 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         stored = found.get(wanted.name.lower())
         return F.lit(None).cast(wanted.dataType) if stored is None else _converted(stored, wanted.dataType)
 
+    if {(wanted.name, wanted.dataType) for wanted in schema} <= {(each.name, each.dataType) for each in rows.schema}:
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
     return rows.select(*(conformed(wanted).alias(wanted.name) for wanted in schema))

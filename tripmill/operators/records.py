@@ -10,7 +10,7 @@ That uses array functions, as one expression per column would generate a method
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -44,6 +44,11 @@ def split_header(header: Column) -> Column:
     return F.when(header == "", F.array()).otherwise(F.split(header, ","))
 
 
+def declared_value(feed: Feed, name: str) -> Column:
+    """The value of one of the feed's columns in a sound record of ``CsvText.split``."""
+    return F.expr(typed_value(f"get(fields, get(places, {feed.columns.index(name)}))", feed.schema[name].dataType))
+
+
 def describe_headers(files: DataFrame) -> DataFrame:
     """Add what each file's header says.
 
@@ -141,25 +146,31 @@ class CsvText:
         place = ["file_id", "line_id"]
         return CsvText(self.files, join_lookup(self.lines, rejected.select(*place), place, "left_anti"))
 
-    def checked_files(self) -> DataFrame:
-        """The files with ``readable``, ``record_count``, ``bad_records`` and ``first_bad_line_id``."""
+    def checked_files(self, flagged: Column | None = None) -> DataFrame:
+        """The files with ``readable``, ``record_count``, ``bad_records`` and ``first_bad_line_id``.
+
+        ``flagged_records`` counts, in the same pass, the records that meet a condition on the columns of ``split``.
+        """
         counts = (
             self._judged()
-            .selectExpr("file_id", "IF(reason IS NULL, NULL, line_id) AS bad_line_id")
+            .withColumn("flagged", F.lit(False) if flagged is None else flagged)
+            .selectExpr("file_id", "flagged", "IF(reason IS NULL, NULL, line_id) AS bad_line_id")
             .groupBy("file_id")
             .agg(
                 F.count("*").alias("record_count"),
                 F.count("bad_line_id").alias("bad_records"),
                 F.min("bad_line_id").alias("first_bad_line_id"),
+                F.count_if("flagged").alias("flagged_records"),
             )
         )
         files = self.described_files.select(*self.files.columns, "readable")
-        return files.join(counts, "file_id", "left").fillna(0, ["record_count", "bad_records"])
+        return files.join(counts, "file_id", "left").fillna(0, ["record_count", "bad_records", "flagged_records"])
 
-    def typed(self, feed: Feed, checked: bool = False) -> DataFrame:
+    def typed(self, feed: Feed, checked: bool = False, also: Sequence[Column] = ()) -> DataFrame:
         """The feed's records as its declared columns, with their delivery, ``file_id`` and ``line_id``.
 
         A field that is empty, absent or malformed becomes null. ``checked`` promises that none is malformed.
+        ``also`` are further columns, computed from those of ``split``.
         """
         field = "get(fields, place)"
         filled = f"transform(places, place -> IF({field} = '', NULL, {field}))"
@@ -173,5 +184,5 @@ class CsvText:
             CsvText(self.files.filter(F.col("service_type") == feed.service), self.lines)
             .split()
             .withColumn("texts", F.expr(filled if checked else f"IF({_PLAINLY_WELL_FORMED}, {filled}, {examined})"))
-            .selectExpr(*values, *PERIOD, "file_id", "line_id")
+            .select(*map(F.expr, values), *also, *PERIOD, "file_id", "line_id")
         )

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.feeds import ALL_FEEDS, Delivery, Feed, Period
-from tripmill.frames import local_frame, run_concurrently, union_all
+from tripmill.feeds import ALL_FEEDS, DELIVERY, Delivery, Feed, Period
+from tripmill.frames import collect_control_rows, local_frame, run_concurrently, union_all
 from tripmill.operators.cleaning import conform
 from tripmill.operators.harmonise import TaggedFeed, union_on_all_columns
 from tripmill.plans.layout import LAKE_FOLDER, Layout
@@ -76,6 +76,11 @@ class Lake:
             [TaggedFeed.of(feed, self.read(feed, feed.periods_among(deliveries))) for feed in ALL_FEEDS]
         )
 
+    def row_counts(self, deliveries: Sequence[Delivery]) -> dict[Delivery, int]:
+        """How many rows the lake holds for each delivery. No column has to be read for that."""
+        counted = collect_control_rows(self.trips(deliveries).groupBy(*DELIVERY).count())
+        return dict.fromkeys(deliveries, 0) | {Delivery(*delivery): rows for *delivery, rows in counted}
+
     def _read(self, feed: Feed, deliveries: Sequence[Delivery]) -> DataFrame:
         return self.scan(deliveries, feed.schema)
 

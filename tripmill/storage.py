@@ -64,6 +64,14 @@ class Storage:
         file_system, path = self.locate(pattern)
         return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
+    def first_entry(self, folder: str) -> str | None:
+        """The address of some file or folder in a folder that is not hidden, or ``None`` if it has none."""
+        file_system, path = self.locate(folder)
+        for status in file_system.listStatus(path):
+            if not status.getPath().getName().startswith(("_", ".")):
+                return status.getPath().toString()
+        return None
+
     def size(self, address: str) -> int:
         file_system, path = self.locate(address)
         return file_system.getFileStatus(path).getLen()
