@@ -44,6 +44,7 @@ QUERIES = {
 FEED_INPUTS = (
     required("--input_green", "Parquet folder or pattern, such as pq/green/2020/*"),
     required("--input_yellow", "Parquet folder or pattern"),
+    option("--year", type=int, help="read this year's deliveries only"),
 )
 
 
@@ -54,7 +55,7 @@ def _trip_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 @commands.taking(*FEED_INPUTS, required("--output", "folder to overwrite"))
 def revenue_report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write monthly revenue by zone and service as one Parquet file."""
-    counts = revenue.report_to_parquet(spark, options.input_green, options.input_yellow, options.output)
+    counts = revenue.report_to_parquet(spark, options.input_green, options.input_yellow, options.output, options.year)
     return _trip_counts(spark, counts)
 
 
@@ -62,7 +63,7 @@ def revenue_report(spark: SparkSession, options: Namespace) -> DataFrame:
 def revenue_table(spark: SparkSession, options: Namespace) -> DataFrame:
     """Save monthly revenue by zone and service as a new warehouse table."""
     counts = revenue.report_to_warehouse(
-        spark, options.input_green, options.input_yellow, options.output, warehouse=warehouse_of(options)
+        spark, options.input_green, options.input_yellow, options.output, options.year, warehouse_of(options)
     )
     return _trip_counts(spark, counts)
 

@@ -24,10 +24,12 @@ from tripmill.cli.options import (
     warehouse_of,
 )
 from tripmill.feeds import METERED_SERVICES, SERVICES, Delivery, feed_of
-from tripmill.jobs import convert, database, ingest, maintain, warehouse
+from tripmill.frames import local_frame
+from tripmill.jobs import any_csv, convert, database, evolve, ingest, maintain, repair, warehouse
 from tripmill.jobs.download import download_years
 from tripmill.plans.backfill import DEFAULT_MONTHS
 from tripmill.plans.versions import current_files
+from tripmill.quality.files import DIALECTS
 from tripmill.sinks.database import BATCH_ROWS, Database
 from tripmill.sources.csv_files import files_at
 from tripmill.sources.lake import DriftedLake
@@ -36,6 +38,21 @@ commands = Commands()
 
 SERVICE_LIST = option("--services", choices=SERVICES, nargs="+", default=METERED_SERVICES)
 RAW = required("--raw", "folder that holds raw/<service>/<year>/<month>")
+DATABASE = (
+    option("--host", default="localhost"),
+    option("--port", type=int, default=5432),
+    option("--db", default="postgres"),
+    option("--jdbc-url", help="any JDBC database, in place of PostgreSQL at --host, --port and --db"),
+    option("--user"),
+    option("--password", help="default: the environment variable PGPASSWORD, which process listings do not show"),
+    option("--batch-rows", type=int, default=BATCH_ROWS),
+    option("--connections", type=int, default=8),
+)
+ANY_CSV = (
+    required("--csv", "plain or gzip files with the same header, or folders of them", nargs="+"),
+    option("--time-columns", nargs="+", default=(), help="columns that hold wall-clock times"),
+    required("--table_name", "name of the table"),
+)
 
 
 @commands.taking(SOURCE, RAW, SERVICE_LIST, YEARS)
@@ -57,6 +74,12 @@ def raw_to_lake(spark: SparkSession, options: Namespace) -> DataFrame:
     return convert.raw_to_lake(spark, options.services, options.years, options.raw, options.lake, files)
 
 
+@commands.taking(RAW, required("--lake", "root of the lake"), COLOUR, MONTHS)
+def grow_lake(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Convert months of the raw zone, keeping the columns that are not declared."""
+    return evolve.load_keeping_new_columns(spark, options.colour, options.months, options.raw, options.lake)
+
+
 @commands.taking(
     required("--source", "storage address under which the monthly files lie"),
     required("--target", "folder to hold fhvhv/<year>/<month>"),
@@ -145,14 +168,7 @@ def database_of(options: Namespace) -> Database:
     required("--table_name", "table to replace"),
     COLOUR,
     option("--drop-zero-passengers", action="store_true", help="clean and audit instead of numbering the rows"),
-    option("--host", default="localhost"),
-    option("--port", type=int, default=5432),
-    option("--db", default="postgres"),
-    option("--jdbc-url", help="any JDBC database, in place of PostgreSQL at --host, --port and --db"),
-    option("--user"),
-    option("--password", help="default: the environment variable PGPASSWORD, which process listings do not show"),
-    option("--batch-rows", type=int, default=BATCH_ROWS),
-    option("--connections", type=int, default=8),
+    *DATABASE,
 )
 def load_database(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace a database table with the trips of CSV files."""
@@ -161,6 +177,20 @@ def load_database(spark: SparkSession, options: Namespace) -> DataFrame:
     return job(spark, files, database_of(options), options.table_name, feed_of(options.colour))
 
 
+@commands.taking(*ANY_CSV, required("--lake", "Parquet folder to replace"), *DATABASE)
+def load_csv(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace a Parquet folder and a database table with the records of any CSV files."""
+    target = database_of(options)
+    return any_csv.load_csv(spark, options.csv, options.time_columns, options.lake, target, options.table_name)
+
+
+@commands.taking(*ANY_CSV, option("--dialect", choices=DIALECTS, default="postgresql"))
+def define_table(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Give the CREATE TABLE statement for any CSV files, without loading them."""
+    text = any_csv.create_table_statement(spark, options.csv, options.time_columns, options.table_name, options.dialect)
+    return local_frame(spark, [(text,)], "statement string")
+
+
 @commands.taking(
     *lake_options("objects"),
     COLOUR,
@@ -182,3 +212,9 @@ def merge_into_warehouse(spark: SparkSession, options: Namespace) -> DataFrame:
     """Insert those of the deliveries' trips that a warehouse table lacks."""
     lake = lake_of(spark, options)
     return warehouse.merge_deliveries(lake, metered_deliveries(lake, options), options.table)
+
+
+@commands.taking(*lake_options("folders"), COLOUR, required("--table", "catalog table with file_year and file_month"))
+def repair_warehouse(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Reload the deliveries in which a warehouse table differs from the lake."""
+    return repair.repair_from_lake(lake_of(spark, options), options.colour, options.table)
