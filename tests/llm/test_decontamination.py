@@ -2,7 +2,14 @@ from __future__ import annotations
 
 from tests.comparison import assert_rows
 from tests.llm import brute_force
-from tests.llm.samples import AWKWARD_TEXTS, CLASHING_COLUMNS, awkward_documents, documents, prose, with_clashing_columns
+from tests.llm.samples import (
+    AWKWARD_TEXTS,
+    CLASHING_COLUMNS,
+    awkward_documents,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tripmill.frames import local_frame
 from tripmill.llm import decontamination
 from tripmill.llm.decontamination import contaminated_spans, contamination, drop_contaminated

@@ -30,7 +30,8 @@ def test_sketches_merge_into_that_of_the_union():
 def test_the_estimate_is_near_the_true_similarity(start, end):
     similarity = (min(end, 9000) - start) / max(end, 9000)
     own, other = sketch_of(0, 9000)[0], sketch_of(start, end)
-    assert setsketch.estimate_similarity(own, 9000, other, np.array([end - start])) == pytest.approx(similarity, abs=0.08)
+    estimate = setsketch.estimate_similarity(own, 9000, other, np.array([end - start]))
+    assert estimate == pytest.approx(similarity, abs=0.08)
 
 
 def test_long_chains_and_hubs_are_connected(spark):

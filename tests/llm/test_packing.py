@@ -77,7 +77,8 @@ def test_sequences_hold_every_token_of_awkward_rows(spark):
     pieces = token_pieces(with_clashing_columns(documents(spark, rows)), tokenizer_file(), piece_tokens=64)
     extras = [name for name in CLASHING_COLUMNS if name != "start"]
     packed = pack_pieces(pieces.selectExpr("*", *(f"'kept' AS `{name}`" for name in [*extras, "offset"])), 64)
-    assert_rows(packed.drop("sequence_id", "offset"), [(*row, *["kept"] * len(extras)) for row in plain_pieces(rows, 64)])
+    expected = [(*row, *["kept"] * len(extras)) for row in plain_pieces(rows, 64)]
+    assert_rows(packed.drop("sequence_id", "offset"), expected)
     placed = packed.collect()
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert assert_gapless(placed, 64) == len(sequences)
@@ -87,7 +88,8 @@ def test_sequences_hold_every_token_of_awkward_rows(spark):
 def test_the_given_documents_take_hardly_more_sequences_than_their_tokens_need(spark, small_tables):
     rows = spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "text").collect()
     placed = packed_pieces(spark, small_tables).collect()
-    assert sorted(row[:5] for row in placed) == sorted((*row[:4], zlib.crc32(row[4])) for row in plain_pieces(rows, 2048))
+    expected = [(*row[:4], zlib.crc32(row[4])) for row in plain_pieces(rows, 2048)]
+    assert sorted(row[:5] for row in placed) == sorted(expected)
     assert assert_gapless(placed, 2048) <= 1.02 * math.ceil(sum(row.length for row in placed) / 2048)
 
 

@@ -7,7 +7,8 @@ from tripmill.frames import local_frame
 
 
 def write_tables(spark, folder, rows, labels, items):
-    frame = with_clashing_columns(documents(spark, rows)).selectExpr("*", "bigint(length(text)) AS n_chars", "1 AS n_words")
+    frame = with_clashing_columns(documents(spark, rows))
+    frame = frame.selectExpr("*", "bigint(length(text)) AS n_chars", "1 AS n_words")
     frame.write.parquet(f"{folder}/documents.parquet")
     local_frame(spark, labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
     local_frame(spark, items, "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
@@ -26,7 +27,7 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path):
     given = write_tables(spark, tmp_path, (clean | junk | copies | quoting | leaking).items(), labels, [(1, item)])
 
     packed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
-    left = [clean | copies | quoting | leaking, clean | quoting | leaking, clean | {70: own} | leaking, clean | {70: own}]
+    left = [clean | rest for rest in (copies | quoting | leaking, quoting | leaking, {70: own} | leaking, {70: own})]
     for (name, _), texts in zip(corpus_pipeline.STAGES, left, strict=False):
         stored = spark.read.parquet(str(tmp_path / "out" / name))
         assert stored.dtypes == given.dtypes

@@ -17,7 +17,8 @@ RULES = [
     ("allow", "www.site.test", "/en/"),
     ("block", "ads.test", ""),
 ]
-HOSTS = ["test", "site.test", "www.site.test", "a.www.site.test", "mysite.test", "ads.test", "site.test.", "test:80", ""]
+HOSTS = ["test", "site.test", "www.site.test", "a.www.site.test", "mysite.test", "ads.test"]
+HOSTS += ["site.test.", "test:80", ""]
 PATHS = ["", "/", "/en", "/en/", "/EN/", "/en/d", "/en/docs", "/en/docs/x/y", "//en/", "/x/en/", "/en/" + "a/" * 9000]
 
 

@@ -40,8 +40,8 @@ def index_of(spark, folder):
 def test_pages_come_back_whole_in_bounded_chunks(spark, tmp_path):
     texts = {1: LONG, 2: LONG, 3: None, 4: "", 5: LOOKS_LIKE_A_RECORD, 6: "x" * 2000, None: "x" * 2000}
     rows = [(page_id, f"http://a.test/{page_id}\r\nWARC-Type: forged", html) for page_id, html in texts.items()]
-    folder = tmp_path / "an archive"
-    manifest = write_archives(pages(spark, [*rows, rows[1], (7, None, "z")]), str(folder), chunk_bytes=1000, file_bytes=900)
+    given, folder = pages(spark, [*rows, rows[1], (7, None, "z")]), tmp_path / "an archive"
+    manifest = write_archives(given, str(folder), chunk_bytes=1000, file_bytes=900)
     (folder / "part-of-a-lost-attempt.warc.gz").write_bytes(b"never read")
     revisits = {1: 2, 3: 4, None: 6}
     expected = [described(page_id, html or "", revisits.get(page_id)) for page_id, html in texts.items()]
@@ -93,7 +93,7 @@ def test_archives_of_other_tools_are_read(spark, tmp_path):
 
 
 # Each of these is corrupted on purpose.
-@pytest.mark.parametrize("damaged", [FOREIGN[:-6], FOREIGN[:30], FOREIGN.replace(b"hello", b"jello"), b"junk" + FOREIGN])
+@pytest.mark.parametrize("damaged", [FOREIGN[:-6], FOREIGN[:30], FOREIGN.replace(b"hello", b"jello"), b"x" + FOREIGN])
 def test_damage_fails_the_read(tmp_path, damaged):
     (tmp_path / "damaged.warc").write_bytes(damaged)
     with pytest.raises(DamagedArchive):

@@ -80,7 +80,9 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def text_function(compute: Callable[..., pa.Array], result_type: str, limit: int = SLICE_BYTES) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[..., pa.Array], result_type: str, limit: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function that hands ``compute`` about ``limit`` bytes of text at a time, which bounds its memory."""
 
     def apply(*columns: pa.Array) -> pa.Array:

@@ -13,13 +13,21 @@ from tripmill.functions import ColumnOrName, as_column
 from tripmill.llm.corpus import or_empty
 from tripmill.storage import unique_name
 
-SPANS_TYPE = "array<struct<start:int,length:int>>"
-
 
 def _entity(character: str) -> str:
     return f"&#{ord(character)};"
 
 
+def _running_sums(numbers: Column) -> Column:
+    """Each element plus all before it. The reach doubles in every pass, as appending one by one would be quadratic."""
+
+    def add_earlier(sums: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers) + 1))), numbers, add_earlier)
+
+
 @dataclass(frozen=True)
 class ChatTemplate:
     """A turn is ``turn_start``, the role, a line feed, the text and ``turn_end``.
@@ -62,22 +70,20 @@ class ChatTemplate:
             turn["role"].isin(list(self.trained_roles)).alias("is_trained"),
         )
 
-    def _advance(self, done: Column, part: Column) -> Column:
-        start, length = done["bytes"] + F.octet_length(part["head"]), F.octet_length(part["body"])
-        spans = F.array_append(done["spans"], F.struct(start.alias("start"), length.alias("length")))
-        return F.struct(
-            (start + length + len(self.turn_end.encode())).alias("bytes"),
-            F.when(part["is_trained"], spans).otherwise(done["spans"]).alias("spans"),
-        )
-
     def format(self, conversations: DataFrame, turns: ColumnOrName = "turns") -> DataFrame:
         """Add the ``formatted`` text and its ``loss_spans``: ``start`` and ``length``, in UTF-8 bytes, of each text
         of a trained role. Null roles and texts are empty, no turns give the empty text, and null turns give nulls.
         """
-        parts = unique_name("parts")
+        parts, closing = unique_name("parts"), len(self.turn_end.encode())
         rendered = F.transform(parts, lambda part: F.concat(part["head"], part["body"], F.lit(self.turn_end)))
-        nothing = F.struct(F.lit(0).alias("bytes"), F.array().cast(SPANS_TYPE).alias("spans"))
-        found = {"formatted": F.array_join(rendered, ""), "loss_spans": F.aggregate(parts, nothing, self._advance).spans}
+        sizes = F.transform(parts, lambda part: F.octet_length(part["head"]) + F.octet_length(part["body"]) + closing)
+
+        def span(part: Column, end: Column) -> Column:
+            length = F.octet_length(part["body"])
+            return F.when(part["is_trained"], F.struct((end - closing - length).alias("start"), length.alias("length")))
+
+        spans = F.array_compact(F.zip_with(parts, _running_sums(sizes), span))
+        found = {"formatted": F.array_join(rendered, ""), "loss_spans": spans}
         return conversations.withColumn(parts, F.transform(turns, self._parts)).withColumns(found).drop(parts)
 
     def parse(self, formatted: ColumnOrName = "formatted") -> Column:

@@ -46,7 +46,7 @@ def _shared_buckets(nodes: DataFrame, width: int, store: Store) -> DataFrame:
 
 
 def _deal_into_cells(nodes: DataFrame, buckets: DataFrame, cell_weight: int, store: Store) -> DataFrame:
-    """For each node in a shared bucket: its ``home``, which of the home's ``cells`` it is in, and if it is an anchor."""
+    """For each node in a shared bucket: its ``home``, its ``cell`` among the home's ``cells``, and ``is_anchor``."""
     nearby = store(buckets.groupBy("node").agg(F.min("smallest").alias("home")))
     around = store(join_lookup(buckets, nearby, ["node"]).groupBy("bucket").agg(F.min("home").alias("home")))
     homes = join_lookup(buckets, around, ["bucket"]).groupBy("node").agg(F.min("home").alias("home"))

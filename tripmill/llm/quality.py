@@ -25,8 +25,10 @@ from tripmill.operators.joins import fits_broadcast
 
 THRESHOLD = 0.3
 FOURIER_FEATURES = 512
-RIDGE = 1.0
+RIDGE = 0.03
 ROWS_PER_PARTITION = 20_000
+# The kernel's width, in standard deviations of each statistic.
+BANDWIDTH = 2 * math.sqrt(STATISTICS)
 # Statistics that hardly vary among the labelled rows are not magnified beyond this.
 LEAST_DEVIATION = 0.05
 CALIBRATION_DECIMALS = 2
@@ -149,11 +151,9 @@ def fit_quality_model(
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
     with workspace(documents.sparkSession, "quality") as store:
         examples = store(_examples(documents, store(known.groupBy("doc_id").agg(F.avg("label").alias("label")))))
-        deviations = [
-            F.greatest(F.stddev_pop(F.col("statistics")[number]), F.lit(LEAST_DEVIATION)) for number in range(STATISTICS)
-        ]
-        rows, *spread = examples.agg(F.count("*"), *deviations).first()
-        features = FourierFeatures.draw(np.array(spread) * math.sqrt(STATISTICS), fourier_features, seed)
+        deviations = (F.stddev_pop(F.col("statistics")[number]) for number in range(STATISTICS))
+        rows, *spread = examples.agg(F.count("*"), *map(F.zeroifnull, deviations)).first()
+        features = FourierFeatures.draw(np.maximum(spread, LEAST_DEVIATION) * BANDWIDTH, fourier_features, seed)
         if not rows:
             return QualityModel(features, np.zeros(fourier_features + 1), np.zeros(1), np.full(1, 0.5))
 

@@ -46,7 +46,7 @@ def _splits_before_spaces(definition: dict) -> bool:
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives each whole text. Where that is safe, each distinct word is encoded once."""
+    """Gives the ids that the tokenizer gives each whole text. Where it is safe, each distinct word is encoded once."""
 
     def __init__(self, definition: str, by_word: bool):
         self._tokenizer = Tokenizer.from_str(definition)

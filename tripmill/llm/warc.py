@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmill.frames import local_frame, materialise
+from tripmill.llm.arrays import byte_sizes, slices
 from tripmill.llm.corpus import or_empty
 from tripmill.llm.warc_streams import read_file, write_files
 from tripmill.operators.joins import join_lookup
@@ -140,8 +141,8 @@ def write_archives(
     storage.touch(join(folder, STARTED_MARKER))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (row for batch in batches for at in range(0, len(batch), 64) for row in batch[at : at + 64].to_pylist())
-        for written in write_files(chunks, folder, file_bytes):
+        parts = (batch[part] for batch in batches for part in slices(byte_sizes(batch["data"])))
+        for written in write_files((row for part in parts for row in part.to_pylist()), folder, file_bytes):
             yield pa.RecordBatch.from_pylist([written])
 
     chunks = _page_chunks(pages, captured_at or datetime.now(UTC), min_revisit_bytes, chunk_bytes)
@@ -149,7 +150,7 @@ def write_archives(
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each archive: those in the manifest if this library wrote the folder, or else all that it holds."""
+    """The ``path`` of each archive: those in the manifest if this library wrote the folder, or else all in it."""
     storage = Storage(spark)
     if storage.exists(join(folder, STARTED_MARKER)):
         names = spark.read.parquet(join(folder, MANIFEST))
