@@ -11,6 +11,7 @@ import pyarrow as pa
 from tripmill.llm.arrays import Windows, Words, list_offsets, mix, owners_of, run_offsets
 
 PARSE_TYPE = "struct<text:string,n_words:bigint,n_removed:bigint,spans:array<struct<start:bigint,end:bigint>>>"
+REFERENCE_FIELDS = ["later", "earlier", "block"]
 WHITE_SPACE = b" \t\n\v\f\r"
 
 
@@ -23,6 +24,12 @@ def postings_of(doc_ids: np.ndarray, texts: pa.Array, window_words: int, block_w
     return np.stack([windows.hashes.view(np.int64), doc_ids[owners], blocks])
 
 
+def distinct_references(references: np.ndarray) -> np.ndarray:
+    table = pa.table(list(references), REFERENCE_FIELDS)
+    distinct = table.group_by(REFERENCE_FIELDS, use_threads=False).aggregate([])
+    return np.stack([column.to_numpy() for column in distinct.columns])
+
+
 def keep_earliest(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Reduce postings to one per hash, from the smallest document; the other documents get a reference to it.
 
@@ -35,9 +42,8 @@ def keep_earliest(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_later = ordered_ids > np.minimum.reduceat(ordered_ids, runs[:-1])[run_of]
     earliest = np.minimum.reduceat(np.where(is_later, len(order), order), runs[:-1])
     sources = earliest[run_of[is_later]]
-    references = pa.table({"later": ordered_ids[is_later], "earlier": doc_ids[sources], "block": blocks[sources]})
-    distinct = references.group_by(references.column_names, use_threads=False).aggregate([])
-    return postings[:, np.sort(earliest)], np.stack([column.to_numpy() for column in distinct.columns])
+    references = np.stack([ordered_ids[is_later], doc_ids[sources], blocks[sources]])
+    return postings.take(np.sort(earliest), axis=1), distinct_references(references)
 
 
 def pack_by_bucket(entries: np.ndarray, buckets: int) -> Iterator[tuple[int, int, bytes]]:
@@ -47,9 +53,10 @@ def pack_by_bucket(entries: np.ndarray, buckets: int) -> Iterator[tuple[int, int
     """
     bucket_of = (mix(entries[0].view(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket_of, kind="stable")
+    dealt = entries.take(order, axis=1).view(np.uint8).reshape(3, len(order), 8)
     for start, end in pairwise(run_offsets(bucket_of[order]).tolist()):
-        planes = entries.take(order[start:end], axis=1).view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1)
-        yield int(bucket_of[order[start]]), end - start, pa.compress(planes.tobytes(), "zstd", asbytes=True)
+        planes = np.ascontiguousarray(dealt[:, start:end].transpose(0, 2, 1))
+        yield int(bucket_of[order[start]]), end - start, pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(count: int, packed: bytes) -> np.ndarray:

@@ -11,7 +11,7 @@ a passage, not to all. The work therefore stays linear however many documents sh
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from tripmill.frames import materialise
 from tripmill.llm.arrays import byte_sizes, slices, text_function
 from tripmill.llm.corpus import with_fields, workspace
-from tripmill.llm.relative_lz import PARSE_TYPE, keep_earliest, pack_by_bucket, parse_texts, postings_of, unpack
+from tripmill.llm.relative_lz import (
+    PARSE_TYPE,
+    REFERENCE_FIELDS,
+    distinct_references,
+    keep_earliest,
+    pack_by_bucket,
+    parse_texts,
+    postings_of,
+    unpack,
+)
 from tripmill.operators.joins import join_lookup
 from tripmill.storage import unique_name
 
@@ -32,49 +41,69 @@ BLOCK_WINDOWS = 256
 # The text whose postings a task holds at once, before the shuffle and after it.
 BUCKET_TEXT_BYTES = 6 * 1024 * 1024
 POSTINGS_PER_REDUCTION = 1_500_000
+PACKET_SCHEMA = "bucket bigint, is_reference boolean, count bigint, entries binary"
+
+
+def _packets(entries: np.ndarray, buckets: int, is_reference: bool) -> Iterator[pa.RecordBatch]:
+    rows = [
+        {"bucket": bucket, "is_reference": is_reference, "count": count, "entries": packed}
+        for bucket, count, packed in pack_by_bucket(entries, buckets)
+    ]
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _bundles(packets: Iterable[dict]) -> Iterator[list[np.ndarray]]:
+    """The packets' entries, a bounded number at a time, so that a hot bucket is reduced as it streams in."""
+    bundle, count = [], 0
+    for packet in packets:
+        bundle.append(unpack(packet["count"], packet["entries"]))
+        count += packet["count"]
+        if count > POSTINGS_PER_REDUCTION:
+            yield bundle
+            bundle, count = [], 0
+    yield bundle
 
 
 def _references(documents: DataFrame, window_words: int, block_windows: int, bucket_text_bytes: int) -> DataFrame:
-    """Which ``block`` of which ``earlier`` document each ``later`` document has a window in common with."""
+    """Which ``block`` of which ``earlier`` document each ``later`` document has a window in common with.
+
+    The windows of one block fall into many buckets, and each of those finds the same reference. References therefore
+    stay packed until they have met by their later document, and become rows only once they are distinct.
+    """
     buckets = 1 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_text_bytes
+    nothing = np.empty((3, 0), np.int64)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids, texts = batch["doc_id"].to_numpy(), batch["text"]
+            ids, texts = batch["doc_id"].to_numpy(), batch["text"]
             for part in slices(byte_sizes(texts), bucket_text_bytes):
-                postings, references = keep_earliest(postings_of(doc_ids[part], texts[part], window_words, block_windows))
-                packets = [
-                    {"bucket": bucket, "is_reference": entries is references, "count": count, "entries": packed}
-                    for entries in (postings, references)
-                    for bucket, count, packed in pack_by_bucket(entries, buckets)
-                ]
-                if packets:
-                    yield pa.RecordBatch.from_pylist(packets)
-
-    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, fresh = [np.empty((3, 0), np.int64)], 0
-        for batch in batches:
-            for packet in batch.to_pylist():
-                entries = unpack(packet["count"], packet["entries"])
-                if packet["is_reference"]:
-                    yield as_batch(entries)
-                    continue
-                held.append(entries)
-                fresh += packet["count"]
-                if fresh > POSTINGS_PER_REDUCTION:
-                    postings, references = keep_earliest(np.hstack(held))
-                    held, fresh = [postings], 0
-                    yield as_batch(references)
-        yield as_batch(keep_earliest(np.hstack(held))[1])
-
-    def as_batch(references: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(list(references), ["later", "earlier", "block"])
+                postings, references = keep_earliest(postings_of(ids[part], texts[part], window_words, block_windows))
+                yield from _packets(postings, buckets, is_reference=False)
+                yield from _packets(references, buckets, is_reference=True)
+
+    def resolve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, is_reference = key
+        if is_reference.as_py():
+            yield from batches
+            return
+        postings = nothing
+        for bundle in _bundles(packet for batch in batches for packet in batch.to_pylist()):
+            postings, references = keep_earliest(np.hstack([postings, *bundle]))
+            yield from _packets(references, buckets, is_reference=True)
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        references = nothing
+        for bundle in _bundles(packet for batch in batches for packet in batch.to_pylist()):
+            references = distinct_references(np.hstack([references, *bundle]))
+        yield pa.record_batch(list(references), REFERENCE_FIELDS)
 
     return (
-        documents.mapInArrow(index, "bucket bigint, is_reference boolean, count bigint, entries binary")
+        documents.mapInArrow(index, PACKET_SCHEMA)
+        .groupBy("bucket", "is_reference")
+        .applyInArrow(resolve, PACKET_SCHEMA)
         .groupBy("bucket")
-        .applyInArrow(resolve, "later bigint, earlier bigint, block bigint")
-        .distinct()
+        .applyInArrow(unite, ", ".join(f"{name} bigint" for name in REFERENCE_FIELDS))
     )
 
 
