@@ -109,6 +109,21 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures) -> tuple[n
     return system[:, :-1], system[:, -1]
 
 
+def _inverse(positive_definite: np.ndarray) -> np.ndarray:
+    """Invert by Gauss-Jordan elimination, which needs no pivoting for such a matrix.
+
+    ``numpy.linalg.inv`` can deadlock in its threaded solver once the process has forked, as it does to start the JVM.
+    """
+    matrix = positive_definite.copy()
+    for step in range(len(matrix)):
+        column = matrix[:, step].copy()
+        matrix[:, step], matrix[step, step] = 0, 1
+        row = matrix[step] / column[step]
+        matrix -= np.outer(column, row)
+        matrix[step] = row
+    return matrix
+
+
 def _left_out_scores(
     examples: DataFrame, features: FourierFeatures, inverse: np.ndarray, weights: np.ndarray
 ) -> DataFrame:
@@ -159,8 +174,8 @@ def fit_quality_model(
 
         examples = examples.coalesce(math.ceil(rows / ROWS_PER_PARTITION))
         gram, products = _normal_equations(examples, features)
-        inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
-        weights = inverse @ products
+        inverse = _inverse(gram + ridge * np.eye(len(gram)))
+        weights = (inverse * products).sum(axis=1)
         scores = _left_out_scores(examples, features, inverse, weights)
         levels = scores.groupBy(F.round("score", CALIBRATION_DECIMALS)).agg(F.count("*"), F.sum("label"))
         return QualityModel(features, weights, *isotonic_curve(collect_control_rows(levels)))
