@@ -162,7 +162,8 @@ def assign_shards(
     at, number = unique_name("position"), unique_name("range")
     opening = F.get(constant_array(openings, "struct<shard:int,slot:bigint>"), number)
     slot = opening["slot"] + F.row_number().over(Window.partitionBy(number).orderBy(at)) - 1
-    placed = records.withColumn(at, position).withColumn(number, range_of(F.col(at)))
+    # Without a generator in between, Spark would evaluate a literal table early and parse the splitters for every row.
+    placed = records.withColumn(at, F.explode(F.array(position))).withColumn(number, range_of(F.col(at)))
     return placed.withColumns({"shard": opening["shard"], "slot": slot}).drop(at, number)
 
 
