@@ -26,6 +26,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD_OF_ANY_CASE = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
+OPENING_WORDS = (3, 1)
 MAX_FINGERPRINT_BYTES = 64 * 1024 * 1024
 
 
@@ -77,9 +78,14 @@ def shared_windows(
         raise ValueError("windows and k-grams need at least one word")
     own_length = F.least(F.size("words"), F.lit(window_words))
     items = materialise(benchmark.select("item_id", _words())).filter(own_length > 0)
-    lengths = sorted(length for (length,) in collect_control_rows(items.select(own_length).distinct()))
-    lengths = lengths or [window_words]
-    known = _winnow(items, lengths, gram_words).filter(F.col("length") == own_length).select("fingerprint")
+    # A short item is found by its opening, so documents are winnowed at three lengths at most.
+    sought = F.coalesce(*(F.when(own_length >= length, length) for length in (window_words, *OPENING_WORDS)))
+    lengths = sorted(length for (length,) in collect_control_rows(items.select(sought).distinct())) or [window_words]
+    known = (
+        _winnow(items, lengths, gram_words)
+        .filter((F.col("length") == sought) & (F.col("start") + own_length <= F.size("words")))
+        .select("fingerprint", own_length.alias("width"))
+    )
     windows = items.select("*", F.explode(_starts(own_length)).alias("start")).select(
         "item_id", F.array_join(F.slice("words", F.col("start") + 1, own_length), " ").alias("window")
     )
@@ -89,18 +95,15 @@ def shared_windows(
     fingerprints = _winnow(documents.select(identity(), _words()), lengths, gram_words).select(
         "document",
         "fingerprint",
-        "length",
         F.sequence(first, last).alias("starts"),
-        F.slice("words", first + 1, F.col("reach") + F.col("length") - 1).alias("context"),
+        F.slice("words", first + 1, F.col("reach") + window_words - 1).alias("context"),
     )
     hits = join_lookup(
         fingerprints, materialise(known.distinct()), ["fingerprint"], "inner", max_broadcast_bytes=MAX_FINGERPRINT_BYTES
     )
+    window = F.slice("context", F.col("shift") + 1, F.col("width"))
     extended = hits.select("*", F.posexplode_outer("starts").alias("shift", "start")).select(
-        "document",
-        "start",
-        (F.col("start") + F.col("length")).alias("end"),
-        F.concat_ws(" ", F.slice("context", F.col("shift") + 1, F.col("length"))).alias("window"),
+        "document", "start", (F.col("start") + F.size(window)).alias("end"), F.concat_ws(" ", window).alias("window")
     )
     confirmed = join_lookup(extended, materialise(windows.distinct()), ["window"], "inner")
     return confirmed.select("document", "item_id", "start", "end").distinct()
