@@ -9,6 +9,8 @@ Nulls, repeated rows, ties and empty tables have the results that each stage's o
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), join(output, name))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder to hold the result of each stage")
+    options = parser.parse_args()
+    with SparkSession.builder.appName("corpus_pipeline").getOrCreate() as spark:
+        run(spark, options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()
