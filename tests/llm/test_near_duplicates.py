@@ -13,7 +13,7 @@ from tripmill.llm import setsketch
 from tripmill.llm.arrays import mix
 from tripmill.llm.components import connected_components
 from tripmill.llm.corpus import workspace
-from tripmill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tripmill.llm.near_duplicates import _loners, drop_near_duplicates, near_duplicate_groups
 from tripmill.llm.queries import near_duplicate_components
 from tripmill.llm.shingles import Likeness
 
@@ -42,6 +42,13 @@ def test_long_chains_and_hubs_are_connected(spark):
         assert_rows(roots, [*((node, 0) for node in range(1, 100)), *((node, 200) for node in [*range(201, 260), 999])])
 
 
+def test_shared_boilerplate_alone_keeps_no_text_in_the_running(spark):
+    texts = [f"{prose(0, 70)} {prose(seed, 20)}" for seed in range(1, 30)] + [prose(0, 84), prose(0, 104)]
+    rows = [(node, len(text.split()) - 4, text) for node, text in enumerate(texts)]
+    suspects = local_frame(spark, rows, "node bigint, n_shingles bigint, text string")
+    assert_rows(_loners(suspects, Likeness()), zip(range(29)))
+
+
 def test_crowded_groups_lose_no_link(spark):
     base, boilerplate = prose(1, 150), prose(2, 70)
     texts = [edited(base, seed, seed % 8) for seed in range(160)]

@@ -7,13 +7,13 @@ import pytest
 from tests.comparison import assert_rows
 from tests.llm import brute_force
 from tests.llm.samples import CLASHING_COLUMNS, awkward_documents, documents, prose, with_clashing_columns
-from tripmill.llm import substring_dedup
+from tripmill.llm import packets
 from tripmill.llm.substring_dedup import remove_repeated_passages
 
 
 @pytest.mark.parametrize(("window_words", "vocabulary"), [(13, 2), (4, 7), (1, 3000)])
 def test_patchworks_of_many_blocks_match_brute_force(spark, monkeypatch, window_words, vocabulary):
-    monkeypatch.setattr(substring_dedup, "POSTINGS_PER_REDUCTION", 500)
+    monkeypatch.setattr(packets, "ENTRIES_PER_BUNDLE", 500)
     texts = [prose(seed, seed * 5, vocabulary) for seed in range(60)]
     texts += [f"{prose(seed, 20)} {prose(0, 60)} {prose(seed + 50, 5)}" for seed in range(100, 140)]
     texts += [prose(1000, 40_000), prose(1000, 30_000) + " tail"]

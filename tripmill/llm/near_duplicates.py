@@ -6,33 +6,38 @@
    A large home is dealt into *cells* of bounded weight, and each cell is linked in one task.
 4. A few *anchors* of a large home visit all its cells. Nodes that reach the same anchor form a *core*: they are
    known to be connected and are never compared again, so a huge group of near copies takes linear work.
-5. Whatever else shares a bucket across two cells is compared, one pair of cells at a time. No bucket is capped.
+5. Of the nodes that still share a bucket across cells, those with too many shingles that none of the others has
+   cannot be linked. That empties, in linear work, the buckets that merely come from shared boilerplate.
+6. The rest is dealt into cells again, and compared one pair of cells at a time. No bucket is ever capped.
 
 Tasks return spanning links, never all pairs, and every link is verified on the full shingle sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.frames import materialise
-from tripmill.llm.arrays import text_function
+from tripmill.llm.arrays import byte_sizes, slices, text_function
 from tripmill.llm.components import connected_components
 from tripmill.llm.corpus import Store, identity, join_documents, workspace
+from tripmill.llm.packets import PACKET_SCHEMA, pack, unpack
 from tripmill.llm.setsketch import REGISTERS
-from tripmill.llm.shingles import SKETCH_TYPE, Likeness, merge_linked, sketch_texts
+from tripmill.llm.shingles import SKETCH_TYPE, Likeness, merge_linked, shingle_sets, sketch_texts, sole_holders
 from tripmill.operators.joins import join_lookup
 
 DEFAULT_LIKENESS = Likeness()
 # A node weighs its shingles plus its registers.
 CELL_WEIGHT = 200_000
 ANCHORS_PER_HOME = 16
+SHINGLES_PER_BUCKET = 1_000_000
 
 
 def _shared_buckets(nodes: DataFrame, width: int, store: Store) -> DataFrame:
@@ -45,22 +50,31 @@ def _shared_buckets(nodes: DataFrame, width: int, store: Store) -> DataFrame:
     return join_lookup(banded, store(sizes.filter("nodes > 1").drop("nodes")), ["bucket"], "inner")
 
 
+def _cell_counts(rows: DataFrame, group: str, cell_weight: int) -> DataFrame:
+    """How many ``members`` each group of nodes has, and how many ``cells`` they need."""
+    needed = F.ceil(F.sum(F.col("n_shingles") + REGISTERS) / cell_weight)
+    return rows.groupBy(group).agg(F.count("*").alias("members"), F.least(needed, F.count("*")).alias("cells"))
+
+
+def _own_cell() -> Column:
+    return F.pmod(F.xxhash64("node"), F.col("cells")).alias("cell")
+
+
 def _deal_into_cells(nodes: DataFrame, buckets: DataFrame, cell_weight: int, store: Store) -> DataFrame:
     """For each node in a shared bucket: its ``home``, its ``cell`` among the home's ``cells``, and ``is_anchor``."""
     nearby = store(buckets.groupBy("node").agg(F.min("smallest").alias("home")))
     around = store(join_lookup(buckets, nearby, ["node"]).groupBy("bucket").agg(F.min("home").alias("home")))
     homes = join_lookup(buckets, around, ["bucket"]).groupBy("node").agg(F.min("home").alias("home"))
     housed = store(nodes.drop("digest").join(homes, "node"))
-    needed = F.ceil(F.sum(F.col("n_shingles") + REGISTERS) / cell_weight)
-    sizes = housed.groupBy("home").agg(F.count("*").alias("members"), F.least(needed, F.count("*")).alias("cells"))
     nodes_per_anchor = F.greatest("cells", F.floor(F.col("members") / ANCHORS_PER_HOME))
-    return join_lookup(housed, store(sizes), ["home"]).select(
+    return join_lookup(housed, store(_cell_counts(housed, "home", cell_weight)), ["home"]).select(
         "document",
         "node",
+        "n_shingles",
         "registers",
         "home",
         "cells",
-        F.pmod(F.xxhash64("node"), F.col("cells")).alias("cell"),
+        _own_cell(),
         ((F.col("cells") > 1) & (F.pmod(F.xxhash64("home", "node"), nodes_per_anchor) == 0)).alias("is_anchor"),
     )
 
@@ -86,33 +100,76 @@ def _unsettled(placed: DataFrame, buckets: DataFrame, store: Store) -> DataFrame
 
     A party is a core, or the rest of a home.
     """
-    parties = placed.select("node", "root", "cell", F.struct("home", "core", "cells").alias("party"))
+    parties = placed.select("node", "root", F.struct("home", "core", "cells").alias("party"))
     seated = store(join_lookup(buckets.select("bucket", "node"), parties, ["node"], "inner"))
     present = store(seated.select("bucket", F.col("party").alias("other")).distinct())
     is_open = "party <> other OR (party.core IS NULL AND party.cells > 1)"
     return join_lookup(seated, present, ["bucket"], "inner").filter(is_open).drop("bucket").distinct()
 
 
-def _link_across_cells(members: DataFrame, unsettled: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links between the roots of nodes that lie in different cells."""
+def _loners(suspects: DataFrame, likeness: Likeness) -> DataFrame:
+    """The nodes that share too few of their shingles, even with all other suspects together, to be linked with one."""
+    buckets = 1 + (suspects.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_BUCKET
+
+    def list_holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, texts = batch["node"].to_numpy(), batch["text"]
+            for part in slices(byte_sizes(texts)):
+                sets = shingle_sets(texts[part], likeness.shingle_words)
+                holdings = [np.concatenate(sets).view(np.int64), np.repeat(nodes[part], list(map(len, sets)))]
+                yield from pack(sole_holders(np.stack(holdings)), buckets)
+
+    def count_unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((2, 0), np.int64)
+        for bundle in unpack(batches, len(held)):
+            held = sole_holders(np.hstack([held, bundle]))
+        yield pa.record_batch(list(np.unique(held[1], return_counts=True)), ["node", "unshared"])
+
+    counts = (
+        suspects.select("node", "text")
+        .mapInArrow(list_holdings, PACKET_SCHEMA)
+        .groupBy("bucket")
+        .applyInArrow(count_unshared, "node bigint, unshared bigint")
+    )
+    return (
+        counts.unionByName(suspects.select("node", "n_shingles"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg((100 * F.sum("unshared") > (100 - likeness.percent) * F.max("n_shingles")).alias("is_loner"))
+        .filter("is_loner")
+        .select("node")
+    )
+
+
+def _link_across_cells(
+    members: DataFrame, unsettled: DataFrame, likeness: Likeness, cell_weight: int, store: Store
+) -> DataFrame:
+    """The remaining links, between the roots that the nodes have reached so far.
+
+    A tile is a pair of cells, one of them on the left, or a single cell without sides that is compared with itself.
+    """
 
     def link(tile: pa.Table) -> pa.Table:
         left_rows = pc.sum(tile["is_left"]).as_py()
         tile = tile.sort_by([("is_left", "descending")])
         before = tile["root"].to_numpy()
-        after = merge_linked(tile, before, likeness, left_rows) if 0 < left_rows < len(tile) else before
+        after = before if left_rows in (0, len(tile)) else merge_linked(tile, before, likeness, left_rows)
         nodes, roots = np.unique(np.stack([before, after])[:, before != after], axis=1)
         return pa.table({"node": nodes, "root": roots})
 
-    own = F.struct("party", "cell")
+    texts = members.select("node", "n_shingles", "registers", "text")
+    loners = store(_loners(join_lookup(texts, unsettled.select("node"), ["node"], "semi"), likeness))
+    hopeful = join_lookup(join_lookup(texts, loners, ["node"], "anti"), unsettled, ["node"], "inner")
+    parties = hopeful.select("party", "node", "n_shingles").distinct()
+    cells = store(_cell_counts(parties, "party", cell_weight).drop("members"))
+
+    own = F.struct("party", _own_cell())
     other = F.struct(F.col("other").alias("party"), F.col("other_cell").alias("cell"))
     return (
-        join_lookup(members.select("node", "registers", "text"), unsettled, ["node"], "inner")
-        .withColumn("other_cell", F.explode(F.sequence(F.lit(0), F.col("other.cells") - 1)))
-        .filter("party.home <> other.home OR cell <> other_cell")
+        join_lookup(join_lookup(hopeful, cells, ["party"]), cells.toDF("other", "other_cells"), ["other"], "inner")
+        .withColumn("other_cell", F.explode(F.sequence(F.lit(0), F.col("other_cells") - 1)))
         .select(
             F.to_json(F.sort_array(F.array(own, other))).alias("tile"),
-            (own < other).alias("is_left"),
+            F.when(own != other, own < other).alias("is_left"),
             "root",
             "registers",
             "text",
@@ -141,7 +198,7 @@ def _groups(documents: DataFrame, likeness: Likeness, cell_weight: int) -> DataF
 
         within = store(_link_within_cells(members, likeness))
         unsettled = store(_unsettled(within.filter("visits = cell"), buckets, store))
-        across = store(_link_across_cells(members, unsettled, likeness))
+        across = store(_link_across_cells(members, unsettled, likeness, cell_weight, store))
         roots = connected_components(within.select("node", "root").unionByName(across), store)
 
         rooted = join_lookup(nodes.select("node", "digest", "document"), roots, ["node"])

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from tripmill.llm.arrays import Windows, Words, list_offsets, mix, owners_of, run_offsets
+from tripmill.llm.arrays import Windows, Words, list_offsets, owners_of, run_offsets
 
 PARSE_TYPE = "struct<text:string,n_words:bigint,n_removed:bigint,spans:array<struct<start:bigint,end:bigint>>>"
 REFERENCE_FIELDS = ["later", "earlier", "block"]
@@ -46,24 +45,6 @@ def keep_earliest(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return postings.take(np.sort(earliest), axis=1), distinct_references(references)
 
 
-def pack_by_bucket(entries: np.ndarray, buckets: int) -> Iterator[tuple[int, int, bytes]]:
-    """Deal postings or references out by their first row: bucket, number of entries, and the entries compressed.
-
-    Bytes of equal weight are stored together, which leaves almost nothing of the ids and block numbers.
-    """
-    bucket_of = (mix(entries[0].view(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket_of, kind="stable")
-    dealt = entries.take(order, axis=1).view(np.uint8).reshape(3, len(order), 8)
-    for start, end in pairwise(run_offsets(bucket_of[order]).tolist()):
-        planes = np.ascontiguousarray(dealt[:, start:end].transpose(0, 2, 1))
-        yield int(bucket_of[order[start]]), end - start, pa.compress(planes, "zstd", asbytes=True)
-
-
-def unpack(count: int, packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 3 * 8 * count, "zstd"), np.uint8).reshape(3, 8, count)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64).reshape(3, count)
-
-
 def _match_length(codes: np.ndarray, position: int, source: int, most: int) -> int:
     """How many words agree from two places on. It looks further in growing steps, so a short match costs little."""
     length, step = 0, 64

@@ -16,6 +16,7 @@ from tripmill.llm.setsketch import REGISTERS, SIMILARITY_STEPS, band_width, esti
 
 SKETCH_TYPE = "struct<digest:binary,n_shingles:bigint,registers:binary>"
 ESTIMATE_DEVIATIONS = 6
+SEVERAL = -1
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,13 @@ def sketch_texts(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.StructArray.from_arrays([digests, pa.array(sizes), packed], ["digest", "n_shingles", "registers"])
 
 
+def sole_holders(holdings: np.ndarray) -> np.ndarray:
+    """Reduce two rows, of shingles and nodes that hold them, to one column per shingle: its node, or ``SEVERAL``."""
+    shingles, nodes = holdings.take(np.argsort(holdings[0]), axis=1)
+    runs = run_offsets(shingles)
+    return np.stack([shingles[runs[:-1]], np.where(np.diff(runs) == 1, nodes[runs[:-1]], SEVERAL)])
+
+
 def merge_linked(tile: pa.Table, labels: np.ndarray, likeness: Likeness, left_rows: int | None = None) -> np.ndarray:
     """Give linked rows of a table with ``text`` and ``registers`` the smallest of their labels.
 

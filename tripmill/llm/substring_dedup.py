@@ -11,7 +11,7 @@ a passage, not to all. The work therefore stays linear however many documents sh
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -22,15 +22,14 @@ from pyspark.sql import functions as F
 from tripmill.frames import materialise
 from tripmill.llm.arrays import byte_sizes, slices, text_function
 from tripmill.llm.corpus import with_fields, workspace
+from tripmill.llm.packets import PACKET_SCHEMA, pack, unpack
 from tripmill.llm.relative_lz import (
     PARSE_TYPE,
     REFERENCE_FIELDS,
     distinct_references,
     keep_earliest,
-    pack_by_bucket,
     parse_texts,
     postings_of,
-    unpack,
 )
 from tripmill.operators.joins import join_lookup
 from tripmill.storage import unique_name
@@ -40,29 +39,6 @@ WINDOW_WORDS = 13
 BLOCK_WINDOWS = 256
 # The text whose postings a task holds at once, before the shuffle and after it.
 BUCKET_TEXT_BYTES = 6 * 1024 * 1024
-POSTINGS_PER_REDUCTION = 1_500_000
-PACKET_SCHEMA = "bucket bigint, is_reference boolean, count bigint, entries binary"
-
-
-def _packets(entries: np.ndarray, buckets: int, is_reference: bool) -> Iterator[pa.RecordBatch]:
-    rows = [
-        {"bucket": bucket, "is_reference": is_reference, "count": count, "entries": packed}
-        for bucket, count, packed in pack_by_bucket(entries, buckets)
-    ]
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _bundles(packets: Iterable[dict]) -> Iterator[list[np.ndarray]]:
-    """The packets' entries, a bounded number at a time, so that a hot bucket is reduced as it streams in."""
-    bundle, count = [], 0
-    for packet in packets:
-        bundle.append(unpack(packet["count"], packet["entries"]))
-        count += packet["count"]
-        if count > POSTINGS_PER_REDUCTION:
-            yield bundle
-            bundle, count = [], 0
-    yield bundle
 
 
 def _references(documents: DataFrame, window_words: int, block_windows: int, bucket_text_bytes: int) -> DataFrame:
@@ -79,8 +55,8 @@ def _references(documents: DataFrame, window_words: int, block_windows: int, buc
             ids, texts = batch["doc_id"].to_numpy(), batch["text"]
             for part in slices(byte_sizes(texts), bucket_text_bytes):
                 postings, references = keep_earliest(postings_of(ids[part], texts[part], window_words, block_windows))
-                yield from _packets(postings, buckets, is_reference=False)
-                yield from _packets(references, buckets, is_reference=True)
+                yield from pack(postings, buckets, is_reference=False)
+                yield from pack(references, buckets, is_reference=True)
 
     def resolve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, is_reference = key
@@ -88,20 +64,21 @@ def _references(documents: DataFrame, window_words: int, block_windows: int, buc
             yield from batches
             return
         postings = nothing
-        for bundle in _bundles(packet for batch in batches for packet in batch.to_pylist()):
-            postings, references = keep_earliest(np.hstack([postings, *bundle]))
-            yield from _packets(references, buckets, is_reference=True)
+        for bundle in unpack(batches, len(nothing)):
+            postings, references = keep_earliest(np.hstack([postings, bundle]))
+            yield from pack(references, buckets, is_reference=True)
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         references = nothing
-        for bundle in _bundles(packet for batch in batches for packet in batch.to_pylist()):
-            references = distinct_references(np.hstack([references, *bundle]))
+        for bundle in unpack(batches, len(nothing)):
+            references = distinct_references(np.hstack([references, bundle]))
         yield pa.record_batch(list(references), REFERENCE_FIELDS)
 
+    labelled_packets = f"{PACKET_SCHEMA}, is_reference boolean"
     return (
-        documents.mapInArrow(index, PACKET_SCHEMA)
+        documents.mapInArrow(index, labelled_packets)
         .groupBy("bucket", "is_reference")
-        .applyInArrow(resolve, PACKET_SCHEMA)
+        .applyInArrow(resolve, labelled_packets)
         .groupBy("bucket")
         .applyInArrow(unite, ", ".join(f"{name} bigint" for name in REFERENCE_FIELDS))
     )
