@@ -10,6 +10,7 @@ from tests.comparison import assert_rows
 from tripmill.cli import build_parser, run
 from tripmill.cli.load import database_of
 from tripmill.feeds import GREEN, YELLOW
+from tripmill.plans.layout import RAW_FILE
 from tripmill.sinks.warehouse import scratch_database
 from tripmill.storage import unique_name
 
@@ -100,3 +101,18 @@ def test_postgres_details_make_an_address_and_the_password_is_never_shown(monkey
     assert database.url == "jdbc:postgresql://db.invalid:5432/taxi"
     assert database.properties == {"user": "loader", "password": "made-up-secret"}
     assert "secret" not in repr(database)
+
+
+def test_any_csv_is_defined_and_loaded_and_new_columns_are_kept(spark, command, tmp_path):
+    path = publish(tmp_path, yellow(1), f"{header()},airport_fee", f"{record()},1.25", layout=RAW_FILE)
+    given = f"--csv {path} --time-columns {YELLOW.pickup} {YELLOW.dropoff} --table_name trips"
+    statement = command(f"define-table {given}").first().statement
+    assert statement.endswith('"airport_fee" DOUBLE PRECISION)')
+    url = f"jdbc:derby:memory:{unique_name('test')};create=true"
+    assert_rows(command(f"load-csv {given} --lake {tmp_path}/any --jdbc-url '{url}'"), [(1, statement)])
+
+    grown = command(f"grow-lake --raw {tmp_path} --lake {tmp_path} --months 2021-01")
+    assert_rows(grown[["status", "added_columns"]], [("loaded", ["airport_fee"])])
+    table = f"{scratch_database(spark)}.trips"
+    spark.catalog.createTable(table, source="parquet", schema=YELLOW.delivered_schema)
+    assert_rows(command(f"repair-warehouse --lake {tmp_path} --table {table}"), [(2021, 1, 1, 0, 1, 0, "repaired", 1)])

@@ -104,7 +104,8 @@ def test_rows_that_a_repeated_task_inserted_twice_do_not_stay(spark, database, m
 
 @pytest.mark.parametrize("load", [load_with_positions, load_without_zero_passengers])
 def test_a_failed_fetch_leaves_the_table_as_it_was(spark, database, tmp_path, load):
-    database.replace(spark.range(3), "trips", 3)
+    database.create_empty(spark.range(3), "trips")
+    database.append(spark.range(3), "trips")
     files = published_files(str(tmp_path), [yellow(1)])
     # A folder in place of the file gives a read error on every try.
     Path(files[0].address).mkdir(parents=True)
