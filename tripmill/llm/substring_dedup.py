@@ -75,8 +75,10 @@ def _references(documents: DataFrame, window_words: int, block_windows: int, buc
         yield pa.record_batch(list(references), REFERENCE_FIELDS)
 
     labelled_packets = f"{PACKET_SCHEMA}, is_reference boolean"
+    # Sorting makes a repeated task form the same slices, so its packets fit those that were read of its first try.
     return (
-        documents.mapInArrow(index, labelled_packets)
+        documents.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(index, labelled_packets)
         .groupBy("bucket", "is_reference")
         .applyInArrow(resolve, labelled_packets)
         .groupBy("bucket")
