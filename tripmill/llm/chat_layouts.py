@@ -157,7 +157,8 @@ def gather_conversations(records: DataFrame, conversation: str = "conv_id", orde
     """Join the ``turns`` of the records of each conversation, for tables that hold a conversation in several rows.
 
     Rows go by ``order``, nulls last, and ties by role and text; repeated rows are kept. Rows with a null conversation
-    form one. A conversation ends up as one row, so it has to fit in one.
+    form one. A conversation ends up as one row. One too large for that needs no gathering: formatted row by row, its
+    rows give the same text when laid end to end.
     """
     entry = F.struct(F.isnull(order).alias("unordered"), F.col(order).alias("place"), "turns")
     ordered = F.sort_array(F.collect_list(F.when(F.isnotnull("turns"), entry)))
