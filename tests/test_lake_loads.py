@@ -162,6 +162,16 @@ def test_a_backfill_writes_nothing_beyond_its_first_failure(host, lake):
     assert lake.read(GREEN).count() == 1
 
 
+def test_only_published_months_of_unchecked_requests_are_taken_in(spark, host, lake, monkeypatch):
+    take_in, offered = ingest.take_in, []
+    monkeypatch.setattr(ingest, "take_in", lambda *given: offered.extend(given[1]) or take_in(*given))
+    publish(host, yellow(2), header(), record())
+    requests = local_frame(spark, [(year, None, year, [2, 3]) for year in range(1800, 2200)], ingest.REQUEST_DDL)
+    steps = ingest.run_backfills(str(host), lake, requests)
+    assert_rows(steps.groupBy("status").count(), [("loaded", 1), ("missing", 400), ("not_run", 399)])
+    assert [file.delivery for file in offered] == [yellow(2)]
+
+
 def test_an_incremental_load_survives_a_stop_and_then_waits_for_expiry(spark, host, lake, tmp_path, monkeypatch):
     address = publish(host, yellow(1), header(), record())
     files = local_frame(spark, [(7, *yellow(1), str(address))], f"file_id bigint, {DELIVERY_DDL}, source_url string")

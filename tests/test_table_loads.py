@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -38,6 +39,7 @@ from tripmill.sinks.warehouse import Warehouse, scratch_database
 from tripmill.sources.csv_files import published_files
 from tripmill.sources.fetch import FetchError, RetryPolicy
 from tripmill.sources.lake import Lake
+from tripmill.sources.patterns import read_shared_columns
 from tripmill.storage import Storage, unique_name
 
 
@@ -184,6 +186,15 @@ def test_the_report_refuses_any_month_that_lacks_a_column(lake, month):
         report_over(lake, "/*/*")
 
 
+def test_a_flat_folder_of_monthly_files_is_checked_file_by_file(spark, tmp_path):
+    usual = arrow_table(YELLOW, [trip()]).drop_columns(["file_year", "file_month"])
+    pq.write_table(usual, tmp_path / "yellow_tripdata_2020-12.parquet")
+    pq.write_table(usual.drop_columns("extra"), tmp_path / "yellow_tripdata_2021-01.parquet")
+    assert read_shared_columns(spark, YELLOW, str(tmp_path), 2020).count() == 1
+    with pytest.raises(ValueError, match="lacks extra in .*2021-01"):
+        read_shared_columns(spark, YELLOW, str(tmp_path))
+
+
 def test_the_report_refuses_an_unfinished_month_of_its_year(lake):
     write_month(Path(lake.root), yellow(3, 2022), arrow_table(YELLOW, [trip()]), finished=False)
     with pytest.raises(ValueError, match="never finished"):

@@ -49,7 +49,7 @@ def month_statuses(deliveries: Iterable[Delivery], text: UnpackedText) -> dict[D
         statuses[delivery] = min(statuses[delivery], own, key=MONTH_STATUSES.index)
     for delivery, status in statuses.items():
         if status != "loaded":
-            logger.warning("%s is skipped: %s", delivery, status)
+            logger.warning("%s has nothing to load: %s", delivery, status)
     return statuses
 
 

@@ -21,7 +21,7 @@ from tripmill.plans.backfill import DEFAULT_MONTHS, DEFAULT_SERVICE, backfill_st
 from tripmill.plans.freshness import with_freshness
 from tripmill.plans.layout import PUBLISHED_FILE
 from tripmill.sources.csv_files import CsvFile, published_files
-from tripmill.sources.fetch import DEFAULT_RETRIES, RetryPolicy
+from tripmill.sources.fetch import DEFAULT_RETRIES, RetryPolicy, without_missing
 from tripmill.sources.intake import Verdict, take_in, verdict_table
 from tripmill.sources.lake import Lake
 from tripmill.sources.tables import read_if_written
@@ -71,7 +71,8 @@ def run_backfills(source: str, lake: Lake, requests: DataFrame, policy: RetryPol
     However often a month is asked for, it is fetched and checked once. It is stored if some request gets as
     far as that month without a failure.
     """
-    wanted = sorted(Delivery(*row) for row in collect_control_rows(requested_months(requests)))
+    published = without_missing(requested_months(requests), source, PUBLISHED_FILE.path_column())
+    wanted = sorted(Delivery(*row) for row in collect_control_rows(published))
     with take_in(lake.spark, published_files(source, wanted), policy) as (text, verdicts):
         steps = backfill_steps(requests, verdict_table(lake.spark, verdicts))
         loaded = steps.filter("status = 'loaded'").select(*DELIVERY).distinct()

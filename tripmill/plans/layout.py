@@ -7,7 +7,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import product
 
-from tripmill.feeds import Delivery
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tripmill.feeds import DELIVERY, Delivery
 
 ALL_MONTHS = range(1, 13)
 
@@ -22,6 +25,10 @@ class Layout:
         service, year, month = delivery
         return self.template.format(service=service, year=f"{year:04}", month=f"{month:02}")
 
+    def path_column(self) -> Column:
+        """``path`` for rows that name their delivery."""
+        return F.format_string(self.template.format(service="%1$s", year="%2$04d", month="%3$02d"), *DELIVERY)
+
     def pattern(self, service: str = "*", year: int | None = None) -> str:
         """A glob for all months of one year, or of all years."""
         return self.template.format(service=service, year=f"{year:04}" if year else "[0-9]" * 4, month="[0-9]" * 2)

@@ -32,7 +32,7 @@ def _is_hidden(address: str) -> bool:
 
 
 def _parts(storage: Storage, pattern: str, year: int | None) -> Iterator[Part]:
-    """What the pattern matches, down to the folders that hold data. Months of other years are not even listed."""
+    """What the pattern matches, down to single files or the folders of one write. Other years are not even listed."""
     for address in storage.glob(pattern):
         if _is_hidden(address):
             continue
@@ -44,11 +44,11 @@ def _parts(storage: Storage, pattern: str, year: int | None) -> Iterator[Part]:
             continue
         if MONTH.search(folder) and not storage.exists(join(folder, SUCCESS_MARKER)):
             raise ValueError(f"the write of {folder} never finished: it has no {SUCCESS_MARKER}")
-        if is_file:
-            yield Part(address, address, own_year)
-        elif (first := storage.first_entry(address)) and storage.is_file(first):
+        first = address if is_file else storage.first_entry(address) or ""
+        name = first.rpartition("/")[2]
+        if is_file or name.startswith("part-"):
             yield Part(address, first, own_year)
-        elif first and "=" in first.rpartition("/")[2]:
+        elif "=" in name:
             yield Part(address, None, own_year)
         else:
             yield from _parts(storage, join(address, "*"), year)
