@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
 SLICE_BYTES = 2 * 1024 * 1024
 GOLDEN_RATIO_64 = 0x9E3779B97F4A7C15
 
@@ -80,6 +82,16 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Make the session send Python small batches, unless its user has chosen a size.
+
+    A batch is copied several times on its way, outside the JVM's heap, so Spark's default of 64 MB costs each core
+    hundreds of megabytes that no memory setting accounts for. The size is read when a result is computed, so it stays.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def text_function(
     compute: Callable[..., pa.Array], result_type: str, limit: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -89,6 +101,7 @@ def text_function(
         parts = slices(sum(map(byte_sizes, columns)), limit)
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)
 
 

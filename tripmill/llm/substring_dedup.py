@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.frames import materialise
-from tripmill.llm.arrays import byte_sizes, slices, text_function
+from tripmill.llm.arrays import bound_batches, byte_sizes, slices, text_function
 from tripmill.llm.corpus import with_fields, workspace
 from tripmill.llm.packets import PACKET_SCHEMA, pack, unpack
 from tripmill.llm.relative_lz import (
@@ -74,6 +74,7 @@ def _references(documents: DataFrame, window_words: int, block_windows: int, buc
             references = distinct_references(np.hstack([references, bundle]))
         yield pa.record_batch(list(references), REFERENCE_FIELDS)
 
+    bound_batches(documents.sparkSession)
     labelled_packets = f"{PACKET_SCHEMA}, is_reference boolean"
     # Sorting makes a repeated task form the same slices, so its packets fit those that were read of its first try.
     return (

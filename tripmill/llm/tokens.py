@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripmill.llm.arrays import byte_sizes, offsets_of, owners_of, ranges, slices, utf8_bytes
+from tripmill.llm.arrays import bound_batches, byte_sizes, offsets_of, owners_of, ranges, slices, utf8_bytes
 from tripmill.storage import Storage
 
 SEQUENCE_TOKENS = 2048
@@ -20,7 +20,7 @@ END_OF_DOCUMENT = 0
 ID_TYPE = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
 # Texts that are encoded together share the ids of their words, so larger slices save work.
-SLICE_BYTES = 8 * 1024 * 1024
+SLICE_BYTES = 6 * 1024 * 1024
 WORDS_PER_CALL = 64
 # A character whose UTF-8 form starts with one of these bytes may be white space.
 MAYBE_SPACE = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
@@ -140,5 +140,6 @@ def token_pieces(
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(doc_ids[part], ended, offsets + np.arange(len(offsets)), piece_tokens)
 
+    bound_batches(spark)
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmill.frames import local_frame, materialise
-from tripmill.llm.arrays import byte_sizes, slices
+from tripmill.llm.arrays import BATCH_BYTES, bound_batches, byte_sizes, slices
 from tripmill.llm.corpus import or_empty
 from tripmill.llm.warc_streams import read_file, write_files
 from tripmill.operators.joins import join_lookup
@@ -25,7 +25,7 @@ from tripmill.storage import Storage, join
 
 CHUNK_BYTES = 64 * 1024
 FILE_BYTES = 1 << 30
-BATCH_BYTES, BATCH_ROWS = 8 * 1024 * 1024, 2000
+BATCH_ROWS = 2000
 MANIFEST, STARTED_MARKER = "manifest", "_STARTED"
 PAGE_ID_FIELD = "WARC-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -145,6 +145,7 @@ def write_archives(
         for written in write_files((row for part in parts for row in part.to_pylist()), folder, file_bytes):
             yield pa.RecordBatch.from_pylist([written])
 
+    bound_batches(pages.sparkSession)
     chunks = _page_chunks(pages, captured_at or datetime.now(UTC), min_revisit_bytes, chunk_bytes)
     return materialise(chunks.mapInArrow(write, "name string, records bigint, bytes bigint"), join(folder, MANIFEST))
 
