@@ -42,12 +42,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Where there is an ``n_chars`` column, it follows the texts that were cut.
     """
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    edited = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    row = F.when(F.col("n_removed") > 0, edited).otherwise(F.col("row"))
-    return cut.filter("n_removed = 0 OR n_removed < n_words").select(row.alias("row")).select("row.*")
+    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("given")))
+    columns = {name: F.col("given")[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        counted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, counted).otherwise(columns["n_chars"])
+    kept = cut.filter("n_removed = 0 OR n_removed < n_words")
+    return kept.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
