@@ -9,7 +9,7 @@ from tests.comparison import assert_rows
 from tests.llm import brute_force
 from tests.llm.samples import CLASHING_COLUMNS, awkward_documents, documents, edited, prose, with_clashing_columns
 from tripmill.frames import local_frame
-from tripmill.llm import setsketch
+from tripmill.llm import near_duplicates, packets, setsketch
 from tripmill.llm.arrays import mix
 from tripmill.llm.components import connected_components
 from tripmill.llm.corpus import workspace
@@ -42,7 +42,10 @@ def test_long_chains_and_hubs_are_connected(spark):
         assert_rows(roots, [*((node, 0) for node in range(1, 100)), *((node, 200) for node in [*range(201, 260), 999])])
 
 
-def test_shared_boilerplate_alone_keeps_no_text_in_the_running(spark):
+@pytest.mark.parametrize("shingles_per_bucket", [near_duplicates.SHINGLES_PER_BUCKET, 200])
+def test_shared_boilerplate_alone_keeps_no_text_in_the_running(spark, monkeypatch, shingles_per_bucket):
+    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BUCKET", shingles_per_bucket)
+    monkeypatch.setattr(packets, "MAX_FAN_OUT", 4)
     texts = [f"{prose(0, 70)} {prose(seed, 20)}" for seed in range(1, 30)] + [prose(0, 84), prose(0, 104)]
     rows = [(node, len(text.split()) - 4, text) for node, text in enumerate(texts)]
     suspects = local_frame(spark, rows, "node bigint, n_shingles bigint, text string")

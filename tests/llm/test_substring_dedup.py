@@ -25,6 +25,15 @@ def test_patchworks_of_many_blocks_match_brute_force(spark, monkeypatch, window_
     assert all(row.n_words - row.n_removed == len(brute_force.words_of(row.text)) for row in cut)
 
 
+def test_an_index_that_takes_several_hops_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(packets, "MAX_FAN_OUT", 3)
+    texts = [f"{prose(seed, 30)} {prose(seed % 7, 40)} {prose(0, 20)}" for seed in range(60)]
+    rows = [*enumerate(texts), *awkward_documents()]
+    cut = remove_repeated_passages(documents(spark, rows), bucket_text_bytes=2000).collect()
+    got = [(row.doc_id, row.n_words, brute_force.words_of(row.text)) for row in cut]
+    assert sorted(got, key=repr) == sorted(brute_force.without_repeats(rows, 13), key=repr)
+
+
 def test_a_window_across_a_factor_boundary_is_cut_and_the_rest_keeps_its_spacing(spark):
     rows = [(1, "a b c d"), (2, "c d e"), (3, " x\n\na  b c d\te  y\n"), (4, "z \n a b c "), (5, None), (6, "A b c")]
     expected = [

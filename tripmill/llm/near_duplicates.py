@@ -28,7 +28,7 @@ from tripmill.frames import materialise
 from tripmill.llm.arrays import byte_sizes, slices, text_function
 from tripmill.llm.components import connected_components
 from tripmill.llm.corpus import Store, identity, join_documents, workspace
-from tripmill.llm.packets import PACKET_SCHEMA, pack, unpack
+from tripmill.llm.packets import PACKET_SCHEMA, Route, unpack
 from tripmill.llm.setsketch import REGISTERS
 from tripmill.llm.shingles import SKETCH_TYPE, Likeness, merge_linked, shingle_sets, sketch_texts, sole_holders
 from tripmill.operators.joins import join_lookup
@@ -110,6 +110,7 @@ def _unsettled(placed: DataFrame, buckets: DataFrame, store: Store) -> DataFrame
 def _loners(suspects: DataFrame, likeness: Likeness) -> DataFrame:
     """The nodes that share too few of their shingles, even with all other suspects together, to be linked with one."""
     buckets = 1 + (suspects.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_BUCKET
+    route = Route.to(buckets, fields=2)
 
     def list_holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +118,7 @@ def _loners(suspects: DataFrame, likeness: Likeness) -> DataFrame:
             for part in slices(byte_sizes(texts)):
                 sets = shingle_sets(texts[part], likeness.shingle_words)
                 holdings = [np.concatenate(sets).view(np.int64), np.repeat(nodes[part], list(map(len, sets)))]
-                yield from pack(sole_holders(np.stack(holdings)), buckets)
+                yield from route.send(sole_holders(np.stack(holdings)))
 
     def count_unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty((2, 0), np.int64)
@@ -125,12 +126,8 @@ def _loners(suspects: DataFrame, likeness: Likeness) -> DataFrame:
             held = sole_holders(np.hstack([held, bundle]))
         yield pa.record_batch(list(np.unique(held[1], return_counts=True)), ["node", "unshared"])
 
-    counts = (
-        suspects.select("node", "text")
-        .mapInArrow(list_holdings, PACKET_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(count_unshared, "node bigint, unshared bigint")
-    )
+    listed = suspects.select("node", "text").mapInArrow(list_holdings, PACKET_SCHEMA)
+    counts = route.gather(listed).applyInArrow(count_unshared, "node bigint, unshared bigint")
     return (
         counts.unionByName(suspects.select("node", "n_shingles"), allowMissingColumns=True)
         .groupBy("node")

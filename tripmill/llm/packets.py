@@ -2,23 +2,32 @@
 
 Entries are the columns of a matrix of 64-bit numbers. A task deals its entries into buckets by their first number,
 and sends one compressed *packet* per bucket.
+
+The number of buckets grows with the data, but what a task holds does not, so packets would shrink to single entries.
+Beyond ``MAX_FAN_OUT`` buckets, entries therefore travel in *hops*, each of which settles one digit of their bucket's
+number, as in a radix sort.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 
 from tripmill.llm.arrays import mix, run_offsets
 
 PACKET_SCHEMA = "bucket bigint, count bigint, entries binary"
 ENTRIES_PER_BUNDLE = 1_500_000
+MAX_FAN_OUT = 8192
 
 
-def pack(entries: np.ndarray, buckets: int, **labels: object) -> Iterator[pa.RecordBatch]:
+def pack(entries: np.ndarray, buckets: int, first_bucket: int = 0, **labels: object) -> Iterator[pa.RecordBatch]:
     """One row of ``PACKET_SCHEMA``, followed by the labels, for each bucket that gets entries.
 
     Bytes of equal weight are stored together, so that compression leaves almost nothing of ids and small numbers.
@@ -29,7 +38,8 @@ def pack(entries: np.ndarray, buckets: int, **labels: object) -> Iterator[pa.Rec
     rows = []
     for start, end in pairwise(run_offsets(bucket_of[order]).tolist()):
         packed = pa.compress(np.ascontiguousarray(dealt[:, start:end].transpose(0, 2, 1)), "zstd", asbytes=True)
-        rows.append({"bucket": int(bucket_of[order[start]]), "count": end - start, "entries": packed, **labels})
+        bucket = first_bucket + int(bucket_of[order[start]])
+        rows.append({"bucket": bucket, "count": end - start, "entries": packed, **labels})
     if rows:
         yield pa.RecordBatch.from_pylist(rows)
 
@@ -48,3 +58,41 @@ def unpack(batches: Iterable[pa.RecordBatch], fields: int) -> Iterator[np.ndarra
                 bundle, held = [], 0
     if bundle:
         yield np.hstack(bundle)
+
+
+@dataclass(frozen=True)
+class Route:
+    """How entries of so many ``fields`` reach their place among ``fan_out ** hops`` buckets.
+
+    The digits that are not settled yet come from the sender's partition. That keeps the buckets on the way about as
+    small as the final ones, and a repeated task sends each entry where its first try did.
+    """
+
+    fields: int
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def to(cls, buckets: int, fields: int) -> Route:
+        """The route of the fewest hops to at least so many buckets."""
+        hops = max(1, math.ceil(math.log2(buckets) / math.log2(MAX_FAN_OUT)))
+        return cls(fields, min(math.ceil(buckets ** (1 / hops)), MAX_FAN_OUT), hops)
+
+    def send(self, entries: np.ndarray, **labels: object) -> Iterator[pa.RecordBatch]:
+        """Within a task, the packets of the first hop."""
+        first_bucket = TaskContext.get().partitionId() * self.fan_out % self.fan_out**self.hops
+        return pack(entries, self.fan_out, first_bucket, **labels)
+
+    def gather(self, packets: DataFrame, *labels: str) -> GroupedData:
+        """Group packets so that all entries with equal labels and first numbers are in one group."""
+        for digits in range(2, self.hops + 1):
+            packets = self._relay(packets, self.fan_out**digits, labels)
+        return packets.groupBy("bucket", *labels)
+
+    def _relay(self, packets: DataFrame, buckets: int, labels: tuple[str, ...]) -> DataFrame:
+        def repack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bucket, *values = (part.as_py() for part in key)
+            for bundle in unpack(batches, self.fields):
+                yield from pack(bundle, buckets, bucket - bucket % buckets, **dict(zip(labels, values, strict=True)))
+
+        return packets.groupBy("bucket", *labels).applyInArrow(repack, packets.schema)

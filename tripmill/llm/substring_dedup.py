@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tripmill.frames import materialise
 from tripmill.llm.arrays import bound_batches, byte_sizes, slices, text_function
 from tripmill.llm.corpus import with_fields, workspace
-from tripmill.llm.packets import PACKET_SCHEMA, pack, unpack
+from tripmill.llm.packets import PACKET_SCHEMA, Route, unpack
 from tripmill.llm.relative_lz import (
     PARSE_TYPE,
     REFERENCE_FIELDS,
@@ -49,14 +49,15 @@ def _references(documents: DataFrame, window_words: int, block_windows: int, buc
     """
     buckets = 1 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_text_bytes
     nothing = np.empty((3, 0), np.int64)
+    route = Route.to(buckets, len(nothing))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch["doc_id"].to_numpy(), batch["text"]
             for part in slices(byte_sizes(texts), bucket_text_bytes):
                 postings, references = keep_earliest(postings_of(ids[part], texts[part], window_words, block_windows))
-                yield from pack(postings, buckets, is_reference=False)
-                yield from pack(references, buckets, is_reference=True)
+                yield from route.send(postings, is_reference=False)
+                yield from route.send(references, is_reference=True)
 
     def resolve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, is_reference = key
@@ -66,7 +67,7 @@ def _references(documents: DataFrame, window_words: int, block_windows: int, buc
         postings = nothing
         for bundle in unpack(batches, len(nothing)):
             postings, references = keep_earliest(np.hstack([postings, bundle]))
-            yield from pack(references, buckets, is_reference=True)
+            yield from route.send(references, is_reference=True)
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         references = nothing
@@ -77,14 +78,9 @@ def _references(documents: DataFrame, window_words: int, block_windows: int, buc
     bound_batches(documents.sparkSession)
     labelled_packets = f"{PACKET_SCHEMA}, is_reference boolean"
     # Sorting makes a repeated task form the same slices, so its packets fit those that were read of its first try.
-    return (
-        documents.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(index, labelled_packets)
-        .groupBy("bucket", "is_reference")
-        .applyInArrow(resolve, labelled_packets)
-        .groupBy("bucket")
-        .applyInArrow(unite, ", ".join(f"{name} bigint" for name in REFERENCE_FIELDS))
-    )
+    indexed = documents.sortWithinPartitions("doc_id", "text").mapInArrow(index, labelled_packets)
+    resolved = route.gather(indexed, "is_reference").applyInArrow(resolve, labelled_packets).drop("is_reference")
+    return route.gather(resolved).applyInArrow(unite, ", ".join(f"{name} bigint" for name in REFERENCE_FIELDS))
 
 
 def _block_texts(documents: DataFrame, wanted: DataFrame, window_words: int, block_windows: int) -> DataFrame:
