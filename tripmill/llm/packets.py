@@ -32,18 +32,26 @@ def pack(entries: np.ndarray, buckets: int, first_bucket: int = 0, **labels: obj
 
     Bytes of equal weight are stored together, so that compression leaves almost nothing of ids and small numbers.
     """
+    entries = np.ascontiguousarray(entries)
     bucket_of = (mix(entries[0].view(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket_of, kind="stable")
-    dealt = entries.take(order, axis=1).view(np.uint8).reshape(*entries.shape, 8)
     rows = []
     for start, end in pairwise(run_offsets(bucket_of[order]).tolist()):
-        packed = pa.compress(np.ascontiguousarray(dealt[:, start:end].transpose(0, 2, 1)), "zstd", asbytes=True)
+        dealt = entries.take(order[start:end], axis=1).view(np.uint8).reshape(len(entries), end - start, 8)
+        packed = pa.compress(np.ascontiguousarray(dealt.transpose(0, 2, 1)), "zstd", asbytes=True)
         bucket = first_bucket + int(bucket_of[order[start]])
         rows.append({"bucket": bucket, "count": end - start, "entries": packed, **labels})
     if rows:
         yield pa.RecordBatch.from_pylist(rows)
 
 
+def _drain(parts: list[np.ndarray]) -> np.ndarray:
+    """Join the parts and empty their list, so that no entry is held twice while the caller works on it."""
+    joined = np.hstack(parts)
+    parts.clear()
+    return joined
+
+
 def unpack(batches: Iterable[pa.RecordBatch], fields: int) -> Iterator[np.ndarray]:
     """The packets' entries, a bounded number at a time, so that a hot bucket can be reduced as it streams in."""
     bundle, held = [], 0
@@ -54,10 +62,10 @@ def unpack(batches: Iterable[pa.RecordBatch], fields: int) -> Iterator[np.ndarra
             bundle.append(numbers.view(np.int64).reshape(fields, count))
             held += count
             if held > ENTRIES_PER_BUNDLE:
-                yield np.hstack(bundle)
-                bundle, held = [], 0
+                yield _drain(bundle)
+                held = 0
     if bundle:
-        yield np.hstack(bundle)
+        yield _drain(bundle)
 
 
 @dataclass(frozen=True)

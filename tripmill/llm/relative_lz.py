@@ -18,9 +18,9 @@ def postings_of(doc_ids: np.ndarray, texts: pa.Array, window_words: int, block_w
     """Three rows with a column per window: its hash, its document and the number of the block it starts in."""
     words = Words.of(texts)
     windows = Windows.of(words.hashes(), words.offsets, window_words)
-    owners = owners_of(windows.offsets)
-    blocks = (windows.starts - words.offsets[owners]) // block_windows
-    return np.stack([windows.hashes.view(np.int64), doc_ids[owners], blocks])
+    counts = np.diff(windows.offsets)
+    blocks = (windows.starts - np.repeat(words.offsets[:-1], counts)) // block_windows
+    return np.stack([windows.hashes.view(np.int64), np.repeat(doc_ids, counts), blocks])
 
 
 def distinct_references(references: np.ndarray) -> np.ndarray:
@@ -29,20 +29,31 @@ def distinct_references(references: np.ndarray) -> np.ndarray:
     return np.stack([column.to_numpy() for column in distinct.columns])
 
 
+def _repeated(hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes that occur more than once, with equal ones side by side."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    equals_previous = np.zeros(len(hashes) + 1, dtype=bool)
+    equals_previous[1:-1] = ordered[1:] == ordered[:-1]
+    return order[equals_previous[:-1] | equals_previous[1:]]
+
+
 def keep_earliest(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Reduce postings to one per hash, from the smallest document; the other documents get a reference to it.
 
     References have three rows too: the later document, the earlier one and its block.
     """
     hashes, doc_ids, blocks = postings
-    order = np.argsort(hashes)
+    order = _repeated(hashes)
     runs = run_offsets(hashes[order])
     run_of, ordered_ids = owners_of(runs), doc_ids[order]
     is_later = ordered_ids > np.minimum.reduceat(ordered_ids, runs[:-1])[run_of]
-    earliest = np.minimum.reduceat(np.where(is_later, len(order), order), runs[:-1])
+    earliest = np.minimum.reduceat(np.where(is_later, len(hashes), order), runs[:-1])
     sources = earliest[run_of[is_later]]
     references = np.stack([ordered_ids[is_later], doc_ids[sources], blocks[sources]])
-    return postings.take(np.sort(earliest), axis=1), distinct_references(references)
+    is_kept = np.ones(len(hashes), dtype=bool)
+    is_kept[order] = order == earliest[run_of]
+    return postings.compress(is_kept, axis=1), distinct_references(references)
 
 
 def _match_length(codes: np.ndarray, position: int, source: int, most: int) -> int:
