@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripmill.llm.arrays import bound_batches, byte_sizes, offsets_of, owners_of, ranges, slices, utf8_bytes
+from tripmill.llm.arrays import Words, bound_batches, byte_sizes, offsets_of, owners_of, ranges, slices, utf8_bytes
 from tripmill.storage import Storage
 
 SEQUENCE_TOKENS = 2048
@@ -45,6 +45,23 @@ def _splits_before_spaces(definition: dict) -> bool:
     return is_byte_level and spells_all and not (adds_text or marks_words or takes_spaces)
 
 
+def _cut_before_spaces(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """Cut at every space that opens a word. Also tells, for each distinct part, whether it starts with such a space."""
+    data, offsets = utf8_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, dtype=bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces[~np.isin(data[spaces + 1], MAYBE_SPACE)]] = True
+    is_cut[offsets[1:] - 1] = False
+    opens_word = is_cut.copy()
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    parts = _strings(data, cuts).dictionary_encode()
+    words = Words(parts.dictionary, parts.indices.to_numpy(), np.searchsorted(cuts, offsets))
+    is_joinable = np.zeros(len(words.vocabulary), dtype=bool)
+    is_joinable[words.codes] = opens_word[cuts[:-1]]
+    return words, is_joinable
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives each whole text. Where it is safe, each distinct word is encoded once."""
 
@@ -61,21 +78,11 @@ class Encoder:
         """The ids of all texts, and their offsets."""
         if not self._by_word:
             return self._encode_each(texts.fill_null(""))
-        data, offsets = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, dtype=bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[~np.isin(data[spaces + 1], MAYBE_SPACE)]] = True
-        is_cut[offsets[1:] - 1] = False
-        opens_word = is_cut.copy()
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _strings(data, cuts).dictionary_encode()
-        codes = words.indices.to_numpy()
-        is_joinable = np.zeros(len(words.dictionary), dtype=bool)
-        is_joinable[codes] = opens_word[cuts[:-1]]
-        ids, id_offsets = self._encode_words(words.dictionary, is_joinable)
-        counts = np.diff(id_offsets)[codes]
-        return ids[ranges(id_offsets[codes], counts)], offsets_of(counts)[np.searchsorted(cuts, offsets)]
+        words, is_joinable = _cut_before_spaces(texts)
+        ids, id_offsets = self._encode_words(words.vocabulary, is_joinable)
+        # Copying each word's ids as one string of bytes needs no index per token.
+        data, offsets = utf8_bytes(_strings(ids, id_offsets * ID_TYPE.itemsize).take(words.codes))
+        return data.view(ID_TYPE), offsets[words.offsets] // ID_TYPE.itemsize
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         def encode(text: str) -> np.ndarray:
