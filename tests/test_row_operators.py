@@ -105,16 +105,16 @@ def test_records_are_typed_by_their_own_header(spark):
     )
 
 
-def test_the_leftmost_malformed_field_is_reported(spark):
+def test_the_leftmost_malformed_field_is_reported(spark, tmp_path):
     # Made-up damage.
     lines = [record(), record(trip_distance="far", total_amount="1.234"), record() + ",", record(vendorid="+1")]
-    text = csv_text(spark, header(), lines)
+    rejected, accepted = csv_text(spark, header(), lines).sort_out(str(tmp_path / "records"))
     assert_rows(
-        text.rejected()[["line_id", "reason", "column_name", "field_text"]],
+        rejected[["line_id", "reason", "column_name", "field_text"]],
         [
             (1, "malformed_field", "trip_distance", "far"),
             (2, "field_count", None, None),
             (3, "malformed_field", "vendorid", "+1"),
         ],
     )
-    assert_rows(text.without(text.rejected()).records()[["line_id"]], [(0,)])
+    assert_rows(accepted["yellow"][["line_id"]], [(0,)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -227,6 +228,26 @@ def test_every_record_is_either_accepted_or_quarantined_also_after_a_rerun(spark
     assert spark.read.parquet(str(tmp_path / "accepted" / "green")).isEmpty()
 
 
+def test_the_quarantine_job_reads_each_line_once(spark, tmp_path):
+    # The junk is made up.
+    text, reads = csv_text(spark, header(), ["junk", record(), record()]), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    counted = replace(text, lines=text.lines.mapInArrow(counting, text.lines.schema))
+    assert_rows(quarantine.quarantine_records(counted, str(tmp_path))[["line_id", "reason"]], [(0, "field_count")])
+    assert_rows(spark.read.parquet(str(tmp_path / "accepted" / "yellow"))[["line_id"]], [(1,), (2,)])
+    assert reads.value == 3
+
+
+def test_a_file_without_records_leaves_both_quarantine_outputs_empty(spark, tmp_path):
+    assert quarantine.quarantine_records(csv_text(spark, header(), [""]), str(tmp_path)).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "accepted" / "yellow")).isEmpty()
+
+
 def test_rejected_trips_are_stored_with_the_rules_they_break(spark, tmp_path):
     zones = local_frame(spark, [(1, None, None), (2, "B", "Z")], "locationid bigint, borough string, zone_name string")
     trips = merged(spark, [trip(passenger_count=None), trip(minutes=-1, passenger_count=0, dolocationid=3)])

@@ -4,26 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tripmill.feeds import ALL_FEEDS
 from tripmill.frames import run_concurrently
 from tripmill.operators.records import CsvText
 from tripmill.quality.rules import rule_failures, split_by_rules
 from tripmill.sinks.parquet import replace_table
-from tripmill.storage import join
+from tripmill.storage import WorkFolder, join
 
 
 def quarantine_records(text: CsvText, output: str) -> DataFrame:
     """Write sound records, typed, to ``output/accepted/<service>`` and all others to ``output/quarantine``.
 
-    Records are checked once, to find the quarantine, which is returned. Whatever is not in it is accepted.
+    The lines are read and checked once, before any output is replaced. The quarantine is returned.
     """
-    quarantine = replace_table(text.rejected(), join(output, "quarantine"))
-    sound = text.without(quarantine)
-    run_concurrently(
-        text.lines.sparkSession,
-        lambda feed: replace_table(sound.typed(feed, checked=True), join(output, "accepted", feed.service)),
-        ALL_FEEDS,
-    )
+    spark = text.lines.sparkSession
+    with WorkFolder(spark, "quarantine") as work:
+        rejected, accepted = text.sort_out(join(work, "records"))
+        outputs = [(rejected, join(output, "quarantine"))]
+        outputs += [(trips, join(output, "accepted", service)) for service, trips in accepted.items()]
+        quarantine, *_ = run_concurrently(spark, lambda pair: replace_table(*pair), outputs)
     return quarantine
 
 

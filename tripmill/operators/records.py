@@ -22,6 +22,7 @@ from tripmill.functions.fields import is_malformed, starts_well_formed, typed_va
 from tripmill.functions.values import ascii_lower
 from tripmill.operators.joins import join_lookup
 
+REJECTED = "rejected"
 IS_RECORD = "ltrim(line_text) <> ''"
 FITS_HEADER = "octet_length(line_text) - octet_length(replace(line_text, ',')) + 1 = header_width"
 
@@ -125,26 +126,33 @@ class CsvText:
             """,
         )
 
-    def rejected(self, *also: str) -> DataFrame:
-        """The unsound records with their reason, the leftmost malformed field, and any file columns asked for."""
-        return (
-            self._judged()
-            .filter("reason IS NOT NULL")
-            .selectExpr(
-                "line_id",
-                "file_id",
-                "reason",
-                "IF(reason = 'malformed_field', get(header_names, fault), NULL) AS column_name",
-                "IF(reason = 'malformed_field', get(fields, fault), NULL) AS field_text",
-                "line_text",
-                *also,
-            )
+    def sort_out(self, path: str, *also: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The unsound records, and each service's sound ones as typed rows, from one scan of the lines.
+
+        Unsound records have their reason, the leftmost malformed field, and any file columns asked for. The scan
+        stores the records in the new folder ``path``, apart by outcome, so each result reads only its own.
+        """
+        verdicts = self._judged().selectExpr(
+            "line_id",
+            "file_id",
+            "reason",
+            "IF(reason = 'malformed_field', get(header_names, fault), NULL) AS column_name",
+            "IF(reason = 'malformed_field', get(fields, fault), NULL) AS field_text",
+            "line_text",
+            *also,
+            f"IF(reason IS NULL, service_type, '{REJECTED}') AS outlet",
         )
+        verdicts.write.partitionBy("outlet").parquet(path)
+        stored = verdicts.sparkSession.read.schema(verdicts.schema).parquet(path)
+
+        def outlet(name: str) -> DataFrame:
+            return stored.filter(F.col("outlet") == name).drop("outlet")
+
+        def accepted(feed: Feed) -> DataFrame:
+            lines = outlet(feed.service).select("file_id", "line_id", "line_text")
+            return CsvText(self.files, lines).typed(feed, checked=True)
 
-    def without(self, rejected: DataFrame) -> CsvText:
-        """The sound records, found by leaving out the stored result of ``rejected`` instead of checking again."""
-        place = ["file_id", "line_id"]
-        return CsvText(self.files, join_lookup(self.lines, rejected.select(*place), place, "left_anti"))
+        return outlet(REJECTED), {feed.service: accepted(feed) for feed in ALL_FEEDS}
 
     def checked_files(self, flagged: Column | None = None) -> DataFrame:
         """The files with ``readable``, ``record_count``, ``bad_records`` and ``first_bad_line_id``.

@@ -26,13 +26,14 @@ def ingest_csv_lines(lines: DataFrame, files: DataFrame, output: str, schedule:
     known_files = materialise(files)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        text = CsvText(known_files, batch)
-        sound = text.without(replace_table(text.rejected(*DELIVERY), join(quarantine, f"batch_id={batch_id}")))
+        with WorkFolder(spark, "ingest") as work:
+            rejected, accepted = CsvText(known_files, batch).sort_out(join(work, "records"), *DELIVERY)
+            replace_table(rejected, join(quarantine, f"batch_id={batch_id}"))
 
-        def append_service(feed: Feed) -> None:
-            append_batch(sound.typed(feed, checked=True), join(output, "lake", feed.service), batch_id, PERIOD)
+            def append_service(service: str) -> None:
+                append_batch(accepted[service], join(output, "lake", service), batch_id, PERIOD)
 
-        run_concurrently(spark, append_service, ALL_FEEDS)
+            run_concurrently(spark, append_service, accepted)
 
     return schedule.start_as_owner(lines, output, write_batch)
 
